@@ -8,7 +8,7 @@ from hourlake.functions.jsontext import (
     parse_json_list,
     parse_json_multimap,
 )
-from hourlake.functions.timefmt import epoch_micros, format_event_time, slice_start
+from hourlake.functions.timefmt import epoch_micros, format_event_time, seconds_between, slice_start
 
 __all__ = [
     "LIST_TYPE",
@@ -18,6 +18,7 @@ __all__ = [
     "lost_in_parsing",
     "parse_json_list",
     "parse_json_multimap",
+    "seconds_between",
     "slice_start",
     "to_bigint",
     "to_double",

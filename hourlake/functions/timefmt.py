@@ -11,9 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def format_event_time(c: Column, input_type: DataType | None = None) -> Column:
     """``yyyy-MM-dd-HH:mm:ss``: dash before the hour, fraction truncated, no zone.
 
@@ -31,5 +28,19 @@ def slice_start(date: Column, hour: Column) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zoneless time read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts.cast("timestamp_ntz"))
+    """Microseconds since 1970-01-01 of a zoneless time read as UTC.
+
+    Built from the date and clock fields, because Spark's timestamp difference
+    on zoneless values passes through the session zone and shifts wall-clock
+    times that fall into a daylight-saving gap.
+    """
+    t = ts.cast("timestamp_ntz")
+    days = F.unix_date(t.cast("date")).cast("bigint")
+    clock = F.hour(t).cast("bigint") * 3_600_000_000 + F.minute(t).cast("bigint") * 60_000_000
+    seconds = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")  # seconds with fraction
+    return days * 86_400_000_000 + clock + seconds
+
+
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Whole seconds from ``earlier`` to ``later`` (zoneless), truncated toward zero."""
+    return ((epoch_micros(later) - epoch_micros(earlier)) / 1_000_000).cast("bigint")

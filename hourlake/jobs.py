@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hourlake import functions as HF
 from hourlake import spec as S
+from hourlake.session import spread
 from hourlake.operators import joblog as L
 from hourlake.operators import log_reports as R
 from hourlake.operators import quality as Q
@@ -37,9 +38,10 @@ from hourlake.plans.export import (
     export_until_idle,
     pending_typed_rows,
     run_work_rows,
+    write_conformed,
 )
 from hourlake.plans.replay import capture_and_replay, replay
-from hourlake.sources.lake import capture_raw, file_manifest, overwrite_hours, partition_manifest, write_sized
+from hourlake.sources.lake import capture_raw, file_manifest, partition_manifest, write_sized
 from hourlake.sources.staging import read_staged_slice, stage_extract, staged_manifest, write_staging_area
 from hourlake.sources.tables import EVENTS, JOB_LOG, STAGED, load_table
 from hourlake.sources.warehouse import ParquetWarehouse, sql_over_view
@@ -63,12 +65,14 @@ _LOG_KEYS = (S.LOG_DATE, S.LOG_HOUR)
 _PART_KEYS = (S.PART_DATE, S.PART_HOUR, S.PART_RUN)
 
 
-def _events(spark, folder):
-    return load_table(spark, folder, EVENTS)
+def _events(spark, folder, spread_rows=False):
+    df = load_table(spark, folder, EVENTS)
+    return spread(df) if spread_rows else df
 
 
-def _staged(spark, folder):
-    return load_table(spark, folder, STAGED)
+def _staged(spark, folder, spread_rows=False):
+    df = load_table(spark, folder, STAGED)
+    return spread(df) if spread_rows else df
 
 
 def _log(spark, folder):
@@ -80,25 +84,24 @@ def _log(spark, folder):
 
 def conform_staged(spark: SparkSession, folder: str) -> DataFrame:
     """Staged extracts in the typed layout (ctmap parsed), with their staging keys."""
-    return conform_variant(_staged(spark, folder), PARSED, keep=_PART_KEYS)
+    return conform_variant(_staged(spark, folder, True), PARSED, keep=_PART_KEYS)
 
 
 def conform_staged_raw_ctmap(spark: SparkSession, folder: str) -> DataFrame:
     """Staged extracts in the typed layout with ctmap kept as its JSON text."""
-    return conform_variant(_staged(spark, folder), RAW_CTMAP, keep=_PART_KEYS)
+    return conform_variant(_staged(spark, folder, True), RAW_CTMAP, keep=_PART_KEYS)
 
 
 def conform_warehouse_log(spark: SparkSession, folder: str) -> DataFrame:
     """Full rebuild: every hour of the warehouse log conformed into a new output table."""
     root = new_work_dir(spark, "rebuild")
-    out = conform_variant(_events(spark, folder), PARSED, keep=_LOG_KEYS)
-    overwrite_hours(out, root, S.LOG_DATE, S.LOG_HOUR)
+    write_conformed(_events(spark, folder), root)
     return spark.read.parquet(root)
 
 
 def project_extract_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The 101 raw export columns in order, event time as text, with the slice keys."""
-    return project_extract(_events(spark, folder), keep=_LOG_KEYS)
+    return project_extract(_events(spark, folder, True), keep=_LOG_KEYS)
 
 
 def format_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,11 +124,11 @@ def cast_revenue_double(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_json_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.typed_columns(_events(spark, folder), (S.JSON_LIST,))
+    return Q.typed_columns(_events(spark, folder, True), (S.JSON_LIST,))
 
 
 def parse_ctmap(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.typed_columns(_events(spark, folder), (S.JSON_MAP,))
+    return Q.typed_columns(_events(spark, folder, True), (S.JSON_MAP,))
 
 
 def check_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +241,7 @@ def cast_loss_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_parse_loss_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.json_parse_losses(_events(spark, folder))
+    return Q.json_parse_losses(_events(spark, folder, True))
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,11 +253,11 @@ def time_usec_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.duplicate_rows(_events(spark, folder))
+    return Q.duplicate_rows(_events(spark, folder, True))
 
 
 def ctmap_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.ctmap_key_inventory(_events(spark, folder))
+    return Q.ctmap_key_inventory(_events(spark, folder, True))
 
 
 def ctmap_variant_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,9 +435,9 @@ def overwrite_hours_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = new_work_dir(spark, "overwrite")
     events = _events(spark, folder)
-    overwrite_hours(conform_variant(events, PARSED, keep=_LOG_KEYS), root, S.LOG_DATE, S.LOG_HOUR)
+    write_conformed(events, root)
     waiting = select_hours(events, L.pending_rows(_log(spark, folder), MIN_ROWS))
-    overwrite_hours(conform_variant(waiting, PARSED, keep=_LOG_KEYS), root, S.LOG_DATE, S.LOG_HOUR)
+    write_conformed(waiting, root)
     replaced = (
         waiting.select(F.col(S.LOG_DATE).alias(S.PART_DATE), F.col(S.LOG_HOUR).alias(S.PART_HOUR))
         .distinct()
@@ -472,5 +475,5 @@ def stream_export_new_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 def entry_pending_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of every waiting, unblocked slice, without changing the log."""
-    return pending_typed_rows(_events(spark, folder), _log(spark, folder), MIN_ROWS)
+    return pending_typed_rows(_events(spark, folder, True), _log(spark, folder), MIN_ROWS)
 

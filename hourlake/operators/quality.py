@@ -17,6 +17,7 @@ from hourlake.functions import (
     lost_in_parsing,
     parse_json_list,
     parse_json_multimap,
+    seconds_between,
     slice_start,
     to_bigint,
     to_double,
@@ -71,7 +72,7 @@ def late_event_report(events: DataFrame, time_col: str = "TIME") -> DataFrame:
         F.count_if(t.isNull()).alias("null_time_rows"),
         F.min(t).alias("__earliest"),
     )
-    late_secs = F.timestamp_diff("SECOND", _c("__earliest"), slice_start(_c(S.LOG_DATE), _c(S.LOG_HOUR)))
+    late_secs = seconds_between(_c("__earliest"), slice_start(_c(S.LOG_DATE), _c(S.LOG_HOUR)))
     return agg.select(
         *_KEYS,
         "rows",

@@ -109,17 +109,25 @@ def count_slice_rows(events: DataFrame, slices: Sequence[Slice]) -> dict[Slice,
     return {(r[0], r[1]): r["n"] for r in rows}
 
 
-def _output_rows(
+def write_conformed(
     events: DataFrame,
-    slices: Sequence[Slice],
-    layout: S.LayoutSpec,
-    variant: str,
-    row_check: RowCheck | None,
-) -> DataFrame:
-    rows = select_hours(events, slices)
+    output_root: str,
+    layout: S.LayoutSpec = S.AD_REQUEST_LAYOUT,
+    variant: str = PARSED,
+    row_check: RowCheck | None = None,
+) -> None:
+    """Conform event rows and replace their hours in the output table.
+
+    The raw rows are rebalanced by slice first: adaptive execution sizes each
+    hour's files and splits a hot hour over several tasks, and the parsing
+    runs after that shuffle on all cores whatever the input's split count.
+    """
+    rows = events.hint("rebalance", S.LOG_DATE, S.LOG_HOUR)
     out = conform_variant(rows, variant, layout, keep=(S.LOG_DATE, S.LOG_HOUR))
-    out = out.withColumnRenamed(S.LOG_DATE, S.PART_DATE).withColumnRenamed(S.LOG_HOUR, S.PART_HOUR)
-    return row_check(out) if row_check else out
+    out = out.withColumnsRenamed({S.LOG_DATE: S.PART_DATE, S.LOG_HOUR: S.PART_HOUR})
+    if row_check:
+        out = row_check(out)
+    overwrite_partitions(out, output_root, balance=False)
 
 
 def write_isolated(
@@ -192,7 +200,7 @@ def export_pending(
         )
 
     def write(batch: Sequence[Slice]) -> None:
-        overwrite_partitions(_output_rows(source, batch, layout, variant, row_check), output_root)
+        write_conformed(select_hours(source, batch), output_root, layout, variant, row_check)
 
     errors: dict[Slice, str] = {}
     written: list[Slice] = []
