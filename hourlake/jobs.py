@@ -229,6 +229,11 @@ def hour_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return R.hour_count_reconciliation(_log(spark, folder), _events(spark, folder))
 
 
+def unexported_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours with events but no completed export, with their waiting log rows."""
+    return R.unexported_hours(_log(spark, folder), _events(spark, folder), MIN_ROWS)
+
+
 def empty_claimed_hours(spark: SparkSession, folder: str) -> DataFrame:
     return R.empty_claimed_hours(_log(spark, folder), _events(spark, folder), MIN_ROWS)
 

@@ -123,3 +123,23 @@ def empty_claimed_hours(log: DataFrame, events: DataFrame, min_rows: int = L.DEF
     )
     present = events.select(S.LOG_DATE, S.LOG_HOUR).distinct()
     return claimable.join(present, L.KEYS, "left_anti")
+
+
+def unexported_hours(log: DataFrame, events: DataFrame, min_rows: int = L.DEFAULT_MIN_ROWS) -> DataFrame:
+    """Hours holding events but no 'Done' log row: never exported yet.
+
+    With each, its event rows and how many of its log rows wait for a claim
+    (0 means no run will pick the hour up until a new load notice arrives).
+    """
+    done = log.where(F.col(L.STATUS) == F.lit(L.DONE)).select(S.LOG_DATE, S.LOG_HOUR).distinct()
+    waiting = (
+        L.pending_rows(log, min_rows)
+        .groupBy(S.LOG_DATE, S.LOG_HOUR)
+        .agg(F.count(F.lit(1)).alias("waiting_rows"))
+    )
+    return (
+        slice_row_counts(events)
+        .join(done, L.KEYS, "left_anti")
+        .join(waiting, L.KEYS, "left")
+        .select(S.LOG_DATE, S.LOG_HOUR, "actual_rows", F.coalesce("waiting_rows", F.lit(0).cast("bigint")).alias("waiting_rows"))
+    )

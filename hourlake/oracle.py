@@ -234,6 +234,17 @@ FROM exported e
 """
 
 
+UNEXPORTED_HOURS_SQL = f"""
+SELECT a.data_date, a.data_hour, count(*) AS actual_rows,
+  coalesce((SELECT count(*) FROM export_job_log l WHERE l.data_date = a.data_date
+            AND l.data_hour = a.data_hour AND {_CLAIMABLE}), 0) AS waiting_rows
+FROM adlog a
+WHERE NOT EXISTS (SELECT 1 FROM export_job_log d WHERE d.data_date = a.data_date
+                  AND d.data_hour = a.data_hour AND d.status = 'Done')
+GROUP BY a.data_date, a.data_hour
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     return {
         "pending_log_rows": PENDING_LOG_ROWS_SQL,
@@ -266,4 +277,5 @@ def oracle_queries() -> dict[str, str]:
         "export_run_job_log": EXPORT_RUN_JOB_LOG_SQL,
         "export_until_idle": EXPORT_RUN_JOB_LOG_SQL,
         "export_partition_manifest": EXPORT_PARTITION_MANIFEST_SQL,
+        "unexported_hours": UNEXPORTED_HOURS_SQL,
     }
