@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -138,7 +139,9 @@ def write_isolated(
     """Write all slices at once; on failure split in halves until failures are isolated.
 
     A failed write commits nothing, so the previous content of those hours
-    stays.  Returns (written, failed).
+    stays.  ``k`` failing slices among ``n`` cost about ``2 k log2(n)`` write
+    jobs, the two halves of each split running concurrently.  Returns
+    (written, failed).
     """
     if not slices:
         return [], []
@@ -151,8 +154,11 @@ def write_isolated(
             log.warning("export of slice %s failed: %s", slices[0], errors[slices[0]])
             return [], list(slices)
         mid = len(slices) // 2
-        w1, f1 = write_isolated(write, slices[:mid], errors)
-        w2, f2 = write_isolated(write, slices[mid:], errors)
+        # The two halves are independent Spark jobs; submit them together.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            left = pool.submit(write_isolated, write, slices[:mid], errors)
+            right = pool.submit(write_isolated, write, slices[mid:], errors)
+            (w1, f1), (w2, f2) = left.result(), right.result()
         return w1 + w2, f1 + f2
 
 

@@ -38,6 +38,9 @@ def stream_conform_staged(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     staged = reader.parquet(source_dir)
+    # One writer per staged slice and micro-batch instead of one per task and
+    # slice; the parsing runs after the shuffle.
+    staged = staged.repartition(*_KEYS)
     conformed = conform_variant(staged, variant, layout, keep=_KEYS)
     writer = (
         conformed.writeStream.format("parquet")
