@@ -12,7 +12,7 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake import spec as S
@@ -70,12 +70,9 @@ def capture_raw(df: DataFrame, root: str, date: dt.date, from_hour: int, to_hour
 _FIXED_WIDTH = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4, "decimal": 16}
 
 
-def estimate_row_bytes(df: DataFrame, sample_fraction: float = 0.01, min_rows: int = 10_000) -> float:
-    """Average uncompressed bytes per row, from a sample (the whole input when small).
-
-    Text counts its UTF-8 length and other columns their fixed width, so the
-    estimate is an upper bound for compressed Parquet.
-    """
+def row_size(df: DataFrame) -> Column:
+    """Uncompressed bytes of a row: text and nested values by their UTF-8 (JSON)
+    length, other columns by their fixed width.  An upper bound for Parquet."""
     sizes = []
     for f in df.schema.fields:
         name = F.col(f"`{f.name}`")
@@ -86,12 +83,18 @@ def estimate_row_bytes(df: DataFrame, sample_fraction: float = 0.01, min_rows: i
             sizes.append(F.coalesce(F.octet_length(F.to_json(name)), F.lit(0)))
         else:
             sizes.append(F.lit(_FIXED_WIDTH.get(t.split("(")[0], 8)))
-    total = sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
-    probe = df.sample(fraction=sample_fraction, seed=7)
-    row = probe.agg(F.count(F.lit(1)).alias("n"), F.sum(total).alias("b")).first()
-    if row["n"] < min_rows:
-        row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(total).alias("b")).first()
-    return (row["b"] or 0) / row["n"] if row["n"] else 0.0
+    return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+
+
+def estimate_row_bytes(df: DataFrame, probe_rows: int = 20_000) -> float:
+    """Average row size over the first ``probe_rows`` rows.
+
+    ``take`` reads the first split and widens only if it holds too few rows,
+    so the estimate costs about one split however large the input; only one
+    number per probed row reaches the driver.
+    """
+    sizes = [r[0] for r in df.select(row_size(df).alias("b")).take(probe_rows)]
+    return sum(sizes) / len(sizes) if sizes else 0.0
 
 
 def write_sized(
