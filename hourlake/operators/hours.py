@@ -2,8 +2,8 @@
 
 A slice list is small by construction: at most 24 distinct slices per date,
 so a log spanning ten years has under 90,000.  That bound is what allows the
-helpers here to broadcast a distinct slice list or turn it into a literal
-predicate; :data:`MAX_LITERAL_SLICES` guards it.
+helpers here to collect a distinct slice list and turn it into a literal
+predicate; :data:`MAX_LITERAL_SLICES` checks it, with a semi-join beyond.
 """
 
 from __future__ import annotations
@@ -27,8 +27,7 @@ Slice = tuple[dt.date, int]
 def slice_keys(hours: DataFrame, date_col: str = S.LOG_DATE, hour_col: str = S.LOG_HOUR) -> DataFrame:
     """Distinct (date, hour) pairs of a work list, renamed to the log's key names.
 
-    The ``distinct`` is what bounds the list (24 per date), so the result is
-    safe to broadcast.
+    The ``distinct`` is what bounds the list (24 per date).
     """
     return hours.select(
         F.col(date_col).alias(S.LOG_DATE), F.col(hour_col).alias(S.LOG_HOUR)
@@ -99,7 +98,10 @@ def select_hours(
     slices = collect_slices(hours, hours_date_col, hours_hour_col)
     if slices is not None:
         return events.where(in_slices(slices, date_col, hour_col))
-    keys = slice_keys(hours, hours_date_col, hours_hour_col)  # type: ignore[arg-type]
+    if not isinstance(hours, DataFrame):
+        schema = f"{hours_date_col} date, {hours_hour_col} int"
+        hours = events.sparkSession.createDataFrame(list(hours), schema)
+    keys = slice_keys(hours, hours_date_col, hours_hour_col)
     cond = (events[date_col] == keys[S.LOG_DATE]) & (events[hour_col] == keys[S.LOG_HOUR])
     return events.join(keys, cond, "left_semi")
 

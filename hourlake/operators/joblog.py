@@ -7,8 +7,11 @@ the row count never changes, and callers write the result to a new location.
 Transitions give no mutual exclusion between concurrent writers; a single
 writer per log version is assumed.
 
-Slice lists (distinct date and hour) are bounded at 24 per date and are
-broadcast; the log itself is never broadcast or collected.
+Slice lists (distinct date and hour) hold at most 24 rows per date.  They are
+joined to the log with plain joins: Spark broadcasts them after checking their
+actual size against the broadcast threshold (adaptive execution measures it
+at run time) and shuffles otherwise.  The log itself is never broadcast or
+collected.
 """
 
 from __future__ import annotations
@@ -110,7 +113,7 @@ def blocked_hours(log: DataFrame, exempt_run: str | None = None) -> DataFrame:
 
 def unblocked_hours(hours: DataFrame, log: DataFrame, exempt_run: str | None = None) -> DataFrame:
     """Drop slices that another export is still running (any owner blocks)."""
-    return slice_keys(hours).join(F.broadcast(blocked_hours(log, exempt_run)), KEYS, "left_anti")
+    return slice_keys(hours).join(blocked_hours(log, exempt_run), KEYS, "left_anti")
 
 
 def run_hours(log: DataFrame, run_id: str) -> DataFrame:
@@ -128,12 +131,12 @@ def _running_rows_of(log: DataFrame, run_id: str) -> DataFrame:
 
 def owned_running_hours(hours: DataFrame, log: DataFrame, run_id: str) -> DataFrame:
     """Slices in which the run actually holds a 'Running' row."""
-    return slice_keys(hours).join(F.broadcast(_running_rows_of(log, run_id)), KEYS, "left_semi")
+    return slice_keys(hours).join(_running_rows_of(log, run_id), KEYS, "left_semi")
 
 
 def lost_hours(hours: DataFrame, log: DataFrame, run_id: str) -> DataFrame:
     """Slices in which the run holds no 'Running' row: lost, to be released."""
-    return slice_keys(hours).join(F.broadcast(_running_rows_of(log, run_id)), KEYS, "left_anti")
+    return slice_keys(hours).join(_running_rows_of(log, run_id), KEYS, "left_anti")
 
 
 # --- transitions ---------------------------------------------------------------
@@ -142,9 +145,10 @@ _HIT = "__in_hours"
 
 
 def _mark(log: DataFrame, hours: DataFrame) -> DataFrame:
-    """Left join to the bounded slice list; adds a boolean hit column."""
+    """Left join to the slice list (small, so broadcast after Spark's size check);
+    adds a boolean hit column."""
     keyed = slice_keys(hours).withColumn(_HIT, F.lit(True))
-    return log.join(F.broadcast(keyed), KEYS, "left").withColumn(_HIT, _true(_c(_HIT)))
+    return log.join(keyed, KEYS, "left").withColumn(_HIT, _true(_c(_HIT)))
 
 
 def _assign(df: DataFrame, match: Column, values: dict[str, Column]) -> DataFrame:
@@ -217,7 +221,7 @@ def settle(
     outcome = slice_keys(done_hours).withColumn(_HIT, F.lit(True)).unionByName(
         slice_keys(released_hours).withColumn(_HIT, F.lit(False))
     )
-    marked = log.join(F.broadcast(outcome), KEYS, "left")
+    marked = log.join(outcome, KEYS, "left")
     mine = owned_by(run_id)
     is_done = mine & _true(_c(_HIT))
     is_back = mine & _true(~_c(_HIT))

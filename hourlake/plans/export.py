@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 from hourlake import spec as S
 from hourlake.operators import joblog as L
-from hourlake.operators.conform import PARSED, conform_variant
+from hourlake.operators.conform import PARSED, conform_variant, project_extract
 from hourlake.operators.hours import Slice, in_slices, select_hours
-from hourlake.sources.lake import overwrite_partitions, partition_manifest
+from hourlake.sources.lake import capture_raw, overwrite_partitions, partition_manifest
 from hourlake.sources.staging import stage_extract
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,17 @@ log = logging.getLogger(__name__)
 RowCheck = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class CaptureWindow:
+    """Raw slices of one date and hour range (both ends included) to copy aside
+    during an export, for later replay."""
+
+    root: str
+    date: dt.date
+    from_hour: int
+    to_hour: int
+
+
 @dataclass
 class ExportOutcome:
     """What one export run did."""
@@ -131,6 +142,20 @@ def write_conformed(
     overwrite_partitions(out, output_root, balance=False)
 
 
+def _capture(source: DataFrame, slices: Sequence[Slice], run_id: str, layout: S.LayoutSpec,
+             window: CaptureWindow) -> None:
+    inside = [s for s in slices if s[0] == window.date and window.from_hour <= s[1] <= window.to_hour]
+    if not inside:
+        return
+    try:
+        raw = project_extract(select_hours(source, inside), layout, keep=(S.LOG_DATE, S.LOG_HOUR))
+        raw = raw.withColumnsRenamed({S.LOG_DATE: S.PART_DATE, S.LOG_HOUR: S.PART_HOUR})
+        capture_raw(raw.withColumn(S.PART_RUN, F.lit(run_id)), window.root, window.date,
+                    window.from_hour, window.to_hour)
+    except Exception as exc:  # the capture is a side copy; the export goes on
+        log.warning("capture of %s failed: %s", inside, exc)
+
+
 def write_isolated(
     write: Callable[[Sequence[Slice]], None],
     slices: Sequence[Slice],
@@ -178,6 +203,7 @@ def export_pending(
     row_check: RowCheck | None = None,
     resume: bool = False,
     batch_slices: int | None = None,
+    capture: CaptureWindow | None = None,
 ) -> ExportOutcome:
     """Export every waiting slice and return the new job log.
 
@@ -186,6 +212,8 @@ def export_pending(
     that copy.  ``row_check`` validates rows before they are written (an error
     it raises fails the slice).  ``resume`` restarts a stopped run under its
     own id.  ``batch_slices`` bounds how many slices one write job covers.
+    ``capture`` copies the raw extract of exported slices in a window aside;
+    a failed capture is logged and never fails the export.
     """
     now = now or dt.datetime.now().replace(microsecond=0)
     claimed = L.claim(job_log, run_id, now, min_rows)
@@ -205,6 +233,9 @@ def export_pending(
             .withColumnRenamed(S.PART_HOUR, S.LOG_HOUR)
         )
 
+    if capture is not None and to_write:
+        _capture(source, to_write, run_id, layout, capture)
+
     def write(batch: Sequence[Slice]) -> None:
         write_conformed(select_hours(source, batch), output_root, layout, variant, row_check)
 

@@ -7,7 +7,7 @@ from hourlake import spec as S
 from hourlake.operators import joblog as L
 from hourlake.operators.conform import conform
 from hourlake.operators.hours import in_slices
-from hourlake.plans.export import export_pending, export_until_idle, write_conformed
+from hourlake.plans.export import CaptureWindow, export_pending, export_until_idle, write_conformed
 from hourlake.sources.tables import load_table
 
 NOW = dt.datetime(2024, 4, 16, 9, 0)
@@ -111,3 +111,23 @@ def test_staged_export_matches_direct(spark, tables, scratch):
     assert a.exported == b.exported
     staged = spark.read.parquet(f"{scratch}/stage")
     assert {r[0] for r in staged.select("job_run_id").distinct().collect()} == {RUN}
+
+
+def test_capture_during_export(spark, tables, scratch):
+    events, log = tables
+    target = _expected_slices(events, log)
+    day = target[-1][0]
+    window = CaptureWindow(f"{scratch}/capture", day, 0, 23)
+    out = export_pending(spark, events, log, output_root=f"{scratch}/t", log_root=f"{scratch}/l", run_id=RUN, now=NOW,
+                         capture=window)
+    captured = spark.read.parquet(f"{scratch}/capture")
+    want = sum(r["rows"] for r in out.manifest.collect() if r["date"] == day)
+    assert captured.count() == want and captured.schema["TIME"].dataType.simpleString() == "string"
+    assert {r[0] for r in captured.select("job_run_id").distinct().collect()} == {RUN}
+    # A capture that cannot be written never fails the export.
+    blocker = f"{scratch}/blocker"
+    open(blocker, "w").close()  # a file where the capture folder's parent should be
+    bad = CaptureWindow(f"{blocker}/capture", day, 0, 23)
+    again = export_pending(spark, events, log, output_root=f"{scratch}/t2", log_root=f"{scratch}/l2", run_id=RUN,
+                           now=NOW, capture=bad)
+    assert again.exported == out.exported
