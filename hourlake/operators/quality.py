@@ -106,9 +106,13 @@ def duplicate_rows(events: DataFrame, report_cols: tuple[str, ...] = ("KEYPART",
     makes the result exact whatever the fingerprint collisions.
     """
     cols = events.columns
-    # Null markers make (a, null) and (null, a) fingerprint differently.
-    nulls = F.concat_ws("", *[_c(c).isNull().cast("int").cast("string") for c in cols])
-    fp = [F.xxhash64(*[_c(c) for c in cols]).alias("__fp1"), F.xxhash64(nulls, *[_c(c) for c in reversed(cols)]).alias("__fp2")]
+    # Two 64-bit hashes chained in opposite column orders.  Spark's row hash
+    # skips nulls, so rows differing only in where their nulls sit can share a
+    # fingerprint; they only become candidates, which the exact pass sorts out.
+    fp = [
+        F.xxhash64(*[_c(c) for c in cols]).alias("__fp1"),
+        F.xxhash64(*[_c(c) for c in reversed(cols)]).alias("__fp2"),
+    ]
     keyed = events.select("*", *fp)
     repeated = (
         keyed.groupBy(*_KEYS, "__fp1", "__fp2")
