@@ -127,14 +127,21 @@ def write_conformed(
     layout: S.LayoutSpec = S.AD_REQUEST_LAYOUT,
     variant: str = PARSED,
     row_check: RowCheck | None = None,
+    balance: bool = True,
 ) -> None:
     """Conform event rows and replace their hours in the output table.
 
-    The raw rows are rebalanced by slice first: adaptive execution sizes each
-    hour's files and splits a hot hour over several tasks, and the parsing
-    runs after that shuffle on all cores whatever the input's split count.
+    With ``balance`` the raw rows are rebalanced by slice first: adaptive
+    execution sizes each hour's files and splits a hot hour over several
+    tasks, and the parsing runs after that shuffle on all cores whatever the
+    input's split count.  A source already stored by hour (each split inside
+    one hour) can skip that shuffle: rows are then only sorted by slice within
+    each task, so every task writes one file per hour it holds.
     """
-    rows = events.hint("rebalance", S.LOG_DATE, S.LOG_HOUR)
+    if balance:
+        rows = events.hint("rebalance", S.LOG_DATE, S.LOG_HOUR)
+    else:
+        rows = events.sortWithinPartitions(S.LOG_DATE, S.LOG_HOUR)
     out = conform_variant(rows, variant, layout, keep=(S.LOG_DATE, S.LOG_HOUR))
     out = out.withColumnsRenamed({S.LOG_DATE: S.PART_DATE, S.LOG_HOUR: S.PART_HOUR})
     if row_check:

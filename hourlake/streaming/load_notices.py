@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +39,8 @@ class NoticeExporter:
 
     def __init__(self, spark: SparkSession, events: DataFrame, base_log: DataFrame, *,
                  output_root: str, log_root: str, stream_name: str,
-                 now: dt.datetime | None = None, min_rows: int = L.DEFAULT_MIN_ROWS):
+                 now: dt.datetime | None = None, min_rows: int = L.DEFAULT_MIN_ROWS,
+                 keep_outcomes: int = 16):
         self.spark = spark
         self.events = events
         self.base_log = base_log
@@ -47,7 +49,8 @@ class NoticeExporter:
         self.stream_name = stream_name
         self.now = now
         self.min_rows = min_rows
-        self.outcomes: list[ExportOutcome] = []
+        # The most recent runs only: a long-running stream must not keep all.
+        self.outcomes: deque[ExportOutcome] = deque(maxlen=keep_outcomes)
 
     def current_log(self, batch_id: int) -> DataFrame:
         """The log version left by the latest earlier batch, else the base log."""

@@ -131,3 +131,13 @@ def test_capture_during_export(spark, tables, scratch):
     again = export_pending(spark, events, log, output_root=f"{scratch}/t2", log_root=f"{scratch}/l2", run_id=RUN,
                            now=NOW, capture=bad)
     assert again.exported == out.exported
+
+
+def test_unbalanced_write_keeps_every_row(spark, tables, scratch):
+    events, _ = tables
+    write_conformed(events, f"{scratch}/a")
+    write_conformed(events, f"{scratch}/b", balance=False)
+    a, b = spark.read.parquet(f"{scratch}/a"), spark.read.parquet(f"{scratch}/b")
+    j = [F.to_json(F.struct(*a.columns)).alias("j")]
+    assert a.count() == b.count() == events.count()
+    assert a.select(*j).exceptAll(b.select(*j)).count() == 0
