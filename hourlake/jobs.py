@@ -391,7 +391,7 @@ def capture_and_replay_window(spark: SparkSession, folder: str) -> DataFrame:
     replay(spark, f"{work}/capture", f"{work}/parsed", PARSED)
     replay(spark, f"{work}/capture", f"{work}/raw", RAW_CTMAP)
     raw = spark.read.parquet(f"{work}/raw")
-    return raw.withColumn("ctmap_parsed", F.from_json("ctmap", "map<string,array<string>>"))
+    return raw.withColumn("ctmap_parsed", HF.parse_json_multimap(F.col("ctmap")))
 
 
 def read_one_staged_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,9 +399,12 @@ def read_one_staged_slice(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "staging-area")
     staged = _staged(spark, folder)
     write_staging_area(staged, root)
+    # The first slice of the capture window, else the first staged slice.
+    in_window = F.col(S.PART_DATE).eqNullSafe(F.lit(CAPTURE_DATE)) & F.col(S.PART_HOUR).between(
+        CAPTURE_FROM_HOUR, CAPTURE_TO_HOUR)
     pick = (
-        filter_time_window(staged, CAPTURE_DATE, CAPTURE_FROM_HOUR, CAPTURE_TO_HOUR)
-        .select(*_PART_KEYS).distinct().orderBy(*_PART_KEYS).first()
+        staged.select(*_PART_KEYS, F.coalesce(in_window, F.lit(False)).alias("w")).distinct()
+        .orderBy(F.col("w").desc(), *_PART_KEYS).first()
     )
     return read_staged_slice(spark, root, pick[0], pick[1], pick[2])
 
