@@ -22,10 +22,12 @@ MULTIMAP_TYPE = MapType(StringType(), ArrayType(StringType()))
 
 
 def parse_json_list(c: Column) -> Column:
+    """JSON list text to ``array<string>``; null when the text is not a list."""
     return F.from_json(c, LIST_TYPE)
 
 
 def parse_json_multimap(c: Column) -> Column:
+    """JSON object of lists to ``map<string, array<string>>``; null when any value is not a list or null."""
     return F.from_json(c, MULTIMAP_TYPE)
 
 

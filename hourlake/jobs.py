@@ -112,22 +112,27 @@ def format_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_bigint_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """KEYPART and the nine 64-bit columns as bigint (truncated; null when out of range)."""
     return Q.typed_columns(_events(spark, folder), (S.BIGINT,))
 
 
 def cast_int_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """KEYPART and the eleven 32-bit columns as int (truncated; null when out of range)."""
     return Q.typed_columns(_events(spark, folder), (S.INT,))
 
 
 def cast_revenue_double(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue as a double; the other two money columns keep their decimal type."""
     return Q.revenue_columns(_events(spark, folder))
 
 
 def parse_json_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """KEYPART and the 29 JSON list columns parsed; a bad value nulls only its column."""
     return Q.typed_columns(_events(spark, folder, True), (S.JSON_LIST,))
 
 
 def parse_ctmap(spark: SparkSession, folder: str) -> DataFrame:
+    """KEYPART and the targeting multimap parsed into map<string, array<string>>."""
     return Q.typed_columns(_events(spark, folder, True), (S.JSON_MAP,))
 
 
@@ -140,10 +145,12 @@ def check_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_hour_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """One hour of the warehouse log (the Friday evening peak), by its partition columns."""
     return filter_hour(_events(spark, folder), *PEAK_SLICE)
 
 
 def staged_time_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged slices of the capture date whose hour lies in the window, both ends included."""
     return filter_time_window(_staged(spark, folder), CAPTURE_DATE, CAPTURE_FROM_HOUR, CAPTURE_TO_HOUR)
 
 
@@ -153,6 +160,7 @@ def events_in_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_slice_start_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged hour with its zoneless start timestamp."""
     return slice_start_times(_log(spark, folder))
 
 
@@ -160,72 +168,88 @@ def log_slice_start_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Job-log rows waiting for export: more than 10 rows, no start time, no owner."""
     return L.pending_rows(_log(spark, folder), MIN_ROWS)
 
 
 def unblocked_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Waiting hours that no export is still running."""
     log = _log(spark, folder)
     return L.unblocked_hours(L.claimable_hours(log, MIN_ROWS), log)
 
 
 def run_distinct_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct hours the in-progress run owns, whatever their status."""
     return L.run_hours(_log(spark, folder), RUN_IN_PROGRESS)
 
 
 def ordered_run_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The in-progress run's hours, oldest first, with their position."""
     return L.ordered_run_hours(_log(spark, folder), RUN_IN_PROGRESS)
 
 
 def owned_running_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The in-progress run's hours where it holds a 'Running' row."""
     log = _log(spark, folder)
     return L.owned_running_hours(L.run_hours(log, RUN_IN_PROGRESS), log, RUN_IN_PROGRESS)
 
 
 def lost_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The in-progress run's hours where it holds no 'Running' row (to be released)."""
     log = _log(spark, folder)
     return L.lost_hours(L.run_hours(log, RUN_IN_PROGRESS), log, RUN_IN_PROGRESS)
 
 
 def log_claim(spark: SparkSession, folder: str) -> DataFrame:
+    """The log after a fresh run claims every waiting row."""
     return L.claim(_log(spark, folder), NEW_RUN, RUN_CLOCK, MIN_ROWS)
 
 
 def log_start(spark: SparkSession, folder: str) -> DataFrame:
+    """The log after the in-progress run starts its unblocked hours."""
     log = _log(spark, folder)
     return L.start(log, RUN_IN_PROGRESS, L.run_hours(log, RUN_IN_PROGRESS), RUN_CLOCK)
 
 
 def log_complete(spark: SparkSession, folder: str) -> DataFrame:
+    """The log after the in-progress run completes all its hours."""
     log = _log(spark, folder)
     return L.complete(log, RUN_IN_PROGRESS, L.run_hours(log, RUN_IN_PROGRESS), RUN_CLOCK)
 
 
 def log_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The log after the stopped run gives all its hours back."""
     log = _log(spark, folder)
     return L.release(log, RUN_STOPPED, L.run_hours(log, RUN_STOPPED))
 
 
 def log_state_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Job-log rows that fit none of the states the export writes."""
     return R.log_state_anomalies(_log(spark, folder))
 
 
 def log_state_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, owners, start and completion times per exact status value."""
     return R.log_state_summary(_log(spark, folder))
 
 
 def run_progress_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: hours held and rows per state, first start and last completion."""
     return R.run_progress_report(_log(spark, folder))
 
 
 def stuck_hours_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours blocked by a 'Running' row that never completed, per holding run."""
     return R.stuck_hours_report(_log(spark, folder))
 
 
 def pending_hours_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of the next claim: waiting hours oldest first, rows, and blocking."""
     return R.pending_hours_plan(_log(spark, folder), MIN_ROWS)
 
 
 def hour_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour: rows the job log announces against rows the warehouse log holds."""
     return R.hour_count_reconciliation(_log(spark, folder), _events(spark, folder))
 
 
@@ -235,6 +259,7 @@ def unexported_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def empty_claimed_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Waiting hours without any warehouse row; an export releases them."""
     return R.empty_claimed_hours(_log(spark, folder), _events(spark, folder), MIN_ROWS)
 
 
@@ -242,34 +267,42 @@ def empty_claimed_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and integer column: values that become null when cast."""
     return Q.cast_losses(_events(spark, folder))
 
 
 def json_parse_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and JSON column: text present but lost when parsed."""
     return Q.json_parse_losses(_events(spark, folder, True))
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour: rows timed before or after their hour, null times, worst lateness."""
     return Q.late_event_report(_events(spark, folder))
 
 
 def time_usec_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose microsecond column disagrees with the event time read as UTC."""
     return Q.time_usec_mismatch(_events(spark, folder))
 
 
 def duplicate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows occurring more than once, equal in all 103 columns, with their count."""
     return Q.duplicate_rows(_events(spark, folder, True))
 
 
 def ctmap_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per targeting key: rows having it, and rows where it maps to null."""
     return Q.ctmap_key_inventory(_events(spark, folder, True))
 
 
 def ctmap_variant_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows whose ctmap text parses to null: where the two variants differ."""
     return Q.ctmap_variant_diff(_staged(spark, folder))
 
 
 def stale_staged_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged hours held by two or more runs, which the export never cleans up."""
     return Q.stale_staged_runs(_staged(spark, folder))
 
 
@@ -359,6 +392,7 @@ def stage_hour_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_raw_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the raw staged slices of the capture window aside; the copy."""
     root = new_work_dir(spark, "capture")
     capture_raw(_staged(spark, folder), root, CAPTURE_DATE, CAPTURE_FROM_HOUR, CAPTURE_TO_HOUR)
     return spark.read.parquet(root)
@@ -373,10 +407,12 @@ def _capture_replay(spark: SparkSession, folder: str, variant: str) -> DataFrame
 
 
 def replay_capture_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Capture the window and replay it with ctmap parsed; the replayed table."""
     return _capture_replay(spark, folder, PARSED)
 
 
 def replay_capture_raw_ctmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Capture the window and replay it with ctmap kept as text; the replayed table."""
     return _capture_replay(spark, folder, RAW_CTMAP)
 
 

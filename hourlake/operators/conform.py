@@ -154,4 +154,5 @@ def conform_variant(
     layout: S.LayoutSpec = S.AD_REQUEST_LAYOUT,
     keep: Sequence[str] = (),
 ) -> DataFrame:
+    """The conform step of a named variant (see :func:`layout_for`)."""
     return conform(df, layout_for(variant, layout), keep)

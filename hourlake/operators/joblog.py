@@ -87,6 +87,7 @@ def is_blocking() -> Column:
 
 
 def owned_by(run_id: str) -> Column:
+    """Rows whose owner is exactly ``run_id`` (null-safe)."""
     return _true(_c(OWNER) == F.lit(run_id))
 
 
@@ -99,6 +100,7 @@ def pending_rows(log: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
 
 
 def claimable_hours(log: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+    """Distinct slices with a claimable row."""
     return slice_keys(pending_rows(log, min_rows))
 
 
@@ -122,6 +124,7 @@ def run_hours(log: DataFrame, run_id: str) -> DataFrame:
 
 
 def ordered_run_hours(log: DataFrame, run_id: str) -> DataFrame:
+    """The run's slices, oldest first, with their position."""
     return order_hours(run_hours(log, run_id))
 
 

@@ -246,6 +246,7 @@ GROUP BY a.data_date, a.data_hour
 
 
 def oracle_queries() -> dict[str, str]:
+    """Job name to its SQL statement."""
     return {
         "pending_log_rows": PENDING_LOG_ROWS_SQL,
         "unblocked_hours": UNBLOCKED_HOURS_SQL,

@@ -78,6 +78,7 @@ def _slices_df(spark: SparkSession, slices: Sequence[Slice]) -> DataFrame:
 
 
 def log_version_path(log_root: str, run_id: str) -> str:
+    """Folder of the log version a run writes."""
     return f"{log_root.rstrip('/')}/run={run_id}"
 
 
@@ -110,6 +111,7 @@ def plan_run(claimed: DataFrame, run_id: str, resume: bool = False) -> tuple[lis
 
 
 def count_slice_rows(events: DataFrame, slices: Sequence[Slice]) -> dict[Slice, int]:
+    """Event rows per listed slice (only the two key columns are read)."""
     if not slices:
         return {}
     rows = (

@@ -16,6 +16,7 @@ WIDE_ROW_FIELDS = 256
 
 
 def prepare(spark: SparkSession, fields: int = WIDE_ROW_FIELDS) -> SparkSession:
+    """Raise the codegen field limit to ``fields`` if it is lower."""
     current = spark.conf.get(MAX_FIELDS_CONF, None)
     if current is None or int(current) < fields:
         spark.conf.set(MAX_FIELDS_CONF, str(fields))
