@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake import spec as S
+from hourlake.functions import seconds_between, slice_start
 from hourlake.operators import joblog as L
 
 _c = F.col
@@ -143,3 +144,16 @@ def unexported_hours(log: DataFrame, events: DataFrame, min_rows: int = L.DEFAUL
         .join(waiting, L.KEYS, "left")
         .select(S.LOG_DATE, S.LOG_HOUR, "actual_rows", F.coalesce("waiting_rows", F.lit(0).cast("bigint")).alias("waiting_rows"))
     )
+
+
+def export_lag_report(log: DataFrame) -> DataFrame:
+    """Per hour with a 'Done' row: how long after the hour ended it was first
+    exported (whole seconds, truncated), and how often it was completed."""
+    done = log.where((F.col(L.STATUS) == F.lit(L.DONE)) & F.col(L.COMPLETED_AT).isNotNull())
+    per_slice = done.groupBy(S.LOG_DATE, S.LOG_HOUR).agg(
+        F.count(F.lit(1)).alias("done_rows"),
+        F.min(L.COMPLETED_AT).alias("first_completed_at"),
+        F.max(L.COMPLETED_AT).alias("last_completed_at"),
+    )
+    slice_end = F.timestamp_add("HOUR", F.lit(1), slice_start(F.col(S.LOG_DATE), F.col(S.LOG_HOUR)))
+    return per_slice.withColumn("lag_seconds", seconds_between(slice_end, F.col("first_completed_at")))

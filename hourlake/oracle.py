@@ -245,6 +245,16 @@ GROUP BY a.data_date, a.data_hour
 """
 
 
+EXPORT_LAG_REPORT_SQL = """
+SELECT data_date, data_hour, count(*) AS done_rows, min(process_completed_at) AS first_completed_at,
+  max(process_completed_at) AS last_completed_at,
+  CAST(trunc((epoch_us(min(process_completed_at))
+              - epoch_us(CAST(data_date AS TIMESTAMP) + to_hours(data_hour + 1))) / 1000000) AS BIGINT) AS lag_seconds
+FROM export_job_log WHERE status = 'Done' AND process_completed_at IS NOT NULL
+GROUP BY data_date, data_hour
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to its SQL statement."""
     return {
@@ -279,4 +289,5 @@ def oracle_queries() -> dict[str, str]:
         "export_until_idle": EXPORT_RUN_JOB_LOG_SQL,
         "export_partition_manifest": EXPORT_PARTITION_MANIFEST_SQL,
         "unexported_hours": UNEXPORTED_HOURS_SQL,
+        "export_lag_report": EXPORT_LAG_REPORT_SQL,
     }

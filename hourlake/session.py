@@ -28,7 +28,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large input already has many more splits than cores and is returned
     unchanged (no shuffle); a small one (a single Parquet row group, say)
-    would otherwise run its per-row work in one task.
+    would otherwise run its per-row work in one task.  Meant for DataFrames
+    read straight from files, whose split count is known from planning alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
