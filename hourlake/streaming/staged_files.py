@@ -37,10 +37,10 @@ def stream_conform_staged(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # No shuffle: staged files sit in one folder per slice, so every input
+    # split belongs to one slice and its task writes one output file; a hot
+    # slice is spread over as many tasks as it has splits.
     staged = reader.parquet(source_dir)
-    # One writer per staged slice and micro-batch instead of one per task and
-    # slice; the parsing runs after the shuffle.
-    staged = staged.repartition(*_KEYS)
     conformed = conform_variant(staged, variant, layout, keep=_KEYS)
     writer = (
         conformed.writeStream.format("parquet")
