@@ -64,11 +64,16 @@ class NoticeExporter:
         run_id = batch_run_id(self.stream_name, batch_id)
         if _exists(self.spark, log_version_path(self.log_root, run_id)):
             return
-        merged = self.current_log(batch_id).unionByName(notices.select(*L.LOG_COLUMNS))
-        self.outcomes.append(
-            export_pending(self.spark, self.events, merged, output_root=self.output_root,
-                           log_root=self.log_root, run_id=run_id, now=self.now, min_rows=self.min_rows)
-        )
+        # The run reads the notices several times; keep this (small) batch.
+        batch = notices.select(*L.LOG_COLUMNS).persist()
+        try:
+            merged = self.current_log(batch_id).unionByName(batch)
+            self.outcomes.append(
+                export_pending(self.spark, self.events, merged, output_root=self.output_root,
+                               log_root=self.log_root, run_id=run_id, now=self.now, min_rows=self.min_rows)
+            )
+        finally:
+            batch.unpersist()
 
 
 def stream_export_notices(spark: SparkSession, notices_dir: str, exporter: NoticeExporter,
