@@ -77,3 +77,15 @@ def test_conform_plan_is_narrow(spark, sf001):
     plan = conform(ev)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hour_selection_is_pushed_to_the_scan(spark, sf001):
+    import datetime as dt
+
+    from hourlake.operators.hours import select_hours
+
+    ev = load_table(spark, sf001, "adlog")
+    picked = select_hours(ev, [(dt.date(2024, 4, 12), 20), (dt.date(2024, 4, 12), 20), (dt.date(2024, 4, 13), 1)])
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(data_date" in plan
+    assert "Exchange" not in plan and "Join" not in plan
