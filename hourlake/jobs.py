@@ -503,8 +503,9 @@ def stream_conform_staged_files(spark: SparkSession, folder: str) -> DataFrame:
     """Conform staged files as they arrive; processes what is there, then stops."""
     work = new_work_dir(spark, "stream-conform")
     schema = _staged(spark, folder).schema
+    # The table is one flat file mixing all slices: cluster each batch by slice.
     q = stream_conform_staged(spark, folder, schema, f"{work}/table", f"{work}/checkpoint",
-                              file_glob=f"{STAGED}.parquet")
+                              file_glob=f"{STAGED}.parquet", cluster_by_slice=True)
     q.awaitTermination()
     return spark.read.parquet(f"{work}/table")
 
