@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourlake.operators.conform import VARIANTS
 from hourlake.plans.export import CaptureWindow, export_pending
 from hourlake.plans.replay import replay
-from hourlake.sources.lake import capture_raw
+from hourlake.sources.lake import STAGED_FILE_BYTES, capture_raw
 from hourlake.sources.warehouse import scan_query
 
 
@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     e.add_argument("--min-rows", type=int, default=10)
     e.add_argument("--variant", choices=VARIANTS, default=VARIANTS[0])
     e.add_argument("--stage-root", help="also unload raw extracts here, under the run id")
+    e.add_argument("--stage-file-bytes", type=int, default=STAGED_FILE_BYTES, help="staged file size cap")
     e.add_argument("--capture-root", help="copy raw hours of --capture-date aside")
     e.add_argument("--capture-date", type=_date)
     e.add_argument("--capture-hours", default="0-23", help="inclusive range, such as 20-23")
@@ -102,6 +103,7 @@ def main(argv: list[str] | None = None) -> int:
             min_rows=args.min_rows,
             variant=args.variant,
             stage_root=args.stage_root,
+            stage_file_bytes=args.stage_file_bytes,
             capture=capture,
             resume=args.resume,
         )

@@ -33,7 +33,7 @@ from hourlake import spec as S
 from hourlake.operators import joblog as L
 from hourlake.operators.conform import PARSED, conform_variant, project_extract
 from hourlake.operators.hours import Slice, in_slices, select_hours
-from hourlake.sources.lake import capture_raw, overwrite_partitions, partition_manifest
+from hourlake.sources.lake import STAGED_FILE_BYTES, capture_raw, overwrite_partitions, partition_manifest
 from hourlake.sources.staging import stage_extract
 
 log = logging.getLogger(__name__)
@@ -213,14 +213,16 @@ def export_pending(
     resume: bool = False,
     batch_slices: int | None = None,
     capture: CaptureWindow | None = None,
+    stage_file_bytes: int = STAGED_FILE_BYTES,
 ) -> ExportOutcome:
     """Export every waiting slice and return the new job log.
 
     ``now`` is fixed once for the whole run.  ``stage_root`` also unloads the
-    raw extract of each exported slice under this run's id, and conforms from
-    that copy.  ``row_check`` validates rows before they are written (an error
-    it raises fails the slice).  ``resume`` restarts a stopped run under its
-    own id.  ``batch_slices`` bounds how many slices one write job covers.
+    raw extract of each exported slice under this run's id (files capped near
+    ``stage_file_bytes``) and conforms from that copy.  ``row_check``
+    validates rows before they are written (an error it raises fails the
+    slice).  ``resume`` restarts a stopped run under its own id.
+    ``batch_slices`` bounds how many slices one write job covers.
     ``capture`` copies the raw extract of exported slices in a window aside;
     a failed capture is logged and never fails the export.
     """
@@ -234,7 +236,7 @@ def export_pending(
 
     source = events
     if stage_root is not None and to_write:
-        stage_extract(select_hours(events, to_write), stage_root, run_id, layout)
+        stage_extract(select_hours(events, to_write), stage_root, run_id, layout, stage_file_bytes)
         source = (
             spark.read.parquet(stage_root)
             .where(F.col(S.PART_RUN) == F.lit(run_id))
