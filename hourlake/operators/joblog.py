@@ -219,11 +219,11 @@ def settle(
     now=None,
 ) -> DataFrame:
     """Complete the run's rows in ``done_hours`` and release them in
-    ``released_hours`` (disjoint lists), in one projection: the closing update
-    of an export run."""
-    outcome = slice_keys(done_hours).withColumn(_HIT, F.lit(True)).unionByName(
-        slice_keys(released_hours).withColumn(_HIT, F.lit(False))
-    )
+    ``released_hours``, in one projection: the closing update of an export
+    run.  A slice in both lists counts as done."""
+    done = slice_keys(done_hours)
+    back = slice_keys(released_hours).join(done, KEYS, "left_anti")  # done wins; never two rows per slice
+    outcome = done.withColumn(_HIT, F.lit(True)).unionByName(back.withColumn(_HIT, F.lit(False)))
     marked = log.join(outcome, KEYS, "left")
     mine = owned_by(run_id)
     is_done = mine & _true(_c(_HIT))
