@@ -120,7 +120,9 @@ def duplicate_rows(events: DataFrame, report_cols: tuple[str, ...] = ("KEYPART",
         .where(_c("__n") > 1)
         .select(*_KEYS, "__fp1", "__fp2")
     )
-    candidates = keyed.join(repeated, [*_KEYS, "__fp1", "__fp2"], "left_semi").select(*cols)
+    # Null-safe on the slice keys: rows equal in every column, nulls included.
+    on = [keyed[k].eqNullSafe(repeated[k]) for k in _KEYS] + [keyed[k] == repeated[k] for k in ("__fp1", "__fp2")]
+    candidates = keyed.join(repeated, on, "left_semi").select(*cols)
     exact = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(_c("copies") > 1)
     return exact.select(*report_cols, "copies")
 

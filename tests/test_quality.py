@@ -23,6 +23,9 @@ def test_duplicates_treat_nulls_as_equal_and_positions_apart(spark):
     ).withColumn("data_date", F.lit("2024-04-10").cast("date")).withColumn("data_hour", F.lit(1)).withColumn("TIME", F.lit(None).cast("timestamp_ntz"))
     got = sorted(r["copies"] for r in Q.duplicate_rows(df).collect())
     assert got == [2, 2]
+    # Null slice keys still match each other.
+    nulls = df.withColumn("data_date", F.lit(None).cast("date"))
+    assert sorted(r["copies"] for r in Q.duplicate_rows(nulls).collect()) == [2, 2]
 
 
 def test_ctmap_inventory_matches_python_count(spark, odd):
