@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 )
 
 from hourlake import spec as S
-from hourlake.operators.hours import order_hours, slice_keys
+from hourlake.operators.hours import in_slices, order_hours, slice_keys
 
 # Status values written by the export (compared exactly, case included).
 STARTED, RUNNING, DONE = "Started", "Running", "Done"
@@ -240,3 +240,36 @@ def settle(
             e = F.when(is_back, null[c]).otherwise(e)
         out.append(e.alias(c))
     return marked.select(*out)
+
+
+def close_run(
+    log: DataFrame,
+    run_id: str,
+    now,
+    runnable: list,
+    written: list,
+    released: list,
+    min_rows: int = DEFAULT_MIN_ROWS,
+) -> DataFrame:
+    """The log as an export run leaves it, in one projection over one scan.
+
+    Equal to ``claim``, then ``start`` on ``runnable``, then completing
+    ``written`` and releasing ``released``, but the run already holds these
+    (bounded) slice lists, so they become literal predicates: no join, no
+    shuffle and no second read of the log.
+    """
+    claimable = is_claimable(min_rows)
+    mine = claimable | owned_by(run_id)
+    started = mine & in_slices(runnable)
+    done = mine & in_slices(written)
+    back = mine & in_slices(released) & ~in_slices(written)
+    ts = _ts(now)
+    null = {c: F.lit(None).cast(LOG_SCHEMA[c].dataType) for c in (OWNER, STARTED_AT, STATUS)}
+    values = {
+        OWNER: F.when(back, null[OWNER]).when(claimable, F.lit(run_id)).otherwise(_c(OWNER)),
+        STARTED_AT: F.when(back, null[STARTED_AT]).when(started | claimable, ts).otherwise(_c(STARTED_AT)),
+        COMPLETED_AT: F.when(done, ts).otherwise(_c(COMPLETED_AT)),
+        STATUS: F.when(back, null[STATUS]).when(done, F.lit(DONE)).when(started, F.lit(RUNNING))
+        .when(claimable, F.lit(STARTED)).otherwise(_c(STATUS)),
+    }
+    return log.select(*[(values[c] if c in values else _c(c)).alias(c) for c in LOG_COLUMNS])

@@ -11,8 +11,9 @@ One run is a handful of Spark jobs regardless of how many slices it exports:
    the slices are retried in halves until each failing slice is isolated,
    released and reported while the others complete;
 4. write the next job-log version to a new location (the old one is never
-   edited) and read the written partitions' row counts back from Parquet
-   footers for the manifest.
+   edited), computed in one projection over the input log from the slice
+   lists the run holds, and read the written partitions' row counts back
+   from Parquet footers for the manifest.
 
 Transitions give no mutual exclusion: one writer per log version is assumed.
 """
@@ -73,10 +74,6 @@ class ExportOutcome:
         return sorted(set(self.blocked) | set(self.empty) | set(self.failed))
 
 
-def _slices_df(spark: SparkSession, slices: Sequence[Slice]) -> DataFrame:
-    return spark.createDataFrame(list(slices), f"{S.LOG_DATE} date, {S.LOG_HOUR} int")
-
-
 def log_version_path(log_root: str, run_id: str) -> str:
     """Folder of the log version a run writes."""
     return f"{log_root.rstrip('/')}/run={run_id}"
@@ -259,11 +256,9 @@ def export_pending(
         written += w
         failed += f
 
-    # Start, then complete or release, evaluated as one projection per step.
-    hours_df = _slices_df(spark, mine)
-    started = L.start(claimed, run_id, hours_df, now, exempt_own=resume)
+    # Claim, start, complete and release in one projection over the input log.
     released = sorted(set(mine) - set(written))
-    new_log = L.settle(started, run_id, _slices_df(spark, written), _slices_df(spark, released), now)
+    new_log = L.close_run(job_log, run_id, now, runnable, written, released, min_rows)
     path = write_log_version(new_log, log_root, run_id)
 
     manifest = partition_manifest(spark, output_root, written) if written else None

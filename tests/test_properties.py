@@ -70,3 +70,26 @@ def test_transitions_keep_rows_and_other_runs(spark, rows):
             if row[5] != "jr_a":
                 assert after[rid] == row
             assert after[rid][:3] == row[:3]
+
+
+@SETTINGS
+@given(log_rows, st.data())
+def test_fused_close_equals_composed_transitions(spark, rows, data):
+    rows = [(d, h, i + 5, s, c, o, st_) for i, (d, h, s, c, o, st_) in enumerate(rows)]
+    log = spark.createDataFrame(rows, L.LOG_SCHEMA)
+    now = dt.datetime(2024, 4, 16, 9)
+    claimed = L.claim(log, "jr_a", now)
+    mine = sorted({(r[0], r[1]) for r in claimed.where(L.owned_by("jr_a")).collect()})
+    blocked = {(r[0], r[1]) for r in L.blocked_hours(claimed).collect()}
+    free = [s for s in mine if s not in blocked]  # an export starts only unblocked slices
+    runnable = sorted(data.draw(st.sets(st.sampled_from(free))) if free else [])
+    written = sorted(data.draw(st.sets(st.sampled_from(runnable))) if runnable else [])
+    released = sorted(set(mine) - set(written))
+    schema = "data_date date, data_hour int"
+    composed = L.settle(
+        L.start(claimed, "jr_a", spark.createDataFrame(runnable, schema), now),
+        "jr_a", spark.createDataFrame(written, schema), spark.createDataFrame(released, schema), now,
+    ) if runnable else L.settle(claimed, "jr_a", spark.createDataFrame(written, schema),
+                                spark.createDataFrame(released, schema), now)
+    fused = L.close_run(log, "jr_a", now, runnable, written, released)
+    assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, composed.collect()))
