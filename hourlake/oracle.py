@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state.
+"""SQL statements of what the jobs return, wherever plain SQL can state it.
 
 Each constant is an independent statement of what a job in
 :mod:`hourlake.jobs` returns, written for DuckDB over views named
