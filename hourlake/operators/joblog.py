@@ -273,3 +273,30 @@ def close_run(
         .when(claimable, F.lit(STARTED)).otherwise(_c(STATUS)),
     }
     return log.select(*[(values[c] if c in values else _c(c)).alias(c) for c in LOG_COLUMNS])
+
+
+TRANSITIONS = ("claim", "start", "complete", "release")
+
+
+def update_log(
+    log: DataFrame,
+    transition: str,
+    run_id: str,
+    hours: DataFrame | None = None,
+    now=None,
+    min_rows: int = DEFAULT_MIN_ROWS,
+) -> DataFrame:
+    """One named transition: ``claim`` (all waiting rows), or ``start``,
+    ``complete`` or ``release`` of the run's rows in ``hours`` (default: every
+    hour the run owns).  Returns the next log version; the row count never
+    changes.  An unknown transition raises ``ValueError``."""
+    if transition not in TRANSITIONS:
+        raise ValueError(f"unknown transition {transition!r}; expected one of {TRANSITIONS}")
+    if transition == "claim":
+        return claim(log, run_id, now, min_rows)
+    hours = run_hours(log, run_id) if hours is None else hours
+    if transition == "start":
+        return start(log, run_id, hours, now)
+    if transition == "complete":
+        return complete(log, run_id, hours, now)
+    return release(log, run_id, hours)

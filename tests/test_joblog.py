@@ -118,3 +118,15 @@ def test_state_reports(spark):
     assert summary[None] == (2, 0, 0, 1) and summary["running"] == (1, 1, 1, 0)
     progress = R.run_progress_report(log).first()
     assert tuple(progress) == (ME, 4, 1, 1, 1, 1, T0, T0)
+
+
+def test_update_log_dispatches_and_rejects_unknown(spark):
+    import pytest
+
+    log = log_df(spark, [(D, 1, 20, None, None, None, None), (D, 2, 20, T0, None, ME, "Started")])
+    assert as_set(L.update_log(log, "claim", ME, now=NOW)) == as_set(L.claim(log, ME, NOW))
+    for name, fn in (("start", L.start), ("complete", L.complete)):
+        assert as_set(L.update_log(log, name, ME, now=NOW)) == as_set(fn(log, ME, L.run_hours(log, ME), NOW))
+    assert as_set(L.update_log(log, "release", ME)) == as_set(L.release(log, ME, L.run_hours(log, ME)))
+    with pytest.raises(ValueError):
+        L.update_log(log, "finish", ME)
