@@ -15,6 +15,13 @@ def test_duplicates_match_full_row_grouping(spark, odd):
     assert got.exceptAll(brute).count() == 0
 
 
+def test_duplicates_beyond_the_broadcast_bound_stay_exact(spark, odd):
+    ev = load_table(spark, odd, "adlog")
+    a = Q.duplicate_rows(ev)
+    b = Q.duplicate_rows(ev, max_broadcast=0)  # too many fingerprints: compare every row
+    assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
+
+
 def test_duplicates_treat_nulls_as_equal_and_positions_apart(spark):
     # Made-up rows: (a, null) and (null, a) must not be taken for each other.
     df = spark.createDataFrame(
