@@ -255,6 +255,18 @@ GROUP BY data_date, data_hour
 """
 
 
+_DECLARED = ", ".join(f"({i}, '{c.name}')" for i, c in enumerate(S.AD_REQUEST_LAYOUT, start=1))
+CHECK_EXTRACT_COLUMNS_SQL = f"""
+WITH declared(position, name) AS (VALUES {_DECLARED}),
+cols AS (SELECT column_name, column_type AS data_type FROM (DESCRIBE adlog_staged))
+SELECT CAST(d.position AS INTEGER) AS position, d.name AS "column", c.column_name IS NOT NULL AS found,
+  CASE upper(c.data_type) WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+       WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double'
+       ELSE replace(lower(c.data_type), ' ', '') END AS input_type
+FROM declared d LEFT JOIN cols c ON lower(c.column_name) = lower(d.name)
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to its SQL statement."""
     return {
@@ -290,4 +302,5 @@ def oracle_queries() -> dict[str, str]:
         "export_partition_manifest": EXPORT_PARTITION_MANIFEST_SQL,
         "unexported_hours": UNEXPORTED_HOURS_SQL,
         "export_lag_report": EXPORT_LAG_REPORT_SQL,
+        "check_extract_columns": CHECK_EXTRACT_COLUMNS_SQL,
     }
