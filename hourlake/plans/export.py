@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from hourlake import spec as S
 from hourlake.operators import joblog as L
 from hourlake.operators.conform import PARSED, conform_variant, project_extract
-from hourlake.operators.hours import Slice, in_slices, select_hours
+from hourlake.operators.hours import MAX_LITERAL_SLICES, Slice, in_slices, select_hours
 from hourlake.sources.lake import STAGED_FILE_BYTES, capture_raw, overwrite_partitions, partition_manifest
 from hourlake.sources.staging import stage_extract
 
@@ -256,9 +256,17 @@ def export_pending(
         written += w
         failed += f
 
-    # Claim, start, complete and release in one projection over the input log.
     released = sorted(set(mine) - set(written))
-    new_log = L.close_run(job_log, run_id, now, runnable, written, released, min_rows)
+    if len(mine) <= MAX_LITERAL_SLICES:
+        # Claim, start, complete and release in one projection over the input log.
+        new_log = L.close_run(job_log, run_id, now, runnable, written, released, min_rows)
+    else:
+        # Too many slices for literal predicates: the same steps as joins.
+        def frame(slices):
+            return spark.createDataFrame(list(slices), f"{S.LOG_DATE} date, {S.LOG_HOUR} int")
+
+        started = L.start(claimed, run_id, frame(mine), now, exempt_own=resume)
+        new_log = L.settle(started, run_id, frame(written), frame(released), now)
     path = write_log_version(new_log, log_root, run_id)
 
     manifest = partition_manifest(spark, output_root, written) if written else None

@@ -141,3 +141,14 @@ def test_unbalanced_write_keeps_every_row(spark, tables, scratch):
     j = [F.to_json(F.struct(*a.columns)).alias("j")]
     assert a.count() == b.count() == events.count()
     assert a.select(*j).exceptAll(b.select(*j)).count() == 0
+
+
+def test_join_based_close_matches_the_fused_one(spark, tables, scratch, monkeypatch):
+    import hourlake.plans.export as X
+
+    events, log = tables
+    fused = export_pending(spark, events, log, output_root=f"{scratch}/a", log_root=f"{scratch}/la", run_id=RUN, now=NOW)
+    monkeypatch.setattr(X, "MAX_LITERAL_SLICES", 0)
+    joined = X.export_pending(spark, events, log, output_root=f"{scratch}/b", log_root=f"{scratch}/lb", run_id=RUN, now=NOW)
+    assert fused.exported == joined.exported
+    assert sorted(map(tuple, fused.log.collect())) == sorted(map(tuple, joined.log.collect()))
