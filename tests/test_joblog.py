@@ -3,6 +3,7 @@ import datetime as dt
 from hourlake.operators import joblog as L
 from hourlake.operators import log_reports as R
 
+# The job-log rows and run ids in these tests are made up for the tests.
 D = dt.date(2024, 4, 10)
 T0 = dt.datetime(2024, 4, 10, 5, 0)
 NOW = dt.datetime(2024, 4, 16, 9, 0)
