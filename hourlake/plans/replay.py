@@ -28,12 +28,16 @@ def replay(spark: SparkSession, src_root: str, dst_root: str, variant: str = PAR
            layout: S.LayoutSpec = S.AD_REQUEST_LAYOUT) -> None:
     """Conform every captured slice under ``src_root`` and replace its hours in ``dst_root``.
 
-    An unknown variant raises ``ValueError`` before anything is read.
+    The capture may be laid out ``date=/hour=`` or ``date=/hour=/job_run_id=``;
+    the output keeps the same keys.  An unknown variant raises ``ValueError``
+    before anything is read.
     """
     layout_for(variant, layout)
     captured = spark.read.parquet(src_root)
-    out = conform_variant(captured, variant, layout, keep=_KEYS)
-    overwrite_partitions(out, dst_root, _KEYS)
+    # Captures laid out by date and hour only, or also by run.
+    keys = [k for k in _KEYS if k in captured.columns]
+    out = conform_variant(captured, variant, layout, keep=keys)
+    overwrite_partitions(out, dst_root, keys)
 
 
 def capture_and_replay(spark: SparkSession, staged: DataFrame, capture_root: str, dst_root: str,
