@@ -59,11 +59,12 @@ def overwrite_hours(df: DataFrame, root: str, date_col: str = S.PART_DATE, hour_
 def capture_raw(df: DataFrame, root: str, date: dt.date, from_hour: int, to_hour: int) -> None:
     """Copy the untransformed slices of one date and hour range (both ends included).
 
-    Slices keep their staging keys (date, hour, run), so a slice staged twice
-    by different runs is captured as two separate extracts.
+    Slices keep their staging keys (date, hour and, when present, run), so a
+    slice staged twice by different runs is captured as two separate extracts.
     """
     window = filter_time_window(df, date, from_hour, to_hour)
-    overwrite_partitions(window, root, (S.PART_DATE, S.PART_HOUR, S.PART_RUN))
+    keys = [k for k in (S.PART_DATE, S.PART_HOUR, S.PART_RUN) if k in df.columns]
+    overwrite_partitions(window, root, keys)
 
 
 # Bytes per value of fixed-width types.
