@@ -24,7 +24,6 @@ from hourlake.functions import (
     to_int,
 )
 from hourlake.operators.conform import conform_column, require_columns
-from hourlake.sources.workspace import shared_dir
 
 _c = F.col
 _KEYS = [S.LOG_DATE, S.LOG_HOUR]
@@ -112,8 +111,8 @@ def duplicate_rows(
 
     First a 128-bit fingerprint of each row is counted per slice: a few bytes
     per row cross the network and a group of copies, however large, collapses
-    map-side.  The repeated fingerprints are materialized once in the shared
-    checkpoint folder and counted.  Up to ``max_broadcast`` of them are
+    map-side.  The repeated fingerprints are kept (memory, then disk; lost
+    blocks are recomputed) and counted.  Up to ``max_broadcast`` of them are
     broadcast to single out the candidate rows, which alone are then compared
     column by column; beyond that bound every row is compared exactly in one
     grouping instead.  Either way the result is exact whatever the
@@ -128,19 +127,19 @@ def duplicate_rows(
         F.xxhash64(*[_c(c) for c in reversed(cols)]).alias("__fp2"),
     ]
     keyed = events.select("*", *fp)
-    shared_dir(events.sparkSession)
     repeated = (
         keyed.groupBy(*_KEYS, "__fp1", "__fp2")
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(_c("__n") > 1)
         .select(*_KEYS, "__fp1", "__fp2")
-        .checkpoint()
+        .persist()
     )
     if repeated.count() <= max_broadcast:
         # Null-safe on the slice keys: rows equal in every column, nulls included.
         on = [keyed[k].eqNullSafe(repeated[k]) for k in _KEYS] + [keyed[k] == repeated[k] for k in ("__fp1", "__fp2")]
         candidates = keyed.join(F.broadcast(repeated), on, "left_semi").select(*cols)
     else:
+        repeated.unpersist()
         candidates = events
     exact = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(_c("copies") > 1)
     return exact.select(*report_cols, "copies")
