@@ -34,7 +34,14 @@ from hourlake import spec as S
 from hourlake.operators import joblog as L
 from hourlake.operators.conform import PARSED, conform_variant, project_extract
 from hourlake.operators.hours import MAX_LITERAL_SLICES, Slice, in_slices, select_hours
-from hourlake.sources.lake import STAGED_FILE_BYTES, capture_raw, overwrite_partitions, partition_manifest
+from hourlake.sources.lake import (
+    STAGED_FILE_BYTES,
+    capture_raw,
+    overwrite_partitions,
+    partition_manifest,
+    partition_path,
+    read_partitions,
+)
 from hourlake.sources.staging import stage_extract
 
 log = logging.getLogger(__name__)
@@ -234,9 +241,10 @@ def export_pending(
     source = events
     if stage_root is not None and to_write:
         stage_extract(select_hours(events, to_write), stage_root, run_id, layout, stage_file_bytes)
+        # Only this run's folders of the slices it staged, not the whole area.
+        folders = [f"{partition_path(d, h)}/{S.PART_RUN}={run_id}" for d, h in to_write]
         source = (
-            spark.read.parquet(stage_root)
-            .where(F.col(S.PART_RUN) == F.lit(run_id))
+            read_partitions(spark, stage_root, folders)
             .withColumnRenamed(S.PART_DATE, S.LOG_DATE)
             .withColumnRenamed(S.PART_HOUR, S.LOG_HOUR)
         )

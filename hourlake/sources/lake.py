@@ -115,16 +115,28 @@ def write_sized(
     return cap or 0
 
 
+def read_partitions(spark: SparkSession, root: str, relative_paths: Sequence[str]) -> DataFrame:
+    """Read only the named partition folders of a table (partition columns kept).
+
+    Spark then lists just those folders, not the whole table, which matters
+    for a table holding years of hours.
+    """
+    base = root.rstrip("/")
+    return spark.read.option("basePath", base).parquet(*[f"{base}/{p}" for p in relative_paths])
+
+
 def partition_manifest(
     spark: SparkSession, root: str, slices: Sequence[tuple[dt.date, int]] | None = None
 ) -> DataFrame:
     """Partitions of a date/hour table with their relative path and row count.
 
-    Counting needs only Parquet footers; ``slices`` restricts the listing and
-    prunes every other partition.
+    Counting needs only Parquet footers; ``slices`` reads (and lists) only
+    those partition folders.
     """
-    table = spark.read.parquet(root)
-    if slices is not None:
+    if slices is None:
+        table = spark.read.parquet(root)
+    else:
+        table = read_partitions(spark, root, [partition_path(d, h) for d, h in slices])
         table = table.where(in_slices(slices, S.PART_DATE, S.PART_HOUR))
     counts = table.groupBy(S.PART_DATE, S.PART_HOUR).agg(F.count(F.lit(1)).alias("rows"))
     path = F.concat(
