@@ -477,23 +477,44 @@ def scan_warehouse_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overwrite_hours_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the table from the warehouse log, then replace the waiting slices again.
+    """Replace whole hours of a table and leave the others as they were.
 
-    Returns each partition's row count and whether it was replaced; the other
-    partitions keep the files of the first write.
+    The table is built from the warehouse log; the waiting hours of the job
+    log are then exported again (an idempotent rerun), and every hour the
+    staging area holds from exactly one run is replaced by that run's
+    conformed extract (hours staged by several runs are ambiguous and left
+    alone).  Returns each partition's path and rows, and where it came from.
     """
     root = new_work_dir(spark, "overwrite")
     events = _events(spark, folder)
     write_conformed(events, root)
     waiting = select_hours(events, L.pending_rows(_log(spark, folder), MIN_ROWS))
     write_conformed(waiting, root)
-    replaced = (
-        waiting.select(F.col(S.LOG_DATE).alias(S.PART_DATE), F.col(S.LOG_HOUR).alias(S.PART_HOUR))
-        .distinct()
-        .withColumn("replaced", F.lit(True))
+
+    staged = _staged(spark, folder)
+    single = (
+        staged.groupBy(S.PART_DATE, S.PART_HOUR)
+        .agg(F.count_distinct(S.PART_RUN).alias("runs"))
+        .where(F.col("runs") == 1)
+        .select(F.col(S.PART_DATE).alias(S.LOG_DATE), F.col(S.PART_HOUR).alias(S.LOG_HOUR))
+    )
+    from_staging = select_hours(
+        staged.withColumnsRenamed({S.PART_DATE: S.LOG_DATE, S.PART_HOUR: S.LOG_HOUR}), single
     )
-    return partition_manifest(spark, root).join(replaced, [S.PART_DATE, S.PART_HOUR], "left").select(
-        S.PART_DATE, S.PART_HOUR, "path", "rows", F.coalesce("replaced", F.lit(False)).alias("replaced"))
+    write_conformed(from_staging, root)
+
+    def marked(df: DataFrame, source: str) -> DataFrame:
+        return (
+            df.select(F.col(S.LOG_DATE).alias(S.PART_DATE), F.col(S.LOG_HOUR).alias(S.PART_HOUR))
+            .distinct()
+            .withColumn("source", F.lit(source))
+        )
+
+    restaged = marked(single, "staging")
+    rerun = marked(waiting, "warehouse, exported again").join(restaged, [S.PART_DATE, S.PART_HOUR], "left_anti")
+    sources = restaged.unionByName(rerun)
+    return partition_manifest(spark, root).join(sources, [S.PART_DATE, S.PART_HOUR], "left").select(
+        S.PART_DATE, S.PART_HOUR, "path", "rows", F.coalesce("source", F.lit("warehouse")).alias("source"))
 
 
 # --- streaming -----------------------------------------------------------------
