@@ -535,7 +535,7 @@ def stream_export_new_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Job-log rows arrive as load notices; each micro-batch is exported. The last log."""
     work = new_work_dir(spark, "stream-export")
     base = spark.createDataFrame([], L.LOG_SCHEMA)
-    exporter = NoticeExporter(spark, _events(spark, folder), base, output_root=f"{work}/table",
+    exporter = NoticeExporter(spark, lambda: _events(spark, folder), base, output_root=f"{work}/table",
                               log_root=f"{work}/log", stream_name=work, now=RUN_CLOCK, min_rows=MIN_ROWS)
     q = stream_export_notices(spark, folder, exporter, f"{work}/checkpoint", file_glob=f"{JOB_LOG}.parquet")
     q.awaitTermination()

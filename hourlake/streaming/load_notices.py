@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class NoticeExporter:
-    """``foreachBatch`` handler: fold notices into the log and export."""
+    """``foreachBatch`` handler: fold notices into the log and export.
 
-    def __init__(self, spark: SparkSession, events: DataFrame, base_log: DataFrame, *,
+    ``events`` is either a DataFrame or a function returning one; a function
+    is called for every micro-batch, so a path-based table is listed afresh
+    and rows loaded after the stream started are seen.
+    """
+
+    def __init__(self, spark: SparkSession, events: DataFrame | Callable[[], DataFrame], base_log: DataFrame, *,
                  output_root: str, log_root: str, stream_name: str,
                  now: dt.datetime | None = None, min_rows: int = L.DEFAULT_MIN_ROWS,
                  keep_outcomes: int = 16):
@@ -68,8 +74,9 @@ class NoticeExporter:
         batch = notices.select(*L.LOG_COLUMNS).persist()
         try:
             merged = self.current_log(batch_id).unionByName(batch)
+            events = self.events() if callable(self.events) else self.events
             self.outcomes.append(
-                export_pending(self.spark, self.events, merged, output_root=self.output_root,
+                export_pending(self.spark, events, merged, output_root=self.output_root,
                                log_root=self.log_root, run_id=run_id, now=self.now, min_rows=self.min_rows)
             )
         finally:

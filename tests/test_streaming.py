@@ -50,3 +50,18 @@ def test_notice_stream_exports_each_batch_once(spark, sf001, scratch):
     runs = len(exporter.outcomes)
     exporter(log.limit(1), 0)  # a replayed batch is skipped
     assert len(exporter.outcomes) == runs
+
+
+def test_notice_exporter_lists_events_afresh_for_each_batch(spark, sf001, scratch):
+    events_dir = f"{scratch}/events"
+    ev = load_table(spark, sf001, "adlog")
+    log = load_table(spark, sf001, "export_job_log")
+    hour = (dt.date(2024, 4, 12), 20)
+    ev.where("data_date = '2024-04-12' AND data_hour = 19").write.parquet(events_dir)
+    exporter = NoticeExporter(spark, lambda: spark.read.parquet(events_dir), spark.createDataFrame([], L.LOG_SCHEMA),
+                              output_root=f"{scratch}/t", log_root=f"{scratch}/l", stream_name="fresh", now=NOW)
+    # The hour's rows land after the exporter was set up, then its notice arrives.
+    ev.where("data_date = '2024-04-12' AND data_hour = 20").write.mode("append").parquet(events_dir)
+    notice = spark.createDataFrame([(hour[0], hour[1], 50, None, None, None, None)], L.LOG_SCHEMA)
+    exporter(notice, 0)
+    assert exporter.outcomes[-1].exported == [hour]
