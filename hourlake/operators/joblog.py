@@ -7,10 +7,12 @@ the row count never changes, and callers write the result to a new location.
 Transitions give no mutual exclusion between concurrent writers; a single
 writer per log version is assumed.
 
-Slice lists (distinct date and hour) hold at most 24 rows per date.  They are
-joined to the log with plain joins: Spark broadcasts them after checking their
-actual size against the broadcast threshold (adaptive execution measures it
-at run time) and shuffles otherwise.  The log itself is never broadcast or
+Slice lists (distinct date and hour) hold at most 24 rows per date.  The
+standalone transitions join them to the log with plain joins: Spark
+broadcasts them after checking their actual size against the broadcast
+threshold (adaptive execution measures it at run time) and shuffles
+otherwise.  ``close_run`` takes lists an export run already holds and uses
+them as literal predicates instead.  The log itself is never broadcast or
 collected.
 """
 
