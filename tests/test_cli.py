@@ -25,3 +25,11 @@ def test_export_command(spark, sf001, scratch, capsys):
     assert spark.read.parquet(f"{scratch}/c").count() > 0
     assert main(["replay", "--src", f"{scratch}/c", "--dst", f"{scratch}/r", "--variant", "raw_ctmap"]) == 0
     assert spark.read.parquet(f"{scratch}/r").count() == spark.read.parquet(f"{scratch}/c").count()
+
+
+def test_capture_command(spark, sf001, scratch):
+    staged = f"{sf001}/adlog_staged.parquet"
+    assert main(["capture", "--staged", staged, "--dst", f"{scratch}/c", "--date", "2024-04-12", "--hours", "19-22"]) == 0
+    got = spark.read.parquet(f"{scratch}/c")
+    want = spark.read.parquet(staged).where("date = '2024-04-12' AND hour BETWEEN 19 AND 22")
+    assert got.count() == want.count() > 0
