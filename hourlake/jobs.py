@@ -258,6 +258,11 @@ def unexported_hours(spark: SparkSession, folder: str) -> DataFrame:
     return R.unexported_hours(_log(spark, folder), _events(spark, folder), MIN_ROWS)
 
 
+def export_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What the next export run would do with each waiting hour; nothing is changed."""
+    return R.export_dry_run(_log(spark, folder), _events(spark, folder), MIN_ROWS)
+
+
 def export_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per exported hour: delay from the hour's end to its first completion."""
     return R.export_lag_report(_log(spark, folder))

@@ -157,3 +157,22 @@ def export_lag_report(log: DataFrame) -> DataFrame:
     )
     slice_end = F.timestamp_add("HOUR", F.lit(1), slice_start(F.col(S.LOG_DATE), F.col(S.LOG_HOUR)))
     return per_slice.withColumn("lag_seconds", seconds_between(slice_end, F.col("first_completed_at")))
+
+
+def export_dry_run(log: DataFrame, events: DataFrame, min_rows: int = L.DEFAULT_MIN_ROWS) -> DataFrame:
+    """What the next export run would do with each waiting hour, changing nothing.
+
+    Per hour with a claimable row: its claimable rows, the event rows it
+    holds, and the action: ``export``, ``release: blocked`` (another export
+    is running it) or ``release: no rows`` (nothing to write).
+    """
+    plan = pending_hours_plan(log, min_rows)
+    counts = slice_row_counts(events).withColumnRenamed("actual_rows", "event_rows")
+    joined = plan.join(counts, L.KEYS, "left")
+    rows = F.coalesce(F.col("event_rows"), F.lit(0).cast("bigint"))
+    action = (
+        F.when(F.col("blocked"), F.lit("release: blocked"))
+        .when(rows == 0, F.lit("release: no rows"))
+        .otherwise(F.lit("export"))
+    )
+    return joined.select(S.LOG_DATE, S.LOG_HOUR, "claimable_rows", rows.alias("event_rows"), action.alias("action"), "position")

@@ -267,6 +267,16 @@ FROM declared d LEFT JOIN cols c ON lower(c.column_name) = lower(d.name)
 """
 
 
+EXPORT_DRY_RUN_SQL = f"""
+WITH plan AS ({PENDING_HOURS_PLAN_SQL}),
+counts AS (SELECT data_date, data_hour, count(*) AS n FROM adlog GROUP BY ALL)
+SELECT p.data_date, p.data_hour, p.claimable_rows, coalesce(c.n, 0) AS event_rows,
+  CASE WHEN p.blocked THEN 'release: blocked' WHEN coalesce(c.n, 0) = 0 THEN 'release: no rows'
+       ELSE 'export' END AS action, p.position
+FROM plan p LEFT JOIN counts c ON c.data_date = p.data_date AND c.data_hour = p.data_hour
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to its SQL statement."""
     return {
@@ -303,4 +313,5 @@ def oracle_queries() -> dict[str, str]:
         "unexported_hours": UNEXPORTED_HOURS_SQL,
         "export_lag_report": EXPORT_LAG_REPORT_SQL,
         "check_extract_columns": CHECK_EXTRACT_COLUMNS_SQL,
+        "export_dry_run": EXPORT_DRY_RUN_SQL,
     }

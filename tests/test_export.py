@@ -152,3 +152,13 @@ def test_join_based_close_matches_the_fused_one(spark, tables, scratch, monkeypa
     joined = X.export_pending(spark, events, log, output_root=f"{scratch}/b", log_root=f"{scratch}/lb", run_id=RUN, now=NOW)
     assert fused.exported == joined.exported
     assert sorted(map(tuple, fused.log.collect())) == sorted(map(tuple, joined.log.collect()))
+
+
+def test_dry_run_predicts_the_run(spark, tables, scratch):
+    from hourlake.operators.log_reports import export_dry_run
+
+    events, log = tables
+    plan = export_dry_run(log, events).collect()
+    out = export_pending(spark, events, log, output_root=f"{scratch}/t", log_root=f"{scratch}/l", run_id=RUN, now=NOW)
+    assert sorted((r[0], r[1]) for r in plan if r["action"] == "export") == out.exported
+    assert sorted((r[0], r[1]) for r in plan if r["action"] != "export") == out.released
