@@ -93,3 +93,17 @@ def test_fused_close_equals_composed_transitions(spark, rows, data):
                                 spark.createDataFrame(released, schema), now)
     fused = L.close_run(log, "jr_a", now, runnable, written, released)
     assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, composed.collect()))
+
+
+SLICES = [(dt.date(2024, 4, d), h) for d in (8, 12, 14) for h in (0, 5, 19, 20, 23)] + [(dt.date(2030, 1, 1), 3)]
+
+
+@SETTINGS
+@given(st.lists(st.sampled_from(SLICES), max_size=12))
+def test_hour_selection_matches_counts_and_never_repeats_rows(spark, sf001, listed):
+    from hourlake.operators.hours import select_hours
+    from hourlake.sources.tables import load_table
+
+    ev = load_table(spark, sf001, "adlog")
+    counts = {(r[0], r[1]): r[2] for r in ev.groupBy("data_date", "data_hour").count().collect()}
+    assert select_hours(ev, listed).count() == sum(counts.get(s, 0) for s in set(listed))
