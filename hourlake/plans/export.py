@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from hourlake import spec as S
 from hourlake.operators import joblog as L
-from hourlake.operators.conform import PARSED, conform_variant, project_extract
+from hourlake.operators.conform import PARSED, conform_variant, layout_for, project_extract, require_columns
 from hourlake.operators.hours import MAX_LITERAL_SLICES, Slice, in_slices, select_hours
 from hourlake.sources.lake import (
     STAGED_FILE_BYTES,
@@ -231,6 +231,9 @@ def export_pending(
     a failed capture is logged and never fails the export.
     """
     now = now or dt.datetime.now().replace(microsecond=0)
+    # A wrong variant or an extract lacking declared columns fails the run at
+    # once, naming them, before anything is written.
+    require_columns(events, layout_for(variant, layout))
     claimed = L.claim(job_log, run_id, now, min_rows)
     mine, blocked = plan_run(claimed, run_id, resume)
     runnable = [s for s in mine if s not in set(blocked)]

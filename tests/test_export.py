@@ -162,3 +162,19 @@ def test_dry_run_predicts_the_run(spark, tables, scratch):
     out = export_pending(spark, events, log, output_root=f"{scratch}/t", log_root=f"{scratch}/l", run_id=RUN, now=NOW)
     assert sorted((r[0], r[1]) for r in plan if r["action"] == "export") == out.exported
     assert sorted((r[0], r[1]) for r in plan if r["action"] != "export") == out.released
+
+
+def test_missing_columns_fail_the_run_before_any_write(spark, tables, scratch):
+    import os
+
+    from hourlake.operators.conform import MissingColumnsError
+
+    events, log = tables
+    with pytest.raises(MissingColumnsError) as err:
+        export_pending(spark, events.drop("CTMAP"), log, output_root=f"{scratch}/t", log_root=f"{scratch}/l",
+                       run_id=RUN, now=NOW)
+    assert err.value.missing == ["ctmap"]
+    assert not os.path.exists(f"{scratch}/t") and not os.path.exists(f"{scratch}/l")
+    with pytest.raises(ValueError):
+        export_pending(spark, events, log, output_root=f"{scratch}/t", log_root=f"{scratch}/l", run_id=RUN,
+                       now=NOW, variant="str")
