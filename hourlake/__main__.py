@@ -66,6 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     e.add_argument("--capture-date", type=_date)
     e.add_argument("--capture-hours", default="0-23", help="inclusive range, such as 20-23")
     e.add_argument("--resume", action="store_true", help="restart a stopped run under its own id")
+    e.add_argument("--now", type=dt.datetime.fromisoformat, help="the run's clock (default: now)")
 
     r = sub.add_parser("replay", help="conform captured raw slices")
     r.add_argument("--src", required=True)
@@ -106,6 +107,7 @@ def main(argv: list[str] | None = None) -> int:
             stage_file_bytes=args.stage_file_bytes,
             capture=capture,
             resume=args.resume,
+            now=args.now,
         )
         report = {
             "run_id": out.run_id,

@@ -18,11 +18,14 @@ def test_export_command(spark, sf001, scratch, capsys):
         "export", "--events", f"{sf001}/adlog.parquet", "--log", f"{sf001}/export_job_log.parquet",
         "--output", f"{scratch}/t", "--log-root", f"{scratch}/l", "--run-id", "jr_cli",
         "--capture-root", f"{scratch}/c", "--capture-date", "2024-04-14", "--capture-hours", "16-22",
+        "--now", "2024-04-16T09:00:00",
     ])
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert code == 0 and report["exported"] and not report["failed"]
     assert spark.read.parquet(report["log_path"]).count() == spark.read.parquet(f"{sf001}/export_job_log.parquet").count()
     assert spark.read.parquet(f"{scratch}/c").count() > 0
+    done = spark.read.parquet(report["log_path"]).where("processor_job_id = 'jr_cli'").collect()
+    assert done and {str(r["process_started_at"]) for r in done} == {"2024-04-16 09:00:00"}
     assert main(["replay", "--src", f"{scratch}/c", "--dst", f"{scratch}/r", "--variant", "raw_ctmap"]) == 0
     assert spark.read.parquet(f"{scratch}/r").count() == spark.read.parquet(f"{scratch}/c").count()
 
