@@ -79,3 +79,19 @@ def test_stale_staged_runs(spark, odd):
     runs = staged.groupBy("date", "hour").agg(F.countDistinct("job_run_id").alias("n"), F.count("*").alias("rows"))
     want = {(r[0], r[1]): (r["n"], r["rows"]) for r in runs.where("n >= 2").collect()}
     assert {(r[0], r[1]): (r[2], r[3]) for r in got} == want
+
+
+def test_time_reports_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    # Made-up rows timed inside the session zone's daylight-saving gap.
+    t = dt.datetime(2024, 3, 10, 2, 30, 0, 250000)
+    micros = int(dt.datetime(2024, 3, 10, 2, 30, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + 250000
+    from decimal import Decimal
+
+    rows = [("k1", t, Decimal(micros), dt.date(2024, 3, 10), 3), ("k2", t, Decimal(micros + 5), dt.date(2024, 3, 10), 3)]
+    df = spark.createDataFrame(rows, "KEYPART string, TIME timestamp_ntz, TIMEUSEC2 decimal(38,0), data_date date, data_hour int")
+    got = [(r["KEYPART"], r["diff_us"]) for r in Q.time_usec_mismatch(df).collect()]
+    assert got == [("k2", 5)]
+    late = Q.late_event_report(df).first()
+    assert (late["late_rows"], late["max_late_seconds"]) == (2, 1799)
