@@ -6,11 +6,13 @@ and returns one row per document, vector or page with digests of the real output
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import near_copies, repeats
-from hourlake.llm.frames import text_key
+from hourlake.llm import bpe, mixing, near_copies, repeats, sharding
+from hourlake.llm.frames import materialize, text_key
 from hourlake.sources.tables import load_table
 
 
@@ -29,3 +31,56 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.join(classes, "text_key").select(
         "doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
     )
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Spreads the documents over 24 shards of nearly equal bytes, equal texts together where they fit."""
+    docs = load_table(spark, folder, "documents")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = materialize(
+        docs.select(
+            "doc_id",
+            (F.octet_length(text) + 8).cast("bigint").alias("size"),
+            F.crc32(text.cast("binary")).alias("text_crc32"),
+            F.xxhash64(text).alias("content"),
+        )
+    )
+    placed = sharding.split_by_size(rows, key="content", size="size", row_id="doc_id", shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling weight of each labelled document: 1 for good ones, 0.25 for bad ones."""
+    labels = load_table(spark, folder, "labels")
+    return labels.groupBy(F.col("doc_id").alias("labelled")).agg(
+        F.when(F.max("quality") == 0, 0.25).otherwise(1.0).alias("quality")
+    )
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words to take from each document so that the sources meet their shares of a training mix."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    quality = document_quality(spark, folder)
+    rows = materialize(docs.join(quality, F.col("doc_id") == F.col("labelled"), "left").drop("labelled"))
+    mixed = mixing.mix_sources(rows, size="size", quality="quality")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Encodes every document with a byte-level BPE vocabulary and decodes it again; digests of both.
+
+    ``vocabulary`` is the path of a tokenizer file, by default ``byte_bpe_50k.json``
+    in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens = bpe.Tokenizer(spark, path)
+    docs = load_table(spark, folder, "documents").select("doc_id", tokens.encode("text").alias("ids"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(tokens.decode("ids"), 256).alias("decoded_sha256"),
+    )
