@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import bpe, mixing, near_copies, repeats, sharding
+from hourlake.llm import bpe, mixing, near_copies, quality, repeats, sharding
 from hourlake.llm.frames import materialize, text_key
 from hourlake.sources.tables import load_table
 
@@ -84,3 +84,26 @@ def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2(tokens.decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Documents whose labels are never learned from: a fifth, by a checksum of the id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def learned_quality(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The quality model fitted on all labelled documents that are not held out."""
+    labels = labels.where(~held_out()).groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("label"))
+    return quality.fit_quality(docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("labelled")))
+
+
+#: Documents that are at least this likely to be good are kept.
+GOOD = 0.3
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores the quality of every document with a model learned from the labelled ones."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    score = learned_quality(docs, load_table(spark, folder, "labels")).column()
+    scored = docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
