@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import bpe, mixing, near_copies, quality, repeats, sharding
+from hourlake.llm import bpe, mixing, near_copies, quality, repeats, sharding, toxicity
 from hourlake.llm.frames import materialize, text_key
 from hourlake.sources.tables import load_table
 
@@ -107,3 +107,23 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     score = learned_quality(docs, load_table(spark, folder, "labels")).column()
     scored = docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+#: Documents that are at least this likely to be toxic are marked.
+TOXIC = 0.3
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity (0 to 3) of every document and whether it is toxic, learned from the labelled ones.
+
+    The labels only tell toxic documents from others; their grades are built from the
+    number of words that are typical of toxic documents.
+    """
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    labels = load_table(spark, folder, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = toxicity.bounded(labels.where("toxic IS NOT NULL"))
+    labelled = toxicity.grade_by_hits(materialize(docs.join(chosen, "doc_id")))
+    severity = toxicity.fit_severity(labelled).column()
+    return docs.select("doc_id", held_out().alias("held_out"), severity("text").alias("s")).select(
+        "doc_id", "held_out", "s.severity", F.col("s.toxic").alias("chance"), (F.col("s.toxic") >= TOXIC).cast("int").alias("toxic")
+    )
