@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import bpe, mixing, near_copies, quality, repeats, sharding, toxicity
+from hourlake.llm import archive, bpe, lattice, mixing, near_copies, nearest, quality, repeats, sharding, toxicity
 from hourlake.llm.frames import materialize, text_key
 from hourlake.sources.tables import load_table
+from hourlake.sources.workspace import new_work_dir
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +61,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mix_weighted(rows: DataFrame, quality: DataFrame) -> DataFrame:
+    """Mix documents (doc_id, source, size and others) with the sampling weights of ``document_quality``."""
+    rows = materialize(rows.join(quality, F.col("doc_id") == F.col("labelled"), "left").drop("labelled"))
+    return mixing.mix_sources(rows, size="size", quality="quality")
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take from each document so that the sources meet their shares of a training mix."""
     docs = load_table(spark, folder, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
-    quality = document_quality(spark, folder)
-    rows = materialize(docs.join(quality, F.col("doc_id") == F.col("labelled"), "left").drop("labelled"))
-    mixed = mixing.mix_sources(rows, size="size", quality="quality")
+    mixed = mix_weighted(docs, document_quality(spark, folder))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -127,3 +132,34 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out().alias("held_out"), severity("text").alias("s")).select(
         "doc_id", "held_out", "s.severity", F.col("s.toxic").alias("chance"), (F.col("s.toxic") >= TOXIC).cast("int").alias("toxic")
     )
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every twentieth vector."""
+    vectors = load_table(spark, folder, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among vectors of one label, and which vector of each component to keep."""
+    linked = lattice.linked_vectors(load_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the pages as web archives, gives every record its own gzip member, and reads them back.
+
+    Sizes and digests of stored payloads are computed on what was read.
+    """
+    pages = load_table(spark, folder, "pages")
+    place = new_work_dir(spark, "archives")
+    raw = archive.write_archives(archive.plan_records(pages), place)
+    records = archive.read_records(archive.normalise_archives(raw, place), place)
+    return records.select(
+        "page_id",
+        F.coalesce(F.length("payload"), "payload_bytes").cast("bigint").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+        "url",
+    )

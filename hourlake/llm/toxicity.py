@@ -141,7 +141,9 @@ def fit_severity(labelled: DataFrame, text: str = "text", grade: str = "grade")
 
 def _descend(model: SeverityModel, row, word, value, y, rounds: int = 600) -> SeverityModel:
     """Accelerated proximal gradient steps on the likelihood of the grades, with an L1 penalty on the weights."""
-    n, steps, size = max(len(y), 1), len(model.thresholds), len(model.words)
+    if not len(y):
+        return model
+    n, steps, size = len(y), len(model.thresholds), len(model.words)
     v = np.ones(size + 1)
     for _ in range(30):  # largest eigenvalue of X'X / n, with a constant
         v /= np.linalg.norm(v)
