@@ -20,8 +20,10 @@ from hourlake.sources.workspace import new_work_dir
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Removes passages of 35 words that occur more than once; a digest of what each document keeps."""
     docs = load_table(spark, folder, "documents").select("doc_id", "text")
-    cut = repeats.remove_repeats(docs)
-    return cut.select("doc_id", "n_words", "n_removed", repeats.kept_digest(F.col("text")).alias("kept_sha256"), "copies")
+    cut = repeats.repeated_passages(docs.select("text")).select(
+        "text_key", "n_words", "n_removed", repeats.kept_digest(F.col("kept")).alias("kept_sha256"), "copies"
+    )
+    return docs.select("doc_id", text_key(F.col("text")).alias("text_key")).join(cut, "text_key").drop("text_key")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

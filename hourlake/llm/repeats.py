@@ -48,17 +48,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, se
     key = free_name(docs, "text_key")
     cut = repeated_passages(docs.select(F.col(text).alias("text")), length, seed)
     cut = cut.select(F.col("text_key").alias(key), F.struct("copies", "n_words", "n_removed", "repeats", "kept").alias(key + "_cut"))
-    joined = docs.withColumn(key, text_key(F.col(text))).join(cut, key, "left")
-    found = F.col(key + "_cut")
-    return joined.withColumns(
-        {
-            text: F.when(F.col(text).isNotNull(), found["kept"]),
-            "copies": found["copies"],
-            "n_words": found["n_words"],
-            "n_removed": found["n_removed"],
-            "repeats": found["repeats"],
-        }
-    ).drop(key, key + "_cut")
+    found, had = F.col(key + "_cut"), F.col(key + "_had")
+    # Only the remaining text travels to the rows, not the old one.
+    narrow = docs.select(
+        *[F.col(c) for c in docs.columns if c.lower() != text.lower()],
+        text_key(F.col(text)).alias(key), F.col(text).isNotNull().alias(key + "_had"),
+    )
+    new = {"copies": found["copies"], "n_words": found["n_words"], "n_removed": found["n_removed"], "repeats": found["repeats"]}
+    old = [F.when(had, found["kept"]).alias(c) if c.lower() == text.lower() else F.col(c) for c in docs.columns if c.lower() not in new]
+    return narrow.join(cut, key, "left").select(*old, *[value.alias(name) for name, value in new.items()])
 
 
 def repeated_passages(texts: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
