@@ -10,9 +10,10 @@ Improved consistent weighted sampling draws ``BANDS * ROWS`` shingles from each
 so that two texts draw the same one with a probability equal to their weighted
 Jaccard similarity.  Texts that agree on a whole band are compared exactly.
 
-Within a band's bucket all texts are first compared with one of them.  Only texts
-that are still in different classes afterwards are compared with each other, so a
-large group of near copies is never expanded into all its pairs.
+Within a band's bucket all texts are first compared with the most central one, which
+shares the most bands with others, and then with the next few.  Only texts that are
+still in different classes afterwards are compared with each other, so a large group of
+near copies is never expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SIMILARITY = 0.8
 BANDS = 10
 ROWS = 3
 COMMON = 0.05
+#: Central texts that a bucket is compared with before its remaining classes meet.
+LEADERS = 3
 #: A partition reports the shingles found in this share of its documents, so a count misses at most this share.
 REPORTED = 0.01
 
@@ -73,8 +76,12 @@ def near_copy_classes(
         .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"))
     )
     members = texts.select("text_key", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("text_key").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(shared.select("band", "first"), "band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(members.join(shared, "band"))
+    central = members.groupBy("text_key").agg(F.sum("n").alias("shares"))
+    members = materialize(
+        members.join(central, "text_key").select("band", "text_key", F.struct("shares", "text_key").alias("place"))
+    )
     full = materialize(
         keyed.join(members.select("text_key").distinct(), "text_key", "left_semi")
         .groupBy("text_key")
@@ -87,18 +94,21 @@ def near_copy_classes(
         both = pairs.join(left, "a").join(right, "b")
         return both.where(alike("text_a", "text_b") >= similarity).select("a", "b")
 
-    near = materialize(
-        links(members.where("first != text_key").select(F.col("text_key").alias("a"), F.col("first").alias("b")).distinct())
-    )
-    known = components(near)
-    spread = members.join(known.toDF("text_key", "component"), "text_key", "left").withColumn(
-        "component", F.coalesce("component", "text_key")
-    )
-    open_bands = spread.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    rest = materialize(spread.where("text_key != first").join(open_bands.select("band"), "band", "left_semi"))
-    x, y = rest.toDF("band", "a", "first", "in_a"), rest.toDF("band", "b", "first_b", "in_b")
-    across = x.join(y, "band").where("in_a < in_b").select("a", "b").distinct()
-    classes = components(near.union(links(across)))
+    found, classes = None, members.select("text_key", F.col("text_key").alias("component")).distinct()
+    for _ in range(LEADERS):
+        leaders = members.groupBy("band").agg(F.max("place").alias("leader"))
+        spread = members.join(classes, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+        heads = leaders.join(classes.toDF("head", "head_in"), F.col("leader.text_key") == F.col("head"), "left")
+        pairs = spread.join(heads.select("band", "leader", "head_in"), "band").where(
+            (F.col("place") != F.col("leader")) & ~F.col("component").eqNullSafe(F.col("head_in"))
+        )
+        new = links(pairs.select(F.col("text_key").alias("a"), F.col("leader.text_key").alias("b")).distinct())
+        found = materialize(new if found is None else found.union(new))
+        classes = components(found).toDF("text_key", "component")
+        members = materialize(_still_apart(members.join(leaders, "band"), classes).where("place != leader").select("band", "text_key", "place"))
+    rest = _still_apart(members, classes).select("band", "text_key", "component")
+    across = rest.toDF("band", "a", "in_a").join(rest.toDF("band", "b", "in_b"), "band").where("in_a < in_b")
+    classes = components(found.union(links(across.select("a", "b").distinct())))
     joined = texts.join(classes.toDF("text_key", "component"), "text_key", "left").select(
         "text_key", "first_id", F.coalesce("component", "text_key").alias("component")
     )
@@ -109,6 +119,13 @@ def near_copy_classes(
     )
 
 
+def _still_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one class, with their ``component``."""
+    spread = members.join(classes, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+    apart = spread.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    return spread.join(apart.select("band"), "band", "left_semi")
+
+
 def keep_one_per_class(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: float = SIMILARITY
 ) -> DataFrame:
