@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from hourlake import functions as HF
 from hourlake import spec as S
-from hourlake.session import spread
 from hourlake.operators import joblog as L
 from hourlake.operators import log_reports as R
 from hourlake.operators import quality as Q
@@ -65,14 +64,12 @@ _LOG_KEYS = (S.LOG_DATE, S.LOG_HOUR)
 _PART_KEYS = (S.PART_DATE, S.PART_HOUR, S.PART_RUN)
 
 
-def _events(spark, folder, spread_rows=False):
-    df = load_table(spark, folder, EVENTS)
-    return spread(df) if spread_rows else df
+def _events(spark, folder):
+    return load_table(spark, folder, EVENTS)
 
 
-def _staged(spark, folder, spread_rows=False):
-    df = load_table(spark, folder, STAGED)
-    return spread(df) if spread_rows else df
+def _staged(spark, folder):
+    return load_table(spark, folder, STAGED)
 
 
 def _log(spark, folder):
@@ -84,12 +81,12 @@ def _log(spark, folder):
 
 def conform_staged(spark: SparkSession, folder: str) -> DataFrame:
     """Staged extracts in the typed layout (ctmap parsed), with their staging keys."""
-    return conform_variant(_staged(spark, folder, True), PARSED, keep=_PART_KEYS)
+    return conform_variant(_staged(spark, folder), PARSED, keep=_PART_KEYS)
 
 
 def conform_staged_raw_ctmap(spark: SparkSession, folder: str) -> DataFrame:
     """Staged extracts in the typed layout with ctmap kept as its JSON text."""
-    return conform_variant(_staged(spark, folder, True), RAW_CTMAP, keep=_PART_KEYS)
+    return conform_variant(_staged(spark, folder), RAW_CTMAP, keep=_PART_KEYS)
 
 
 def conform_warehouse_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +98,7 @@ def conform_warehouse_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_extract_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The 101 raw export columns in order, event time as text, with the slice keys."""
-    return project_extract(_events(spark, folder, True), keep=_LOG_KEYS)
+    return project_extract(_events(spark, folder), keep=_LOG_KEYS)
 
 
 def format_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,12 +125,12 @@ def cast_revenue_double(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_json_lists(spark: SparkSession, folder: str) -> DataFrame:
     """KEYPART and the 29 JSON list columns parsed; a bad value nulls only its column."""
-    return Q.typed_columns(_events(spark, folder, True), (S.JSON_LIST,))
+    return Q.typed_columns(_events(spark, folder), (S.JSON_LIST,))
 
 
 def parse_ctmap(spark: SparkSession, folder: str) -> DataFrame:
     """KEYPART and the targeting multimap parsed into map<string, array<string>>."""
-    return Q.typed_columns(_events(spark, folder, True), (S.JSON_MAP,))
+    return Q.typed_columns(_events(spark, folder), (S.JSON_MAP,))
 
 
 def check_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +280,7 @@ def cast_loss_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_parse_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour and JSON column: text present but lost when parsed."""
-    return Q.json_parse_losses(_events(spark, folder, True))
+    return Q.json_parse_losses(_events(spark, folder))
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,12 +295,12 @@ def time_usec_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows occurring more than once, equal in all 103 columns, with their count."""
-    return Q.duplicate_rows(_events(spark, folder, True))
+    return Q.duplicate_rows(_events(spark, folder))
 
 
 def ctmap_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per targeting key: rows having it, and rows where it maps to null."""
-    return Q.ctmap_key_inventory(_events(spark, folder, True))
+    return Q.ctmap_key_inventory(_events(spark, folder))
 
 
 def ctmap_variant_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,7 +373,8 @@ def restate_late_hours(spark: SparkSession, folder: str) -> DataFrame:
     log = _log(spark, folder)
     out = _export(spark, folder, "restate")
     previously = (
-        log.where(F.col(L.STATUS) == F.lit(L.DONE))
+        # A released row keeps its completion time, so the time, not the status, tells of an earlier export.
+        log.where(F.col(L.COMPLETED_AT).isNotNull())
         .groupBy(*_LOG_KEYS)
         .agg(F.max(L.COMPLETED_AT).alias("previously_completed_at"))
     )
@@ -463,13 +461,12 @@ def write_staged_sized_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_over_staged_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Caller SQL over the staged rows: rows and filled requests per staged slice."""
+    """Caller SQL over the staged rows: rows, filled requests and smartphone rows per staged slice."""
     sql = (
-        "SELECT date, hour, job_run_id, count(*) AS rows, count_if(ISFILLEDREQUEST) AS filled "
-        "FROM staged_rows WHERE date BETWEEN :first AND :last GROUP BY date, hour, job_run_id"
+        "SELECT date, hour, job_run_id, count(*) AS rows, count_if(ISFILLEDREQUEST) AS filled, "
+        "count_if(lower(DEVICECATEGORY) = :device) AS device_rows FROM staged_rows GROUP BY date, hour, job_run_id"
     )
-    return sql_over_view(spark, _staged(spark, folder), "staged_rows", sql,
-                         {"first": dt.date(2024, 4, 1), "last": dt.date(2024, 4, 30)})
+    return sql_over_view(spark, _staged(spark, folder), "staged_rows", sql, {"device": "smartphone"})
 
 
 def scan_warehouse_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -531,7 +528,7 @@ def stream_conform_staged_files(spark: SparkSession, folder: str) -> DataFrame:
     schema = _staged(spark, folder).schema
     # The table is one flat file mixing all slices: cluster each batch by slice.
     q = stream_conform_staged(spark, folder, schema, f"{work}/table", f"{work}/checkpoint",
-                              file_glob=f"{STAGED}.parquet", cluster_by_slice=True)
+                              file_glob=f"{STAGED}.parquet")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/table")
 
@@ -551,5 +548,5 @@ def stream_export_new_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 def entry_pending_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of every waiting, unblocked slice, without changing the log."""
-    return pending_typed_rows(_events(spark, folder, True), _log(spark, folder), MIN_ROWS)
+    return pending_typed_rows(_events(spark, folder), _log(spark, folder), MIN_ROWS)
 

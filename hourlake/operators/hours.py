@@ -2,8 +2,8 @@
 
 A slice list is small by construction: at most 24 distinct slices per date,
 so a log spanning ten years has under 90,000.  That bound is what allows the
-helpers here to collect a distinct slice list and turn it into a literal
-predicate; :data:`MAX_LITERAL_SLICES` checks it, with a semi-join beyond.
+helpers here to collect a distinct slice list and turn it into a predicate,
+which is one SQL expression however long the list is.
 """
 
 from __future__ import annotations
@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from hourlake import spec as S
 from hourlake.functions import slice_start
 
-# Largest slice list turned into a literal IN-list predicate (about 11 years
-# of hours).  Beyond it, selection falls back to a shuffled semi-join.
-MAX_LITERAL_SLICES = 100_000
-
 Slice = tuple[dt.date, int]
 
 
@@ -38,28 +34,25 @@ def collect_slices(
     hours: DataFrame | Iterable[Slice],
     date_col: str = S.LOG_DATE,
     hour_col: str = S.LOG_HOUR,
-    limit: int = MAX_LITERAL_SLICES,
-) -> list[Slice] | None:
-    """The distinct slices of a work list, oldest first, or None past ``limit``."""
+) -> list[Slice]:
+    """The distinct slices of a work list, oldest first."""
     if isinstance(hours, DataFrame):
-        rows = slice_keys(hours, date_col, hour_col).limit(limit + 1).collect()
+        rows = slice_keys(hours, date_col, hour_col).collect()
         pairs = {(r[0], r[1]) for r in rows}
     else:
         pairs = set(hours)
-    if len(pairs) > limit:
-        return None
     return sorted(p for p in pairs if p[0] is not None and p[1] is not None)
 
 
 def in_slices(slices: Sequence[Slice], date_col: str = S.LOG_DATE, hour_col: str = S.LOG_HOUR) -> Column:
-    """Literal membership test of (date, hour); prunes partitions on a partitioned table."""
+    """Membership test of (date, hour); prunes partitions on a partitioned table."""
     if not slices:
         return F.lit(False)
-    dates = sorted({d for d, _ in slices})
-    pair = F.struct(F.col(date_col).alias("d"), F.col(hour_col).alias("h"))
-    wanted = [F.struct(F.lit(d).alias("d"), F.lit(h).alias("h")) for d, h in slices]
-    # The date test alone is pushed to the Parquet reader; the pair test is exact.
-    return F.col(date_col).isin(dates) & pair.isin(wanted)
+    dates = ", ".join(f"DATE'{d}'" for d in sorted({d for d, _ in slices}))
+    epoch = dt.date(1970, 1, 1)
+    numbers = ", ".join(f"{(d - epoch).days * 1000 + h}L" for d, h in slices)
+    # The date test alone is pushed to the Parquet reader; the slice number is exact.
+    return F.expr(f"`{date_col}` IN ({dates}) AND unix_date(`{date_col}`) * 1000L + `{hour_col}` IN ({numbers})")
 
 
 def filter_hour(df: DataFrame, date: dt.date, hour: int, date_col: str = S.LOG_DATE, hour_col: str = S.LOG_HOUR) -> DataFrame:
@@ -91,19 +84,10 @@ def select_hours(
 ) -> DataFrame:
     """Events of the listed slices; a slice listed twice never duplicates rows.
 
-    The (bounded) slice list becomes a literal predicate, so the event scan is
-    pruned by partition or Parquet statistics and no join or shuffle is
-    needed.  An unexpectedly long list falls back to a semi-join.
+    The (bounded) slice list becomes a predicate, so the event scan is pruned by
+    partition or Parquet statistics and no join or shuffle is needed.
     """
-    slices = collect_slices(hours, hours_date_col, hours_hour_col)
-    if slices is not None:
-        return events.where(in_slices(slices, date_col, hour_col))
-    if not isinstance(hours, DataFrame):
-        schema = f"{hours_date_col} date, {hours_hour_col} int"
-        hours = events.sparkSession.createDataFrame(list(hours), schema)
-    keys = slice_keys(hours, hours_date_col, hours_hour_col)
-    cond = (events[date_col] == keys[S.LOG_DATE]) & (events[hour_col] == keys[S.LOG_HOUR])
-    return events.join(keys, cond, "left_semi")
+    return events.where(in_slices(collect_slices(hours, hours_date_col, hours_hour_col), date_col, hour_col))
 
 
 def order_hours(hours: DataFrame, date_col: str = S.LOG_DATE, hour_col: str = S.LOG_HOUR) -> DataFrame:

@@ -87,13 +87,13 @@ def time_usec_mismatch(events: DataFrame, time_col: str = "TIME", usec_col: str
     """Rows whose microsecond column disagrees with the event time read as UTC."""
     micros = epoch_micros(_c(time_col))
     usec = _c(usec_col)
-    usec_type = events.schema[usec_col].dataType
+    cast = to_bigint(usec, events.schema[usec_col].dataType)
     return events.where(_c(time_col).isNotNull() & usec.isNotNull() & (usec != micros)).select(
         "KEYPART",
         *_KEYS,
         time_col,
-        to_bigint(usec, usec_type).alias("TimeUsec2"),
-        (usec - micros).try_cast("bigint").alias("diff_us"),
+        cast.alias("TimeUsec2"),
+        F.try_subtract(cast, micros).alias("diff_us"),
     )
 
 

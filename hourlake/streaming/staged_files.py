@@ -30,12 +30,8 @@ def stream_conform_staged(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    cluster_by_slice: bool = False,
 ) -> StreamingQuery:
     """Start the stream; ``available_now`` processes what is there and stops.
-
-    ``cluster_by_slice`` shuffles each micro-batch by slice first, for flat
-    inputs whose files mix slices; the staging layout needs no shuffle.
     """
     reader = spark.readStream.schema(schema)
     if file_glob:
@@ -46,8 +42,6 @@ def stream_conform_staged(
     # split belongs to one slice and its task writes one output file; a hot
     # slice is spread over as many tasks as it has splits.
     staged = reader.parquet(source_dir)
-    if cluster_by_slice:
-        staged = staged.repartition(*_KEYS)
     conformed = conform_variant(staged, variant, layout, keep=_KEYS)
     writer = (
         conformed.writeStream.format("parquet")

@@ -143,15 +143,22 @@ def test_unbalanced_write_keeps_every_row(spark, tables, scratch):
     assert a.select(*j).exceptAll(b.select(*j)).count() == 0
 
 
-def test_join_based_close_matches_the_fused_one(spark, tables, scratch, monkeypatch):
-    import hourlake.plans.export as X
-
-    events, log = tables
-    fused = export_pending(spark, events, log, output_root=f"{scratch}/a", log_root=f"{scratch}/la", run_id=RUN, now=NOW)
-    monkeypatch.setattr(X, "MAX_LITERAL_SLICES", 0)
-    joined = X.export_pending(spark, events, log, output_root=f"{scratch}/b", log_root=f"{scratch}/lb", run_id=RUN, now=NOW)
-    assert fused.exported == joined.exported
-    assert sorted(map(tuple, fused.log.collect())) == sorted(map(tuple, joined.log.collect()))
+def test_many_hours_are_selected_in_seconds_with_a_date_filter_in_the_scan(spark, scratch):
+    import datetime as dt
+    import time
+
+    first = dt.date(2020, 1, 1)
+    slices = [(first + dt.timedelta(i // 24), i % 24) for i in range(40_000)]
+    spark.range(200_000).selectExpr(
+        "date_add(DATE'2020-01-01', CAST(id DIV 50 AS INT)) AS data_date", "CAST(id % 25 AS INT) AS data_hour"
+    ).write.parquet(f"{scratch}/hours")
+    began = time.monotonic()
+    hit = spark.read.parquet(f"{scratch}/hours").where(in_slices(slices))
+    plan = hit._jdf.queryExecution().executedPlan().toString()
+    wanted = set(slices)
+    want = sum((first + dt.timedelta(i // 50), i % 25) in wanted for i in range(200_000))
+    assert hit.count() == want and time.monotonic() - began < 30
+    assert "PushedFilters" in plan and "data_date" in plan.split("PushedFilters")[1]
 
 
 def test_dry_run_predicts_the_run(spark, tables, scratch):

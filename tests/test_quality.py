@@ -95,3 +95,15 @@ def test_time_reports_ignore_the_session_zone(spark):
     assert got == [("k2", 5)]
     late = Q.late_event_report(df).first()
     assert (late["late_rows"], late["max_late_seconds"]) == (2, 1799)
+
+
+def test_time_difference_of_numbers_beyond_bigint_is_null(spark):
+    from hourlake.operators.quality import time_usec_mismatch
+
+    rows = spark.sql(
+        "SELECT 'k' AS KEYPART, DATE'2024-04-08' AS data_date, 1 AS data_hour, TIMESTAMP_NTZ'1970-01-01 00:00:01' AS TIME, "
+        "CAST(v AS DECIMAL(38,0)) AS TIMEUSEC2 FROM VALUES ('1000005'), ('99999999999999999999'), "
+        "('-99999999999999999999999999999999999999') AS t(v)"
+    )
+    found = sorted((r.TimeUsec2 or 0, r.diff_us or 0) for r in time_usec_mismatch(rows).collect())
+    assert found == [(0, 0), (0, 0), (1000005, 5)]

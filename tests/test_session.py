@@ -1,4 +1,4 @@
-from hourlake.session import MAX_FIELDS_CONF, prepare, spread
+from hourlake.session import MAX_FIELDS_CONF, prepare
 from hourlake.sources.lake import estimate_row_bytes
 from hourlake.sources.tables import load_table
 from hourlake.sources.workspace import CHECKPOINT_DIR_CONF, new_work_dir, shared_dir
@@ -21,13 +21,6 @@ def test_prepare_only_raises_the_field_limit(spark):
     assert int(spark.conf.get(MAX_FIELDS_CONF)) >= 103
 
 
-def test_spread_leaves_wide_inputs_alone(spark, sf001):
-    small = load_table(spark, sf001, "adlog")
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
-
-
 def test_row_size_estimate_is_positive_and_bounded(spark, sf001):
     staged = load_table(spark, sf001, "adlog_staged")
     per_row = estimate_row_bytes(staged, probe_rows=500)
