@@ -14,6 +14,10 @@ Within a band's bucket all texts are first compared with the most central one, w
 shares the most bands with others, and then with the next few.  Only texts that are
 still in different classes afterwards are compared with each other, so a large group of
 near copies is never expanded into all its pairs.
+
+The share of equal draws estimates the similarity.  Pairs with fewer than ``AGREEING``
+equal draws are not compared exactly; of pairs at the similarity of 0.8, one in some
+thousands is missed by that, as by the bands.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import free_name, materialize, text_key
@@ -34,6 +38,7 @@ SIMILARITY = 0.8
 BANDS = 10
 ROWS = 3
 COMMON = 0.05
+AGREEING = 16
 #: Central texts that a bucket is compared with before its remaining classes meet.
 LEADERS = 3
 #: A partition reports the shingles found in this share of its documents, so a count misses at most this share.
@@ -71,16 +76,18 @@ def near_copy_classes(
     keyed = docs.select(text_key(F.col(text)).alias("text_key"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
     weights = common_shingles(keyed)
     texts = materialize(
-        keyed.select("text_key", "id", _signature(weights)("text").alias("bands"))
+        keyed.select("text_key", "id", _signature(weights)("text").alias("signature"))
         .groupBy("text_key")
-        .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"))
+        .agg(F.min("id").alias("first_id"), F.first("signature").alias("signature"))
     )
-    members = texts.select("text_key", F.explode("bands").alias("band"))
+    members = texts.select("text_key", F.explode("signature.bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(shared, "band"))
     central = members.groupBy("text_key").agg(F.sum("n").alias("shares"))
     members = materialize(
-        members.join(central, "text_key").select("band", "text_key", F.struct("shares", "text_key").alias("place"))
+        members.join(central, "text_key")
+        .join(texts, "text_key")
+        .select("band", "text_key", F.struct("shares", "text_key", "signature.draws").alias("place"))
     )
     full = materialize(
         keyed.join(members.select("text_key").distinct(), "text_key", "left_semi")
@@ -101,13 +108,16 @@ def near_copy_classes(
         heads = leaders.join(classes.toDF("head", "head_in"), F.col("leader.text_key") == F.col("head"), "left")
         pairs = spread.join(heads.select("band", "leader", "head_in"), "band").where(
             (F.col("place") != F.col("leader")) & ~F.col("component").eqNullSafe(F.col("head_in"))
+            & _agree(F.col("place.draws"), F.col("leader.draws"))
         )
         new = links(pairs.select(F.col("text_key").alias("a"), F.col("leader.text_key").alias("b")).distinct())
         found = materialize(new if found is None else found.union(new))
         classes = components(found).toDF("text_key", "component")
         members = materialize(_still_apart(members.join(leaders, "band"), classes).where("place != leader").select("band", "text_key", "place"))
-    rest = _still_apart(members, classes).select("band", "text_key", "component")
-    across = rest.toDF("band", "a", "in_a").join(rest.toDF("band", "b", "in_b"), "band").where("in_a < in_b")
+    rest = materialize(_still_apart(members, classes).select("band", "text_key", "component", "place.draws"))
+    across = rest.toDF("band", "a", "in_a", "draws_a").join(rest.toDF("band", "b", "in_b", "draws_b"), "band").where(
+        (F.col("in_a") < F.col("in_b")) & _agree(F.col("draws_a"), F.col("draws_b"))
+    )
     classes = components(found.union(links(across.select("a", "b").distinct())))
     joined = texts.join(classes.toDF("text_key", "component"), "text_key", "left").select(
         "text_key", "first_id", F.coalesce("component", "text_key").alias("component")
@@ -119,6 +129,12 @@ def near_copy_classes(
     )
 
 
+def _agree(one: Column, other: Column) -> Column:
+    """Whether two signatures hold at least ``AGREEING`` equal draws."""
+    equal = F.filter(F.zip_with(one, other, lambda x, y: x == y), lambda same: same)
+    return F.size(equal) >= AGREEING
+
+
 def _still_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Members of buckets that hold more than one class, with their ``component``."""
     spread = members.join(classes, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
@@ -211,7 +227,7 @@ def _uniform(bits: np.ndarray) -> np.ndarray:
 
 
 def _signature(weights: Weights):
-    """Column function: the keys of a text's bands; none for a text without words."""
+    """Column function: a text's draws and the keys of its bands; both empty for a text without words."""
 
     def draw(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray, owner: np.ndarray, k: int) -> np.ndarray:
         # One draw: r and c follow Gamma(2, 1), b is uniform; all depend on the shingle and k alone.
@@ -229,25 +245,35 @@ def _signature(weights: Weights):
         at = hit[np.searchsorted(hit, starts)]
         return mix(hashes[at] + t[at].astype(np.int64).view(np.uint64) * np.uint64(0xA24BAED4963EE407))
 
-    @F.arrow_udf("array<bigint>")
+    def both(bands: np.ndarray, draws: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
+        columns = [
+            lists(pa.array(kept.ravel()), np.repeat(text, kept.shape[1]), texts)
+            for kept in (bands.view(np.int64), draws.astype(np.uint32).view(np.int32))
+        ]
+        return pa.StructArray.from_arrays(columns, ["bands", "draws"])
+
+    @F.arrow_udf("struct<bands:array<bigint>,draws:array<int>>")
     def signature(texts: pa.Array) -> pa.Array:
         parts = []
         for words in blocks(texts, CODES):
             shingles, text, count = _shingles(words)
             starts = np.flatnonzero(np.diff(text, prepend=-1))
             if not len(starts):
-                parts.append(lists(pa.array([], pa.int64()), text, words.texts))
+                none = np.empty((0, 1), np.uint64)
+                parts.append(both(none, none, text, words.texts))
                 continue
             hashes = shingles.view(np.uint64)
             log_weight = np.log(count.astype(np.float32) * weights.of(shingles))
             owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(text))))
             bands = np.empty((len(starts), BANDS), np.uint64)
+            draws = np.empty((len(starts), BANDS * ROWS), np.uint64)
             for band in range(BANDS):
                 key = np.full(len(starts), band, np.uint64)
                 for k in range(band * ROWS, band * ROWS + ROWS):
-                    key = mix(key * np.uint64(31) + draw(hashes, log_weight, starts, owner, k))
+                    draws[:, k] = draw(hashes, log_weight, starts, owner, k)
+                    key = mix(key * np.uint64(31) + draws[:, k])
                 bands[:, band] = key
-            parts.append(lists(pa.array(bands.ravel().view(np.int64)), np.repeat(text[starts], BANDS), words.texts))
+            parts.append(both(bands, draws, text[starts], words.texts))
         return pa.concat_arrays(parts)
 
     return signature
