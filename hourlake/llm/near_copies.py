@@ -11,9 +11,9 @@ so that two texts draw the same one with a probability equal to their weighted
 Jaccard similarity.  Texts that agree on a whole band are compared exactly.
 
 Within a band's bucket all texts are first compared with the most central one, which
-shares the most bands with others, and then with the next few.  Only texts that are
-still in different classes afterwards are compared with each other, so a large group of
-near copies is never expanded into all its pairs.
+shares the most bands with others, and then with the next few, so a large group of near
+copies is never expanded into all its pairs.  Texts of buckets that still hold different
+classes afterwards meet on their rarest shingles, which loses no pair that is alike.
 
 The share of equal draws estimates the similarity.  Pairs with fewer than ``AGREEING``
 equal draws are not compared exactly; of pairs at the similarity of 0.8, one in some
@@ -26,7 +26,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import free_name, materialize, text_key
@@ -39,8 +39,12 @@ BANDS = 10
 ROWS = 3
 COMMON = 0.05
 AGREEING = 16
+#: 64-bit numbers that hold one byte of every draw.
+DRAW_WORDS = -(-BANDS * ROWS // 8)
 #: Central texts that a bucket is compared with before its remaining classes meet.
 LEADERS = 3
+#: Allowance for rounding when weights are compared.
+SLACK = 1e-6
 #: A partition reports the shingles found in this share of its documents, so a count misses at most this share.
 REPORTED = 0.01
 
@@ -114,11 +118,22 @@ def near_copy_classes(
         found = materialize(new if found is None else found.union(new))
         classes = components(found).toDF("text_key", "component")
         members = materialize(_still_apart(members.join(leaders, "band"), classes).where("place != leader").select("band", "text_key", "place"))
-    rest = materialize(_still_apart(members, classes).select("band", "text_key", "component", "place.draws"))
-    across = rest.toDF("band", "a", "in_a", "draws_a").join(rest.toDF("band", "b", "in_b", "draws_b"), "band").where(
-        (F.col("in_a") < F.col("in_b")) & _agree(F.col("draws_a"), F.col("draws_b"))
+    rest = materialize(
+        _still_apart(members, classes).select("text_key", "component", "place.draws").dropDuplicates(["text_key"])
     )
-    classes = components(found.union(links(across.select("a", "b").distinct())))
+    parts = materialize(_rare_parts(full.join(rest.select("text_key"), "text_key"), weights, similarity).join(rest, "text_key"))
+    # Two texts have at most that in common which is left from the first shingle they share.
+    common = similarity / (1 + similarity) * (1 - SLACK)
+    one, other = parts.where("fewer").alias("one"), parts.alias("other")
+    across = one.join(other, "shingle").where(
+        (F.col("one.component") != F.col("other.component"))
+        & (F.col("one.whole") <= F.col("other.whole"))
+        & (F.least("one.left", "other.left") >= (F.col("one.whole") + F.col("other.whole")) * common)
+        & _agree(F.col("one.draws"), F.col("other.draws"))
+    )
+    a, b = F.col("one.text_key"), F.col("other.text_key")
+    pairs = across.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    classes = components(found.union(links(pairs)))
     joined = texts.join(classes.toDF("text_key", "component"), "text_key", "left").select(
         "text_key", "first_id", F.coalesce("component", "text_key").alias("component")
     )
@@ -130,9 +145,58 @@ def near_copy_classes(
 
 
 def _agree(one: Column, other: Column) -> Column:
-    """Whether two signatures hold at least ``AGREEING`` equal draws."""
-    equal = F.filter(F.zip_with(one, other, lambda x, y: x == y), lambda same: same)
-    return F.size(equal) >= AGREEING
+    """Whether two signatures hold at least ``AGREEING`` equal draws.
+
+    Each draw is one byte of a signature's numbers, so different draws seem equal once in 256 times.
+    """
+    different = F.lit(0)
+    for at in range(DRAW_WORDS):
+        bits = one[at].bitwiseXOR(other[at])
+        for step in (4, 2, 1):  # gathers each byte's set bits in its lowest one
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
+        different += F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return different <= BANDS * ROWS - AGREEING
+
+
+def _rare_parts(texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+    """Each text's rarest shingles, of which two texts that are alike share at least one.
+
+    Shingles are ordered by the number of ``texts`` they occur in.  Two texts at the wanted
+    similarity have so much weight in common that it can't all lie behind the first part of
+    either one's order.  The lighter text of a pair needs fewer shingles: those marked ``fewer``.
+    So texts that share nothing but a common passage don't meet, however many they are.
+    """
+    found = texts.select("text_key", "text").mapInArrow(
+        _weigh(weights), "text_key binary, shingle bigint, weight double, whole double"
+    )
+    frequency = found.groupBy("shingle").agg(F.count("*").alias("texts"))
+    order = Window.partitionBy("text_key").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    before = (F.sum("weight").over(order) - F.col("weight")) / F.col("whole") - SLACK
+    placed = found.join(frequency, "shingle").withColumn("before", before)
+    return placed.where((F.col("before") <= 1 - similarity) & (F.col("texts") > 1)).select(
+        "text_key", "shingle", "whole", (F.col("whole") * (1 - F.col("before"))).alias("left"),
+        (F.col("before") <= (1 - similarity) / (1 + similarity)).alias("fewer"),
+    )
+
+
+def _weigh(weights: Weights):
+    """Batch function: one row per text and shingle with its weight and that of the whole text."""
+
+    def weigh(batches):
+        for batch in batches:
+            first = 0
+            for words in blocks(batch.column(1), CODES):
+                shingles, text, count = _shingles(words)
+                weight = count * weights.of(shingles).astype(np.float64)
+                whole = np.bincount(text, weight, minlength=words.texts)
+                keys = batch.column(0).take(pa.array(text + first))
+                yield pa.record_batch(
+                    [keys, pa.array(shingles), pa.array(weight), pa.array(whole[text])],
+                    ["text_key", "shingle", "weight", "whole"],
+                )
+                first += words.texts
+
+    return weigh
 
 
 def _still_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -247,12 +311,12 @@ def _signature(weights: Weights):
 
     def both(bands: np.ndarray, draws: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
         columns = [
-            lists(pa.array(kept.ravel()), np.repeat(text, kept.shape[1]), texts)
-            for kept in (bands.view(np.int64), draws.astype(np.uint32).view(np.int32))
+            lists(pa.array(kept.view(np.int64).ravel()), np.repeat(text, kept.shape[1]), texts)
+            for kept in (bands, draws.view(np.uint64))
         ]
         return pa.StructArray.from_arrays(columns, ["bands", "draws"])
 
-    @F.arrow_udf("struct<bands:array<bigint>,draws:array<int>>")
+    @F.arrow_udf("struct<bands:array<bigint>,draws:array<bigint>>")
     def signature(texts: pa.Array) -> pa.Array:
         parts = []
         for words in blocks(texts, CODES):
@@ -266,12 +330,13 @@ def _signature(weights: Weights):
             log_weight = np.log(count.astype(np.float32) * weights.of(shingles))
             owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(text))))
             bands = np.empty((len(starts), BANDS), np.uint64)
-            draws = np.empty((len(starts), BANDS * ROWS), np.uint64)
+            draws = np.zeros((len(starts), 8 * DRAW_WORDS), np.uint8)
             for band in range(BANDS):
                 key = np.full(len(starts), band, np.uint64)
                 for k in range(band * ROWS, band * ROWS + ROWS):
-                    draws[:, k] = draw(hashes, log_weight, starts, owner, k)
-                    key = mix(key * np.uint64(31) + draws[:, k])
+                    drawn = draw(hashes, log_weight, starts, owner, k)
+                    draws[:, k] = drawn.astype(np.uint8)
+                    key = mix(key * np.uint64(31) + drawn)
                 bands[:, band] = key
             parts.append(both(bands, draws, text[starts], words.texts))
         return pa.concat_arrays(parts)
