@@ -360,7 +360,7 @@ def export_until_idle_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_export_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Restart the stopped run under its own id; its stuck slices are taken over."""
+    """Restart the stopped run under its own id; it finishes the slices it still owns and claims no others."""
     return _export(spark, folder, "resume", run_id=RUN_STOPPED, resume=True).log
 
 

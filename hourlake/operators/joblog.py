@@ -93,6 +93,11 @@ def owned_by(run_id: str) -> Column:
     return _true(_c(OWNER) == F.lit(run_id))
 
 
+def unfinished_by(run_id: str) -> Column:
+    """Rows that ``run_id`` owns and has not completed."""
+    return owned_by(run_id) & ~_true(_c(STATUS) == F.lit(DONE))
+
+
 # --- selections ----------------------------------------------------------------
 
 
@@ -252,16 +257,18 @@ def close_run(
     written: list,
     released: list,
     min_rows: int = DEFAULT_MIN_ROWS,
+    resume: bool = False,
 ) -> DataFrame:
     """The log as an export run leaves it, in one projection over one scan.
 
     Equal to ``claim``, then ``start`` on ``runnable``, then completing
     ``written`` and releasing ``released``, but the run already holds these
     (bounded) slice lists, so they become literal predicates: no join, no
-    shuffle and no second read of the log.
+    shuffle and no second read of the log.  A run that resumes claims no rows
+    and leaves those it completed as they are.
     """
-    claimable = is_claimable(min_rows)
-    mine = claimable | owned_by(run_id)
+    claimable = F.lit(False) if resume else is_claimable(min_rows)
+    mine = unfinished_by(run_id) if resume else claimable | owned_by(run_id)
     started = mine & in_slices(runnable)
     done = mine & in_slices(written)
     back = mine & in_slices(released) & ~in_slices(written)

@@ -39,13 +39,14 @@ from hourlake.sources.lake import (
     capture_raw,
     overwrite_partitions,
     partition_manifest,
-    partition_path,
-    read_partitions,
 )
-from hourlake.sources.staging import stage_extract
+from hourlake.sources.staging import read_staging_area, stage_extract
 
 log = logging.getLogger(__name__)
 
+# Write jobs that run at the same time while failing slices are isolated.
+WRITERS = 4
+
 RowCheck = Callable[[DataFrame], DataFrame]
 
 
@@ -86,26 +87,59 @@ def log_version_path(log_root: str, run_id: str) -> str:
     return f"{log_root.rstrip('/')}/run={run_id}"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; storage errors are raised, not taken for a missing file."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def _attempts(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """The complete attempt at writing ``path``, if there is one, and the folder for a new attempt.
+
+    Spark marks a complete table with a ``_SUCCESS`` file.  What a lost run left
+    half-written has none: it is neither read nor removed.
+    """
+    complete, folder, number = None, path, 1
+    while _exists(spark, folder):
+        if _exists(spark, f"{folder}/_SUCCESS"):
+            complete = folder
+        number += 1
+        folder = f"{path}.{number}"
+    return complete, folder
+
+
+def find_log_version(spark: SparkSession, log_root: str, run_id: str) -> str | None:
+    """Folder of the complete log version that a run left, or None."""
+    return _attempts(spark, log_version_path(log_root, run_id))[0]
+
+
+def find_started_log(spark: SparkSession, log_root: str, run_id: str) -> str | None:
+    """Folder of the log as a run wrote it before its first event row, or None; a stopped run resumes from it."""
+    return _attempts(spark, log_version_path(log_root, run_id) + ".started")[0]
+
+
 def write_log_version(log_df: DataFrame, log_root: str, run_id: str) -> str:
-    """Write a new log version; an existing version is never overwritten."""
-    path = log_version_path(log_root, run_id)
-    log_df.write.mode("errorifexists").parquet(path)
-    return path
+    """Write a run's closing log version; a complete one is never overwritten."""
+    complete, folder = _attempts(log_df.sparkSession, log_version_path(log_root, run_id))
+    if complete:
+        raise FileExistsError(f"run {run_id} has already closed its log version: {complete}")
+    log_df.write.parquet(folder)
+    return folder
 
 
 def plan_run(claimed: DataFrame, run_id: str, resume: bool = False) -> tuple[list[Slice], list[Slice]]:
     """The run's slices and, among them, those blocked by a running export.
 
     One aggregation over the log; ``resume`` lets a stopped run take over the
-    slices its own stuck rows block.
+    slices its own stuck rows block and leaves out those it completed.
     """
-    blocking = L.is_blocking()
+    blocking, own = L.is_blocking(), L.owned_by(run_id)
     if resume:
-        blocking = blocking & ~L.owned_by(run_id)
+        blocking, own = blocking & ~own, L.unfinished_by(run_id)
     per_slice = (
-        claimed.where(L.owned_by(run_id) | blocking)
+        claimed.where(own | blocking)
         .groupBy(S.LOG_DATE, S.LOG_HOUR)
-        .agg(F.max(L.owned_by(run_id)).alias("mine"), F.max(blocking).alias("blocked"))
+        .agg(F.max(own).alias("mine"), F.max(blocking).alias("blocked"))
         .where(F.col("mine"))
         .collect()
     )
@@ -178,26 +212,34 @@ def write_isolated(
 
     A failed write commits nothing, so the previous content of those hours
     stays.  ``k`` failing slices among ``n`` cost about ``2 k log2(n)`` write
-    jobs, the two halves of each split running concurrently.  Returns
-    (written, failed).
+    jobs, of which ``WRITERS`` run at a time.  Returns (written, failed).
     """
-    if not slices:
-        return [], []
-    try:
-        write(slices)
-        return list(slices), []
-    except Exception as exc:  # a failed Spark job: isolate the slice(s) responsible
-        if len(slices) == 1:
-            errors[slices[0]] = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
-            log.warning("export of slice %s failed: %s", slices[0], errors[slices[0]])
-            return [], list(slices)
-        mid = len(slices) // 2
-        # The two halves are independent Spark jobs; submit them together.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            left = pool.submit(write_isolated, write, slices[:mid], errors)
-            right = pool.submit(write_isolated, write, slices[mid:], errors)
-            (w1, f1), (w2, f2) = left.result(), right.result()
-        return w1 + w2, f1 + f2
+
+    def attempt(batch: Sequence[Slice]) -> Exception | None:
+        try:
+            write(batch)
+        except Exception as exc:  # a failed Spark job: isolate the slices responsible
+            return exc
+        return None
+
+    written: list[Slice] = []
+    failed: list[Slice] = []
+    batches = [list(slices)] if slices else []
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        while batches:
+            halves = []
+            for batch, exc in zip(batches, pool.map(attempt, batches)):
+                if exc is None:
+                    written += batch
+                elif len(batch) > 1:
+                    mid = len(batch) // 2
+                    halves += [batch[:mid], batch[mid:]]
+                else:
+                    errors[batch[0]] = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
+                    log.warning("export of slice %s failed: %s", batch[0], errors[batch[0]])
+                    failed += batch
+            batches = halves
+    return sorted(written), sorted(failed)
 
 
 def export_pending(
@@ -218,6 +260,7 @@ def export_pending(
     batch_slices: int | None = None,
     capture: CaptureWindow | None = None,
     stage_file_bytes: int = STAGED_FILE_BYTES,
+    balance: bool = True,
 ) -> ExportOutcome:
     """Export every waiting slice and return the new job log.
 
@@ -225,29 +268,39 @@ def export_pending(
     raw extract of each exported slice under this run's id (files capped near
     ``stage_file_bytes``) and conforms from that copy.  ``row_check``
     validates rows before they are written (an error it raises fails the
-    slice).  ``resume`` restarts a stopped run under its own id.
+    slice).  ``resume`` restarts a stopped run under its own id: it finishes the
+    slices the run still owns in ``job_log`` and claims no new ones.
     ``batch_slices`` bounds how many slices one write job covers.
     ``capture`` copies the raw extract of exported slices in a window aside;
-    a failed capture is logged and never fails the export.
+    a failed capture is logged and never fails the export.  ``balance=False``
+    saves the shuffle by slice where ``events`` are already stored by hour.
+
+    The claim is written before the first event row, so a run that dies leaves
+    its slices marked as running (see ``find_started_log``).
     """
     now = now or dt.datetime.now().replace(microsecond=0)
     # A wrong variant or an extract lacking declared columns fails the run at
     # once, naming them, before anything is written.
     require_columns(events, layout_for(variant, layout))
-    claimed = L.claim(job_log, run_id, now, min_rows)
+    claimed = job_log if resume else L.claim(job_log, run_id, now, min_rows)
     mine, blocked = plan_run(claimed, run_id, resume)
     runnable = [s for s in mine if s not in set(blocked)]
     counts = count_slice_rows(events, runnable)
     empty = [s for s in runnable if counts.get(s, 0) == 0]
     to_write = [s for s in runnable if counts.get(s, 0) > 0]
 
+    if to_write:
+        idle = sorted(set(mine) - set(to_write))
+        started = L.close_run(job_log, run_id, now, to_write, [], idle, min_rows, resume)
+        started.write.parquet(_attempts(spark, log_version_path(log_root, run_id) + ".started")[1])
+
     source = events
     if stage_root is not None and to_write:
         stage_extract(select_hours(events, to_write), stage_root, run_id, layout, stage_file_bytes)
-        # Only this run's folders of the slices it staged, not the whole area.
-        folders = [f"{partition_path(d, h)}/{S.PART_RUN}={run_id}" for d, h in to_write]
+        # By partition column, not by folder name: Spark escapes some characters of a run id there.
         source = (
-            read_partitions(spark, stage_root, folders)
+            read_staging_area(spark, stage_root)
+            .where(F.col(S.PART_RUN) == F.lit(run_id))
             .withColumnRenamed(S.PART_DATE, S.LOG_DATE)
             .withColumnRenamed(S.PART_HOUR, S.LOG_HOUR)
         )
@@ -256,7 +309,10 @@ def export_pending(
         _capture(source, to_write, run_id, layout, capture)
 
     def write(batch: Sequence[Slice]) -> None:
-        write_conformed(select_hours(source, batch), output_root, layout, variant, row_check)
+        # Staged folders hold one slice each, so their rows need no second shuffle.
+        write_conformed(
+            select_hours(source, batch), output_root, layout, variant, row_check, balance and stage_root is None
+        )
 
     errors: dict[Slice, str] = {}
     written: list[Slice] = []
@@ -269,7 +325,7 @@ def export_pending(
 
     released = sorted(set(mine) - set(written))
     # Claim, start, complete and release in one projection over the input log.
-    new_log = L.close_run(job_log, run_id, now, runnable, written, released, min_rows)
+    new_log = L.close_run(job_log, run_id, now, runnable, written, released, min_rows, resume)
     path = write_log_version(new_log, log_root, run_id)
 
     manifest = partition_manifest(spark, output_root, written) if written else None

@@ -37,7 +37,8 @@ def replay(spark: SparkSession, src_root: str, dst_root: str, variant: str = PAR
     # Captures laid out by date and hour only, or also by run.
     keys = [k for k in _KEYS if k in captured.columns]
     out = conform_variant(captured, variant, layout, keep=keys)
-    overwrite_partitions(out, dst_root, keys)
+    # Captured folders hold one slice each: no shuffle is needed.
+    overwrite_partitions(out, dst_root, keys, balance=False)
 
 
 def capture_and_replay(spark: SparkSession, staged: DataFrame, capture_root: str, dst_root: str,

@@ -2,8 +2,10 @@
 
 Tables are Parquet folders partitioned ``date=YYYY-MM-DD/hour=H`` (the hour not
 zero-padded).  Writes use dynamic partition overwrite: only the partitions
-present in the written rows are replaced, atomically at job commit, and a
-failed job leaves every old partition in place.
+present in the written rows are replaced, at job commit, and a job that fails
+before leaves every old partition in place.  The commit removes an old partition
+and then moves the new one in; if Spark's driver is lost in between, write the
+hour again.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ micro-batch of notices is appended to the current job-log version and one
 export run is made over it; the run's log version becomes the current one.
 
 Exactly once: the run id is derived from the micro-batch id, and a batch
-whose log version already exists (a batch replayed after a failure) is
+whose complete log version exists (a batch replayed after a failure) is
 skipped, so no slice is exported twice for the same notices.
 """
 
@@ -20,21 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hourlake.operators import joblog as L
-from hourlake.plans.export import ExportOutcome, export_pending, log_version_path
+from hourlake.plans.export import ExportOutcome, export_pending, find_log_version
 
 
 def batch_run_id(stream_name: str, batch_id: int) -> str:
     return "jr_" + hashlib.sha256(f"{stream_name}/{batch_id}".encode()).hexdigest()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 class NoticeExporter:
     """``foreachBatch`` handler: fold notices into the log and export.
 
@@ -61,14 +53,14 @@ class NoticeExporter:
     def current_log(self, batch_id: int) -> DataFrame:
         """The log version left by the latest earlier batch, else the base log."""
         for prev in range(batch_id - 1, -1, -1):
-            path = log_version_path(self.log_root, batch_run_id(self.stream_name, prev))
-            if _exists(self.spark, path):
+            path = find_log_version(self.spark, self.log_root, batch_run_id(self.stream_name, prev))
+            if path:
                 return self.spark.read.parquet(path)
         return self.base_log
 
     def __call__(self, notices: DataFrame, batch_id: int) -> None:
         run_id = batch_run_id(self.stream_name, batch_id)
-        if _exists(self.spark, log_version_path(self.log_root, run_id)):
+        if find_log_version(self.spark, self.log_root, run_id):
             return
         # The run reads the notices several times; keep this (small) batch.
         batch = notices.select(*L.LOG_COLUMNS).persist()

@@ -7,7 +7,17 @@ from hourlake import spec as S
 from hourlake.operators import joblog as L
 from hourlake.operators.conform import conform
 from hourlake.operators.hours import in_slices
-from hourlake.plans.export import CaptureWindow, export_pending, export_until_idle, write_conformed
+from hourlake.plans.export import (
+    WRITERS,
+    CaptureWindow,
+    export_pending,
+    export_until_idle,
+    find_log_version,
+    find_started_log,
+    write_conformed,
+    write_isolated,
+    write_log_version,
+)
 from hourlake.sources.tables import load_table
 
 NOW = dt.datetime(2024, 4, 16, 9, 0)
@@ -185,3 +195,68 @@ def test_missing_columns_fail_the_run_before_any_write(spark, tables, scratch):
     with pytest.raises(ValueError):
         export_pending(spark, events, log, output_root=f"{scratch}/t", log_root=f"{scratch}/l", run_id=RUN,
                        now=NOW, variant="str")
+
+
+def test_half_written_log_versions_are_passed_over(spark, tables, scratch):
+    import os
+
+    _, log = tables
+    # Made-up leftovers of lost runs: one without any file moved, one without the mark of a complete table.
+    os.makedirs(f"{scratch}/l/run=a/_temporary")
+    log.limit(3).write.parquet(f"{scratch}/l/run=b")
+    os.remove(f"{scratch}/l/run=b/_SUCCESS")
+    for run in ("a", "b"):
+        assert find_log_version(spark, f"{scratch}/l", run) is None
+        path = write_log_version(log, f"{scratch}/l", run)
+        assert find_log_version(spark, f"{scratch}/l", run) == path and spark.read.parquet(path).count() == log.count()
+        with pytest.raises(FileExistsError):
+            write_log_version(log, f"{scratch}/l", run)
+
+
+def test_run_stopped_while_writing_resumes_from_its_started_log(spark, tables, scratch, monkeypatch):
+    events, log = tables
+    target = _expected_slices(events, log)
+    places = dict(output_root=f"{scratch}/t", log_root=f"{scratch}/l", run_id=RUN, now=NOW)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr("hourlake.plans.export.write_isolated", stop)
+        with pytest.raises(KeyboardInterrupt):
+            export_pending(spark, events, log, **places)
+    assert find_log_version(spark, f"{scratch}/l", RUN) is None
+    started = spark.read.parquet(find_started_log(spark, f"{scratch}/l", RUN))
+    running = L.owned_running_hours(L.run_hours(started, RUN), started, RUN)
+    assert sorted((r[0], r[1]) for r in running.collect()) == target
+    # A notice that arrives meanwhile waits for the next run; an hour that the run completed is not redone.
+    late = spark.createDataFrame([(target[0][0], target[0][1], 77, None, None, None, None)], L.LOG_SCHEMA)
+    finished = in_slices([target[-1]]) & L.owned_by(RUN)
+    partly = started.withColumn("status", F.when(finished, "Done").otherwise(F.col("status")))
+    out = export_pending(spark, events, partly.unionByName(late), resume=True, **places)
+    assert out.exported == target[:-1]
+    assert out.log.where("row_count = 77 AND processor_job_id IS NULL AND status IS NULL").count() == 1
+
+
+def test_many_failing_hours_use_few_threads():
+    import threading
+
+    slices = [(dt.date(2024, 1, 1) + dt.timedelta(i // 24), i % 24) for i in range(720)]
+    most, before = [0], threading.active_count()
+
+    def write(batch):
+        most[0] = max(most[0], threading.active_count() - before)
+        if any(hour != 5 for _, hour in batch):
+            raise ValueError("made-up failure")
+
+    errors = {}
+    written, failed = write_isolated(write, slices, errors)
+    assert written == [s for s in slices if s[1] == 5] and failed == [s for s in slices if s[1] != 5]
+    assert set(errors) == set(failed) and most[0] <= WRITERS
+
+
+def test_staged_export_takes_run_ids_that_folder_names_escape(spark, tables, scratch):
+    events, log = tables
+    out = export_pending(spark, events, log, output_root=f"{scratch}/t", log_root=f"{scratch}/l",
+                         run_id="manual__2024-04-16T09:00:00", now=NOW, stage_root=f"{scratch}/stage")
+    assert out.exported == _expected_slices(events, log)
