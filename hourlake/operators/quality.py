@@ -97,26 +97,16 @@ def time_usec_mismatch(events: DataFrame, time_col: str = "TIME", usec_col: str
     )
 
 
-# Largest number of repeated fingerprints broadcast to single out candidate
-# rows (about 40 bytes each, so at most about 200 MB).
-MAX_BROADCAST_FINGERPRINTS = 5_000_000
-
-
 def duplicate_rows(
     events: DataFrame,
     report_cols: tuple[str, ...] = ("KEYPART", S.LOG_DATE, S.LOG_HOUR, "TIME"),
-    max_broadcast: int = MAX_BROADCAST_FINGERPRINTS,
 ) -> DataFrame:
     """Rows occurring more than once, equal in every column (nulls equal), with their count.
 
     First a 128-bit fingerprint of each row is counted per slice: a few bytes
     per row cross the network and a group of copies, however large, collapses
-    map-side.  The repeated fingerprints are kept (memory, then disk; lost
-    blocks are recomputed) and counted.  Up to ``max_broadcast`` of them are
-    broadcast to single out the candidate rows, which alone are then compared
-    column by column; beyond that bound every row is compared exactly in one
-    grouping instead.  Either way the result is exact whatever the
-    fingerprint collisions.
+    map-side.  Only rows with a repeated fingerprint are then compared column
+    by column, so the result is exact whatever the fingerprint collisions.
     """
     cols = events.columns
     # Two 64-bit hashes chained in opposite column orders.  Spark's row hash
@@ -131,16 +121,11 @@ def duplicate_rows(
         keyed.groupBy(*_KEYS, "__fp1", "__fp2")
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(_c("__n") > 1)
-        .select(*_KEYS, "__fp1", "__fp2")
-        .persist()
+        .select(*[_c(c).alias(f"__same_{c}") for c in (*_KEYS, "__fp1", "__fp2")])
     )
-    if repeated.count() <= max_broadcast:
-        # Null-safe on the slice keys: rows equal in every column, nulls included.
-        on = [keyed[k].eqNullSafe(repeated[k]) for k in _KEYS] + [keyed[k] == repeated[k] for k in ("__fp1", "__fp2")]
-        candidates = keyed.join(F.broadcast(repeated), on, "left_semi").select(*cols)
-    else:
-        repeated.unpersist()
-        candidates = events
+    # Null-safe on the slice keys: rows equal in every column, nulls included.
+    on = [_c(k).eqNullSafe(_c(f"__same_{k}")) for k in _KEYS] + [_c(k) == _c(f"__same_{k}") for k in ("__fp1", "__fp2")]
+    candidates = keyed.join(repeated, on, "left_semi").select(*cols)
     exact = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(_c("copies") > 1)
     return exact.select(*report_cols, "copies")
 

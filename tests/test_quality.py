@@ -15,11 +15,16 @@ def test_duplicates_match_full_row_grouping(spark, odd):
     assert got.exceptAll(brute).count() == 0
 
 
-def test_duplicates_beyond_the_broadcast_bound_stay_exact(spark, odd):
+def test_duplicates_are_the_same_without_a_broadcast(spark, odd):
     ev = load_table(spark, odd, "adlog")
-    a = Q.duplicate_rows(ev)
-    b = Q.duplicate_rows(ev, max_broadcast=0)  # too many fingerprints: compare every row
-    assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
+    a = Q.duplicate_rows(ev).collect()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        b = Q.duplicate_rows(ev).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert a and Counter(a) == Counter(b)
 
 
 def test_duplicates_treat_nulls_as_equal_and_positions_apart(spark):
