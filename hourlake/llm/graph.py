@@ -45,7 +45,8 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     )
     moved = around.join(least, "node")
     if larger:
-        moved = moved.where("near > node").select(F.col("near").alias("high"), F.col("least").alias("low"))
+        # One row per edge at most; the next step removes what is repeated.
+        return moved.where("near > node").select(F.col("near").alias("high"), F.col("least").alias("low")).where("high != low")
     else:
         moved = moved.select(F.col("near").alias("high"), F.col("least").alias("low")).union(
             least.select(F.col("node").alias("high"), F.col("least").alias("low"))

@@ -11,9 +11,9 @@ so that two texts draw the same one with a probability equal to their weighted
 Jaccard similarity.  Texts that agree on a whole band are compared exactly.
 
 Within a band's bucket all texts are first compared with the most central one, which
-shares the most bands with others, and then with the next few, so a large group of near
-copies is never expanded into all its pairs.  Texts of buckets that still hold different
-classes afterwards meet on their rarest shingles, which loses no pair that is alike.
+shares the most bands with others, so a large group of near copies is never expanded into
+all its pairs.  Texts of buckets that still hold different classes afterwards meet on
+their rarest shingles, which loses no pair that is alike.
 
 The share of equal draws estimates the similarity.  Pairs with fewer than ``AGREEING``
 equal draws are not compared exactly; of pairs at the similarity of 0.8, one in some
@@ -41,8 +41,6 @@ COMMON = 0.05
 AGREEING = 16
 #: 64-bit numbers that hold one byte of every draw.
 DRAW_WORDS = -(-BANDS * ROWS // 8)
-#: Central texts that a bucket is compared with before its remaining classes meet.
-LEADERS = 3
 #: Allowance for rounding when weights are compared.
 SLACK = 1e-6
 #: A partition reports the shingles found in this share of its documents, so a count misses at most this share.
@@ -87,9 +85,9 @@ def near_copy_classes(
     members = texts.select("text_key", F.explode("signature.bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(shared, "band"))
-    central = members.groupBy("text_key").agg(F.sum("n").alias("shares"))
+    shares = members.groupBy("text_key").agg(F.sum("n").alias("shares"))
     members = materialize(
-        members.join(central, "text_key")
+        members.join(shares, "text_key")
         .join(texts, "text_key")
         .select("band", "text_key", F.struct("shares", "text_key", "signature.draws").alias("place"))
     )
@@ -105,22 +103,13 @@ def near_copy_classes(
         both = pairs.join(left, "a").join(right, "b")
         return both.where(alike("text_a", "text_b") >= similarity).select("a", "b")
 
-    found, classes = None, members.select("text_key", F.col("text_key").alias("component")).distinct()
-    for _ in range(LEADERS):
-        leaders = members.groupBy("band").agg(F.max("place").alias("leader"))
-        spread = members.join(classes, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
-        heads = leaders.join(classes.toDF("head", "head_in"), F.col("leader.text_key") == F.col("head"), "left")
-        pairs = spread.join(heads.select("band", "leader", "head_in"), "band").where(
-            (F.col("place") != F.col("leader")) & ~F.col("component").eqNullSafe(F.col("head_in"))
-            & _agree(F.col("place.draws"), F.col("leader.draws"))
-        )
-        new = links(pairs.select(F.col("text_key").alias("a"), F.col("leader.text_key").alias("b")).distinct())
-        found = materialize(new if found is None else found.union(new))
-        classes = components(found).toDF("text_key", "component")
-        members = materialize(_still_apart(members.join(leaders, "band"), classes).where("place != leader").select("band", "text_key", "place"))
-    rest = materialize(
-        _still_apart(members, classes).select("text_key", "component", "place.draws").dropDuplicates(["text_key"])
+    leaders = members.groupBy("band").agg(F.max("place").alias("leader"))
+    central = members.join(leaders, "band").where(
+        (F.col("place") != F.col("leader")) & _agree(F.col("place.draws"), F.col("leader.draws"))
     )
+    found = components(links(central.select(F.col("text_key").alias("a"), F.col("leader.text_key").alias("b")).distinct()))
+    members = _still_apart(members, found.toDF("text_key", "component"))
+    rest = materialize(members.select("text_key", "component", "place.draws").dropDuplicates(["text_key"]))
     parts = materialize(_rare_parts(full.join(rest.select("text_key"), "text_key"), weights, similarity).join(rest, "text_key"))
     # Two texts have at most that in common which is left from the first shingle they share.
     common = similarity / (1 + similarity) * (1 - SLACK)
@@ -133,7 +122,7 @@ def near_copy_classes(
     )
     a, b = F.col("one.text_key"), F.col("other.text_key")
     pairs = across.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-    classes = components(found.union(links(pairs)))
+    classes = components(found.toDF("a", "b").union(links(pairs)))  # each text is linked to its class so far
     joined = texts.join(classes.toDF("text_key", "component"), "text_key", "left").select(
         "text_key", "first_id", F.coalesce("component", "text_key").alias("component")
     )
