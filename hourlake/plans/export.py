@@ -182,11 +182,14 @@ def write_conformed(
         rows = events.hint("rebalance", S.LOG_DATE, S.LOG_HOUR)
     else:
         rows = events.sortWithinPartitions(S.LOG_DATE, S.LOG_HOUR)
-    out = conform_variant(rows, variant, layout, keep=(S.LOG_DATE, S.LOG_HOUR))
+    overwrite_partitions(_output_rows(rows, layout, variant, row_check), output_root, balance=False)
+
+
+def _output_rows(events: DataFrame, layout: S.LayoutSpec, variant: str, row_check: RowCheck | None) -> DataFrame:
+    """Conformed and checked rows with the output table's keys."""
+    out = conform_variant(events, variant, layout, keep=(S.LOG_DATE, S.LOG_HOUR))
     out = out.withColumnsRenamed({S.LOG_DATE: S.PART_DATE, S.LOG_HOUR: S.PART_HOUR})
-    if row_check:
-        out = row_check(out)
-    overwrite_partitions(out, output_root, balance=False)
+    return row_check(out) if row_check else out
 
 
 def _capture(source: DataFrame, slices: Sequence[Slice], run_id: str, layout: S.LayoutSpec,
@@ -268,7 +271,8 @@ def export_pending(
     raw extract of each exported slice under this run's id (files capped near
     ``stage_file_bytes``) and conforms from that copy.  ``row_check``
     validates rows before they are written (an error it raises fails the
-    slice).  ``resume`` restarts a stopped run under its own id: it finishes the
+    slice; a slice of which it leaves no row is released as empty, and the
+    table keeps what it held).  ``resume`` restarts a stopped run under its own id: it finishes the
     slices the run still owns in ``job_log`` and claims no new ones.
     ``batch_slices`` bounds how many slices one write job covers.
     ``capture`` copies the raw extract of exported slices in a window aside;
@@ -323,6 +327,13 @@ def export_pending(
         written += w
         failed += f
 
+    if row_check and written:
+        # An hour of which the check left no row was not written.
+        checked = _output_rows(select_hours(source, written), layout, variant, row_check)
+        left = {(r[0], r[1]) for r in checked.select(S.PART_DATE, S.PART_HOUR).distinct().collect()}
+        empty += [s for s in written if s not in left]
+        written = [s for s in written if s in left]
+
     released = sorted(set(mine) - set(written))
     # Claim, start, complete and release in one projection over the input log.
     new_log = L.close_run(job_log, run_id, now, runnable, written, released, min_rows, resume)

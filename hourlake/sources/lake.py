@@ -14,6 +14,7 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from hourlake.operators.hours import filter_time_window, in_slices
 
 # Staged extracts are cut into files of at most this many bytes.
 STAGED_FILE_BYTES = 150 * 1024 * 1024
+# Share of that size aimed at, so that uneven rows leave no small rest.
+FILL = 0.9
 
 
 def partition_path(date: dt.date, hour: int) -> str:
@@ -34,6 +37,7 @@ def overwrite_partitions(
     partition_cols: Sequence[str] = (S.PART_DATE, S.PART_HOUR),
     balance: bool = True,
     max_records_per_file: int | None = None,
+    compression: str | None = None,
 ) -> None:
     """Replace exactly the partitions present in ``df``; leave all others alone.
 
@@ -45,6 +49,8 @@ def overwrite_partitions(
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    if compression:
+        writer = writer.option("compression", compression)
     writer.partitionBy(*partition_cols).parquet(root)
 
 
@@ -89,15 +95,18 @@ def row_size(df: DataFrame) -> Column:
     return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
 
 
-def estimate_row_bytes(df: DataFrame, probe_rows: int = 20_000) -> float:
-    """Average row size over the first ``probe_rows`` rows.
+def stored_row_bytes(df: DataFrame) -> float:
+    """Average bytes that a row takes in the files ``df`` is read from, over all of them.
 
-    ``take`` reads the first split and widens only if it holds too few rows,
-    so the estimate costs about one split however large the input; only one
-    number per probed row reaches the driver.
+    Reads file metadata only.  Rows that come from no Parquet file, or from a join or
+    an aggregation, count with their uncompressed size, which makes files smaller.
     """
-    sizes = [r[0] for r in df.select(row_size(df).alias("b")).take(probe_rows)]
-    return sum(sizes) / len(sizes) if sizes else 0.0
+    try:
+        source = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
+    except AnalysisException:
+        return df.agg(F.avg(row_size(df))).first()[0] or 0.0
+    files = source.groupBy("file_path").agg(F.max("file_size").alias("bytes"), (F.max("row_index") + 1).alias("rows"))
+    return files.agg(F.sum("bytes") / F.sum("rows")).first()[0] or 0.0
 
 
 def write_sized(
@@ -108,13 +117,25 @@ def write_sized(
 ) -> int:
     """Write with files capped near ``target_bytes``; rows are unchanged.
 
-    Spark caps files by record count, so the cap is the target divided by the
-    estimated bytes per row.  Returns the records-per-file cap used.
+    Each partition's rows are dealt evenly over as many files as its size needs,
+    and each file is written by one task, so a large partition gets nearly full
+    files from several tasks.  Spark caps files by record count, so the cap is
+    the target divided by the stored bytes per row.  Files are compressed with zstd,
+    so they stay near the target unless the source is packed tighter.  Every file repeats
+    its columns' dictionaries, which makes files of a few MB or less larger than planned.
+    Returns the cap (0 without rows).
     """
-    per_row = estimate_row_bytes(df)
-    cap = max(1, math.floor(target_bytes / per_row)) if per_row > 0 else None
-    overwrite_partitions(df, root, partition_cols, max_records_per_file=cap)
-    return cap or 0
+    per_row = stored_row_bytes(df)
+    if not per_row:
+        overwrite_partitions(df, root, partition_cols)
+        return 0
+    cap = max(1, math.floor(target_bytes / per_row))
+    keys = [F.col(c) for c in partition_cols]
+    files = df.groupBy(F.struct(*keys).alias("_slice")).agg(F.ceil(F.count("*") / (cap * FILL)).alias("_files"))
+    dealt = df.withColumn("_row", F.monotonically_increasing_id()).join(files, F.struct(*keys).eqNullSafe(F.col("_slice")))
+    out = dealt.repartition(*keys, F.col("_row") % F.col("_files")).select(*df.columns)
+    overwrite_partitions(out, root, partition_cols, balance=False, max_records_per_file=cap, compression="zstd")
+    return cap
 
 
 def read_partitions(spark: SparkSession, root: str, relative_paths: Sequence[str]) -> DataFrame:

@@ -34,6 +34,11 @@ def sf001():
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large():
+    return data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd():
     return data_folder("odd")

@@ -53,6 +53,17 @@ def test_export_run(spark, tables, scratch, sf001):
     assert load_table(spark, sf001, "export_job_log").exceptAll(log).count() == 0
 
 
+def test_hour_whose_rows_are_all_filtered_out_is_released(spark, tables, scratch):
+    events, log = tables
+    date, hour = _expected_slices(events, log)[0]
+    out = export_pending(spark, events, log, output_root=f"{scratch}/t", log_root=f"{scratch}/l", run_id=RUN, now=NOW,
+                         row_check=lambda rows: rows.where((F.col("date") != F.lit(date)) | (F.col("hour") != hour)))
+    assert out.empty == [(date, hour)] and (date, hour) not in out.exported and out.exported
+    assert out.manifest.count() == len(out.exported)
+    row = out.log.where((F.col("data_date") == F.lit(date)) & (F.col("data_hour") == hour) & (F.col("processor_job_id") == RUN))
+    assert row.count() == 0
+
+
 def test_second_run_exports_nothing(spark, tables, scratch):
     events, log = tables
     runs = export_until_idle(spark, events, log, output_root=f"{scratch}/t", log_root=f"{scratch}/l",

@@ -1,6 +1,4 @@
 from hourlake.session import MAX_FIELDS_CONF, prepare
-from hourlake.sources.lake import estimate_row_bytes
-from hourlake.sources.tables import load_table
 from hourlake.sources.workspace import CHECKPOINT_DIR_CONF, new_work_dir, shared_dir
 
 
@@ -19,9 +17,3 @@ def test_prepare_only_raises_the_field_limit(spark):
     spark.conf.set(MAX_FIELDS_CONF, "100")
     prepare(spark)
     assert int(spark.conf.get(MAX_FIELDS_CONF)) >= 103
-
-
-def test_row_size_estimate_is_positive_and_bounded(spark, sf001):
-    staged = load_table(spark, sf001, "adlog_staged")
-    per_row = estimate_row_bytes(staged, probe_rows=500)
-    assert 100 < per_row < 1_000_000

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hourlake.sources.lake import capture_raw, overwrite_hours, partition_manifest, write_sized
+from hourlake.sources.lake import capture_raw, file_manifest, overwrite_hours, partition_manifest, stored_row_bytes, write_sized
 from hourlake.sources.staging import read_staged_slice, stage_extract, staged_manifest
 from hourlake.sources.tables import load_table
 from hourlake.sources.warehouse import ParquetWarehouse, sql_over_view
@@ -53,6 +53,27 @@ def test_write_sized_caps_files_without_changing_rows(spark, sf001, scratch):
     assert staged.select(*j).exceptAll(back.select(*j)).count() == 0
 
 
+def test_large_slice_is_written_in_nearly_full_files(spark, large, scratch):
+    path = f"{large}/adlog_staged.parquet"
+    rows = spark.read.parquet(path).withColumns({"date": F.lit("2024-04-12").cast("date"), "hour": F.lit(20), "job_run_id": F.lit("jr_a")})
+    target = os.path.getsize(path) // 5
+    write_sized(rows, f"{scratch}/s", target_bytes=target)
+    files = file_manifest(spark, f"{scratch}/s").collect()
+    assert sum(r["rows"] for r in files) == rows.count()
+    sizes = sorted(r["file_size"] / target for r in files)
+    # Files this small spend over a third more on repeated dictionaries than their large source.
+    assert len(sizes) <= 9 and 0.6 <= sizes[len(sizes) // 2] and sizes[-1] <= 1.4, sizes
+
+
+def test_stored_row_bytes_covers_whole_files_and_rows_without_files(spark, large):
+    path = f"{large}/adlog_staged.parquet"
+    rows = spark.read.parquet(path)
+    want = os.path.getsize(path) / rows.count()
+    assert abs(stored_row_bytes(rows.select("KEYPART", "hour")) - want) < 1
+    assert stored_row_bytes(spark.createDataFrame([("abc", 1), (None, 2)], "t string, n int")) == 5.5
+    assert stored_row_bytes(spark.createDataFrame([], "t string")) == 0
+
+
 def test_stage_round_trip_and_missing_slice(spark, sf001, scratch):
     ev = load_table(spark, sf001, "adlog").where(F.col("data_date") == dt.date(2024, 4, 12))
     stage_extract(ev, f"{scratch}/st", "jr_test")
