@@ -439,10 +439,9 @@ def capture_and_replay_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_one_staged_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """Lay the staged extracts out as a staging area and read one slice folder back."""
+    """Lay one staged extract out as in the staging area and read its folder back."""
     root = new_work_dir(spark, "staging-area")
     staged = _staged(spark, folder)
-    write_staging_area(staged, root)
     # The first slice of the capture window, else the first staged slice.
     in_window = F.col(S.PART_DATE).eqNullSafe(F.lit(CAPTURE_DATE)) & F.col(S.PART_HOUR).between(
         CAPTURE_FROM_HOUR, CAPTURE_TO_HOUR)
@@ -450,6 +449,9 @@ def read_one_staged_slice(spark: SparkSession, folder: str) -> DataFrame:
         staged.select(*_PART_KEYS, F.coalesce(in_window, F.lit(False)).alias("w")).distinct()
         .orderBy(F.col("w").desc(), *_PART_KEYS).first()
     )
+    for key, value in zip(_PART_KEYS, pick):
+        staged = staged.where(F.col(key) == F.lit(value))
+    write_staging_area(staged, root)
     return read_staged_slice(spark, root, pick[0], pick[1], pick[2])
 
 
