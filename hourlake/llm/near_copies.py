@@ -1,10 +1,12 @@
 """Near-duplicate texts: weighted minhash over TF-IDF shingles, then exact similarity.
 
 A text is its set of ``SHINGLE`` consecutive words, folded to lower ASCII case.  A
-shingle weighs its count in the text times 1 + ln(documents / document frequency).
-Frequencies are counted over all documents; a shingle in fewer than ``COMMON`` of
-them weighs as one in just that share, which keeps the table of common shingles
-small at any corpus size.
+shingle weighs its count in the text times 1 + ln(documents / document frequency),
+with frequencies counted over all documents.
+
+Counting takes the shingles, packed in arrays, to where all documents with the same one
+meet, and the frequencies back to the texts.  Only shingles of several documents
+return: the others are in no other text, so their weight is all that matters of them.
 
 Improved consistent weighted sampling draws ``BANDS * ROWS`` shingles from each text
 so that two texts draw the same one with a probability equal to their weighted
@@ -22,12 +24,12 @@ thousands is missed by that, as by the bands.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from hourlake.llm.frames import free_name, materialize, text_key
 from hourlake.llm.graph import components
@@ -37,31 +39,15 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 10
 ROWS = 3
-COMMON = 0.05
 AGREEING = 16
 #: 64-bit numbers that hold one byte of every draw.
 DRAW_WORDS = -(-BANDS * ROWS // 8)
 #: Allowance for rounding when weights are compared.
 SLACK = 1e-6
-#: A partition reports the shingles found in this share of its documents, so a count misses at most this share.
-REPORTED = 0.01
-
-
-class Weights:
-    """Inverse document frequency of the common shingles, and of all others."""
-
-    def __init__(self, hashes: list[int], counts: list[int], documents: int):
-        order = np.argsort(np.array(hashes, np.int64))
-        self.hashes = np.array(hashes, np.int64)[order]
-        share = np.clip(np.array(counts, np.float64)[order] / max(documents, 1), COMMON, 1)
-        self.values = (1 - np.log(share)).astype(np.float32)
-        self.other = np.float32(1 - math.log(COMMON))
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(hashes), self.other)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.values[at], self.other)
+#: Bytes of text whose shingles are counted together.
+COUNTED_BYTES = 8 << 20
+#: Texts are numbered with 16 bits within the block that their frequencies return to.
+BLOCK_TEXTS = 1 << 16
 
 
 def near_copy_classes(
@@ -76,32 +62,23 @@ def near_copy_classes(
     are one text without shingles, alike only to itself.  Null ids sort last.
     """
     keyed = docs.select(text_key(F.col(text)).alias("text_key"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    weights = common_shingles(keyed)
-    texts = materialize(
-        keyed.select("text_key", "id", _signature(weights)("text").alias("signature"))
-        .groupBy("text_key")
-        .agg(F.min("id").alias("first_id"), F.first("signature").alias("signature"))
-    )
-    members = texts.select("text_key", F.explode("signature.bands").alias("band"))
+    texts = materialize(keyed.groupBy("text_key").agg(F.min("id").alias("first_id")))
+    bags = materialize(weighted_shingles(keyed, similarity).dropDuplicates(["text_key"]))
+    members = bags.select("text_key", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(shared, "band"))
     shares = members.groupBy("text_key").agg(F.sum("n").alias("shares"))
     members = materialize(
         members.join(shares, "text_key")
-        .join(texts, "text_key")
-        .select("band", "text_key", F.struct("shares", "text_key", "signature.draws").alias("place"))
+        .join(bags.select("text_key", "draws"), "text_key")
+        .select("band", "text_key", F.struct("shares", "text_key", "draws").alias("place"))
     )
-    full = materialize(
-        keyed.join(members.select("text_key").distinct(), "text_key", "left_semi")
-        .groupBy("text_key")
-        .agg(F.first("text").alias("text"))
-    )
-    alike = _alike(weights)
 
     def links(pairs: DataFrame) -> DataFrame:
-        left, right = full.toDF("a", "text_a"), full.toDF("b", "text_b")
+        bag = ("shingles", "weights", "whole")
+        left, right = (bags.select(F.col("text_key").alias(x), *[F.col(c).alias(c + x) for c in bag]) for x in "ab")
         both = pairs.join(left, "a").join(right, "b")
-        return both.where(alike("text_a", "text_b") >= similarity).select("a", "b")
+        return both.where(_alike(*[c + x for x in "ab" for c in bag]) >= similarity).select("a", "b")
 
     leaders = members.groupBy("band").agg(F.max("place").alias("leader"))
     central = members.join(leaders, "band").where(
@@ -110,7 +87,7 @@ def near_copy_classes(
     found = components(links(central.select(F.col("text_key").alias("a"), F.col("leader.text_key").alias("b")).distinct()))
     members = _still_apart(members, found.toDF("text_key", "component"))
     rest = materialize(members.select("text_key", "component", "place.draws").dropDuplicates(["text_key"]))
-    parts = materialize(_rare_parts(full.join(rest.select("text_key"), "text_key"), weights, similarity).join(rest, "text_key"))
+    parts = materialize(_rare_parts(bags.join(rest.select("text_key"), "text_key"), similarity).join(rest, "text_key"))
     # Two texts have at most that in common which is left from the first shingle they share.
     common = similarity / (1 + similarity) * (1 - SLACK)
     one, other = parts.where("fewer").alias("one"), parts.alias("other")
@@ -147,47 +124,26 @@ def _agree(one: Column, other: Column) -> Column:
     return different <= BANDS * ROWS - AGREEING
 
 
-def _rare_parts(texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+def _rare_parts(bags: DataFrame, similarity: float) -> DataFrame:
     """Each text's rarest shingles, of which two texts that are alike share at least one.
 
-    Shingles are ordered by the number of ``texts`` they occur in.  Two texts at the wanted
+    Shingles are ordered by the number of ``bags`` they occur in.  Two texts at the wanted
     similarity have so much weight in common that it can't all lie behind the first part of
     either one's order.  The lighter text of a pair needs fewer shingles: those marked ``fewer``.
     So texts that share nothing but a common passage don't meet, however many they are.
     """
-    found = texts.select("text_key", "text").mapInArrow(
-        _weigh(weights), "text_key binary, shingle bigint, weight double, whole double"
+    found = bags.select("text_key", "whole", F.explode(F.arrays_zip("shingles", "weights")).alias("one")).select(
+        "text_key", "whole", F.col("one.shingles").alias("shingle"), F.col("one.weights").alias("weight")
     )
     frequency = found.groupBy("shingle").agg(F.count("*").alias("texts"))
-    order = Window.partitionBy("text_key").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, 0)
-    before = (F.sum("weight").over(order) - F.col("weight")) / F.col("whole") - SLACK
-    placed = found.join(frequency, "shingle").withColumn("before", before)
-    return placed.where((F.col("before") <= 1 - similarity) & (F.col("texts") > 1)).select(
-        "text_key", "shingle", "whole", (F.col("whole") * (1 - F.col("before"))).alias("left"),
-        (F.col("before") <= (1 - similarity) / (1 + similarity)).alias("fewer"),
+    order = Window.partitionBy("text_key").orderBy("texts", "shingle").rowsBetween(0, Window.unboundedFollowing)
+    placed = found.join(frequency, "shingle").withColumn("left", F.sum("weight").over(order) + F.col("whole") * SLACK)
+    before = 1 - F.col("left") / F.col("whole")
+    return placed.where((before <= 1 - similarity) & (F.col("texts") > 1)).select(
+        "text_key", "shingle", "whole", "left", (before <= (1 - similarity) / (1 + similarity)).alias("fewer")
     )
 
 
-def _weigh(weights: Weights):
-    """Batch function: one row per text and shingle with its weight and that of the whole text."""
-
-    def weigh(batches):
-        for batch in batches:
-            first = 0
-            for words in blocks(batch.column(1), CODES):
-                shingles, text, count = _shingles(words)
-                weight = count * weights.of(shingles).astype(np.float64)
-                whole = np.bincount(text, weight, minlength=words.texts)
-                keys = batch.column(0).take(pa.array(text + first))
-                yield pa.record_batch(
-                    [keys, pa.array(shingles), pa.array(weight), pa.array(whole[text])],
-                    ["text_key", "shingle", "weight", "whole"],
-                )
-                first += words.texts
-
-    return weigh
-
-
 def _still_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Members of buckets that hold more than one class, with their ``component``."""
     spread = members.join(classes, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
@@ -212,45 +168,120 @@ def keep_one_per_class(
     return kept.where(F.col(doc_id).eqNullSafe(F.col(first))).dropDuplicates([key]).drop(key, first)
 
 
-def common_shingles(texts: DataFrame) -> Weights:
-    """Count, over all documents, in how many each common shingle occurs."""
-    found = texts.select("text").mapInArrow(_count_shingles, "shingle bigint, documents bigint")
-    counts = found.groupBy("shingle").agg(F.sum("documents").alias("documents"))
-    total = texts.count()
-    # At most (shingles per document) / (COMMON - REPORTED) rows, whatever the corpus size.
-    rows = counts.where(F.col("documents") >= (COMMON - REPORTED) * total).collect()
-    return Weights([r.shingle for r in rows], [r.documents for r in rows], total)
-
-
-def _count_shingles(batches):
-    """Document frequencies within one partition, of shingles in at least ``REPORTED`` of its documents."""
-    documents, values, counts = 0, np.empty(0, np.int64), np.empty(0, np.int64)
-    pending, size = [], 0
-
-    def merge():
-        nonlocal values, counts, pending, size
-        every = np.concatenate([values, *pending])
-        weight = np.concatenate([counts, np.ones(len(every) - len(values), np.int64)])
-        order = np.argsort(every, kind="stable")
-        every, weight = every[order], weight[order]
-        first = np.flatnonzero(np.diff(every, prepend=every[:1] - 1)) if len(every) else np.empty(0, np.int64)
-        values = every[first]
-        counts = np.add.reduceat(weight, first) if len(first) else weight
-        pending, size = [], 0
-
-    for batch in batches:
-        documents += batch.num_rows
-        for words in blocks(batch.column(0), CODES):
-            shingles, _, _ = _shingles(words)
-            pending.append(shingles)
-            size += len(shingles)
-            if size > 4_000_000:
-                merge()
-    merge()
-    common = counts >= REPORTED * documents
-    for at in range(0, int(common.sum()), 100_000):
-        part = slice(at, at + 100_000)
-        yield pa.record_batch([pa.array(values[common][part]), pa.array(counts[common][part])], ["shingle", "documents"])
+PACKED = "to bigint, block bigint, shingles binary, texts binary, counts binary, documents binary"
+
+
+def weighted_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """The weighted shingles of each text that may have near copies, its ``bands`` and its ``draws``.
+
+    ``shingles`` are those of several documents, in order, and ``whole`` is the weight of all.
+    Texts with too little of their weight in ``shingles`` to be alike to any other are left out.
+    A text that several rows hold is returned for each.
+    """
+    total, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    packed = texts.select("text_key", "text").mapInArrow(_pack((size or 0) // COUNTED_BYTES + 1), PACKED)
+    counted = packed.groupBy("to").applyInArrow(_count_documents, PACKED)
+    return counted.groupBy("block").applyInArrow(
+        _weigh(total, similarity),
+        "text_key binary, shingles array<bigint>, weights array<double>, whole double, bands array<bigint>, draws array<bigint>",
+    )
+
+
+def _pack(parts: int):
+    """Batch function: the shingles of a block of texts, dealt over ``parts`` by their hash.
+
+    One more row, with a negative ``to``, holds the keys of the texts and their numbers of shingles.
+    """
+
+    def pack(batches):
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for first in range(0, batch.num_rows, BLOCK_TEXTS):
+                keys, texts = batch.slice(first, BLOCK_TEXTS).columns
+                found, done = [], 0
+                for words in blocks(texts, CODES):
+                    shingles, text, count = _shingles(words)
+                    found.append((shingles, (text + done).astype(np.uint16), count.astype(np.uint32)))
+                    done += words.texts
+                shingles, text, count = (np.concatenate(x) for x in zip(*found))
+                sizes = np.bincount(text, count, minlength=done).astype(np.uint32)
+                yield _rows([-1 - block], [block], [0, done], np.frombuffer(b"".join(keys.to_pylist()), "V16"), counts=sizes)
+                to = (shingles.view(np.uint64) >> np.uint64(20)) % np.uint64(parts)
+                order = np.argsort(to, kind="stable")
+                used, edges = np.unique(to[order], return_index=True)
+                edges = np.append(edges, len(to))
+                yield _rows(used, np.full(len(used), block), edges, shingles[order], text[order], count[order])
+                block += 1
+
+    return pack
+
+
+def _rows(to, block, edges, shingles, texts=None, counts=None, documents=None) -> pa.RecordBatch:
+    """Rows of ``PACKED``; each holds the values between two ``edges``."""
+
+    def cut(values):
+        if values is None:
+            return pa.array([b""] * len(to), pa.binary())
+        offsets = (np.asarray(edges) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(to), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+    columns = [pa.array(np.asarray(x, np.int64)) for x in (to, block)] + [cut(x) for x in (shingles, texts, counts, documents)]
+    return pa.record_batch(columns, ["to", "block", "shingles", "texts", "counts", "documents"])
+
+
+def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _count_documents(table: pa.Table) -> pa.Table:
+    """Adds the number of documents to each shingle and drops those of one document."""
+    if table["to"][0].as_py() < 0:
+        return table
+    shingles, texts = _joined(table["shingles"], np.int64), _joined(table["texts"], np.uint16)
+    _, at, documents = np.unique(shingles, return_inverse=True, return_counts=True)
+    documents = documents[at]
+    shared = documents > 1
+    ends = np.cumsum([len(x) // 8 for x in table["shingles"].to_pylist()])
+    edges = np.append(0, np.cumsum(shared)[ends - 1])
+    return pa.Table.from_batches([
+        _rows(table["to"], table["block"], edges, shingles[shared], texts[shared],
+              _joined(table["counts"], np.uint32)[shared], documents[shared])
+    ])
+
+
+def _weigh(total: int, similarity: float):
+    """Group function: the texts of one block with their weighted shingles and signatures."""
+
+    def weigh(table: pa.Table) -> pa.Table:
+        own = np.asarray(table["to"]) < 0
+        about, table = table.filter(pa.array(own)), table.filter(pa.array(~own))
+        keys, sizes = _joined(about["shingles"], "V16"), _joined(about["counts"], np.uint32)
+        shingles, text = _joined(table["shingles"], np.int64), _joined(table["texts"], np.uint16)
+        count, documents = _joined(table["counts"], np.uint32), _joined(table["documents"], np.int64)
+        weight = count * (1 + np.log(total / documents))
+        # Shingles of one document only.
+        alone = (sizes - np.bincount(text, count, minlength=len(keys))) * (1 + np.log(total))
+        shared = np.bincount(text, weight, minlength=len(keys))
+        whole = shared + alone
+        chosen = (shared > 0) & (shared >= similarity * whole * (1 - SLACK))
+        number = np.cumsum(chosen) - 1
+        kept = chosen[text]
+        shingles, text, weight = shingles[kept], number[text[kept]], weight[kept]
+        order = np.lexsort((shingles, text))
+        shingles, text, weight = shingles[order], text[order], weight[order]
+        keys, texts = keys[chosen], int(chosen.sum())
+        bands, draws = _signatures(shingles, weight, text, keys, alone[chosen])
+        each = np.arange(texts)
+        return pa.table({
+            "text_key": pa.array([k.tobytes() for k in keys], pa.binary()),
+            "shingles": lists(pa.array(shingles), text, texts),
+            "weights": lists(pa.array(weight), text, texts),
+            "whole": pa.array(whole[chosen]),
+            "bands": lists(pa.array(bands.view(np.int64).ravel()), np.repeat(each, BANDS), texts),
+            "draws": lists(pa.array(draws.view(np.int64).ravel()), np.repeat(each, DRAW_WORDS), texts),
+        })
+
+    return weigh
 
 
 CODES = byte_codes(fold_case=True)
@@ -279,79 +310,66 @@ def _uniform(bits: np.ndarray) -> np.ndarray:
     return (bits.astype(np.uint32).astype(np.float32) + np.float32(1)) * np.float32(2.0**-32)
 
 
-def _signature(weights: Weights):
-    """Column function: a text's draws and the keys of its bands; both empty for a text without words."""
-
-    def draw(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray, owner: np.ndarray, k: int) -> np.ndarray:
-        # One draw: r and c follow Gamma(2, 1), b is uniform; all depend on the shingle and k alone.
-        half = np.uint64(32)
-        one = mix(hashes + np.uint64((2 * k + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-        two = one * np.uint64(0xD1342543DE82EF95) + np.uint64(k)
-        two ^= two >> np.uint64(29)
-        b = _uniform((one * np.uint64(0xDA942042E4DD58B5)) >> half)
-        r = -np.log(_uniform(one) * _uniform(one >> half))
-        log_c = np.log(-np.log(_uniform(two) * _uniform(two >> half)))
-        t = np.floor(log_weight / r + b)
-        cost = log_c - r * (t - b + 1)
-        least = np.minimum.reduceat(cost, starts)
-        hit = np.flatnonzero(cost == least[owner])
-        at = hit[np.searchsorted(hit, starts)]
-        return mix(hashes[at] + t[at].astype(np.int64).view(np.uint64) * np.uint64(0xA24BAED4963EE407))
-
-    def both(bands: np.ndarray, draws: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
-        columns = [
-            lists(pa.array(kept.view(np.int64).ravel()), np.repeat(text, kept.shape[1]), texts)
-            for kept in (bands, draws.view(np.uint64))
-        ]
-        return pa.StructArray.from_arrays(columns, ["bands", "draws"])
-
-    @F.arrow_udf("struct<bands:array<bigint>,draws:array<bigint>>")
-    def signature(texts: pa.Array) -> pa.Array:
-        parts = []
-        for words in blocks(texts, CODES):
-            shingles, text, count = _shingles(words)
-            starts = np.flatnonzero(np.diff(text, prepend=-1))
-            if not len(starts):
-                none = np.empty((0, 1), np.uint64)
-                parts.append(both(none, none, text, words.texts))
-                continue
-            hashes = shingles.view(np.uint64)
-            log_weight = np.log(count.astype(np.float32) * weights.of(shingles))
-            owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(text))))
-            bands = np.empty((len(starts), BANDS), np.uint64)
-            draws = np.zeros((len(starts), 8 * DRAW_WORDS), np.uint8)
-            for band in range(BANDS):
-                key = np.full(len(starts), band, np.uint64)
-                for k in range(band * ROWS, band * ROWS + ROWS):
-                    drawn = draw(hashes, log_weight, starts, owner, k)
-                    draws[:, k] = drawn.astype(np.uint8)
-                    key = mix(key * np.uint64(31) + drawn)
-                bands[:, band] = key
-            parts.append(both(bands, draws, text[starts], words.texts))
-        return pa.concat_arrays(parts)
-
-    return signature
-
-
-def _alike(weights: Weights):
-    """Column function: weighted Jaccard similarity of two texts."""
-
-    def bags(texts: pa.Array):
-        for words in blocks(texts, CODES):
-            shingles, text, count = _shingles(words)
-            weight = count * weights.of(shingles)
-            edges = np.searchsorted(text, np.arange(words.texts + 1))
-            for a, b in zip(edges[:-1], edges[1:]):
-                yield shingles[a:b], weight[a:b]
-
-    @F.arrow_udf("double")
-    def alike(one: pa.Array, other: pa.Array) -> pa.Array:
-        out = []
-        for (x, wx), (y, wy) in zip(bags(one), bags(other)):
-            _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-            both = float(np.minimum(wx[i], wy[j]).sum())
-            every = float(wx.sum() + wy.sum()) - both
-            out.append(both / every if every else 1.0)
-        return pa.array(out, pa.float64())
-
-    return alike
+def _draw(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray, owner: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle that each text draws, and the logarithm of its cost, which is the least of the text."""
+    # r and c follow Gamma(2, 1), b is uniform; all depend on the shingle and k alone.
+    half = np.uint64(32)
+    one = mix(hashes + np.uint64((2 * k + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+    two = one * np.uint64(0xD1342543DE82EF95) + np.uint64(k)
+    two ^= two >> np.uint64(29)
+    b = _uniform((one * np.uint64(0xDA942042E4DD58B5)) >> half)
+    r = -np.log(_uniform(one) * _uniform(one >> half))
+    log_c = np.log(-np.log(_uniform(two) * _uniform(two >> half)))
+    t = np.floor(log_weight / r + b)
+    cost = log_c - r * (t - b + 1)
+    least = np.minimum.reduceat(cost, starts)
+    hit = np.flatnonzero(cost == least[owner])
+    at = hit[np.searchsorted(hit, starts)]
+    return mix(hashes[at] + t[at].astype(np.int64).view(np.uint64) * np.uint64(0xA24BAED4963EE407)), least
+
+
+def _signatures(
+    shingles: np.ndarray, weight: np.ndarray, text: np.ndarray, keys: np.ndarray, alone: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the bands of each text, and one byte of each of its draws.
+
+    The least cost among shingles follows an exponential distribution with their weight as
+    its rate.  So one draw stands for all shingles that no other text has, of weight ``alone``.
+    """
+    bands = np.empty((len(keys), BANDS), np.uint64)
+    draws = np.zeros((len(keys), 8 * DRAW_WORDS), np.uint8)
+    if not len(keys):
+        return bands, draws
+    starts = np.flatnonzero(np.diff(text, prepend=-1))
+    hashes, log_weight = shingles.view(np.uint64), np.log(weight).astype(np.float32)
+    seeds = np.frombuffer(keys.tobytes(), np.uint64)[::2]
+    log_alone = np.log(np.maximum(alone, 1e-30))
+    for band in range(BANDS):
+        key = np.full(len(keys), band, np.uint64)
+        for k in range(band * ROWS, band * ROWS + ROWS):
+            drawn, cost = _draw(hashes, log_weight, starts, text, k)
+            other = mix(seeds + np.uint64((2 * k + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+            # The largest number is 1, whose logarithm is 0.
+            other_cost = np.log(np.maximum(-np.log(_uniform(other >> np.uint64(32))), 1e-30)) - log_alone
+            drawn = np.where(other_cost < cost, other, drawn)
+            draws[:, k] = drawn.astype(np.uint8)
+            key = mix(key * np.uint64(31) + drawn)
+        bands[:, band] = key
+    return bands, draws
+
+
+@F.arrow_udf(DoubleType())
+def _alike(x: pa.Array, wx: pa.Array, whole_x: pa.Array, y: pa.Array, wy: pa.Array, whole_y: pa.Array) -> pa.Array:
+    """Weighted Jaccard similarity of two texts from their shared shingles, weights and whole weights."""
+
+    def bags(shingles, weights):
+        hashes, values = np.asarray(shingles.values), np.asarray(weights.values)
+        at, to = np.asarray(shingles.offsets), np.asarray(weights.offsets)
+        for i in range(len(shingles)):
+            yield hashes[at[i] : at[i + 1]], values[to[i] : to[i + 1]]
+
+    both = np.empty(len(x))
+    for n, ((a, wa), (b, wb)) in enumerate(zip(bags(x, wx), bags(y, wy))):
+        _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+        both[n] = np.minimum(wa[i], wb[j]).sum()
+    return pa.array(both / (np.asarray(whole_x) + np.asarray(whole_y) - both))

@@ -1,5 +1,6 @@
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from hourlake.llm.graph import components
 from hourlake.llm.near_copies import keep_one_per_class, near_copy_classes
@@ -47,6 +48,29 @@ def test_classes_hold_what_is_alike_and_nothing_else(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(group.values()))
 
 
+def test_rare_shingles_weigh_more_at_any_frequency(spark):
+    """Passages in 4% of the documents count for about half as much as text of one or two documents."""
+    fresh = iter(range(10**6))
+    words = lambda n: " ".join(f"w{next(fresh)}" for _ in range(n))
+    notice, first, second, story = words(94), words(16), words(16), words(120)
+    texts = [f"{notice} {words(10)}", f"{notice} {words(10)}", f"{story} {first}", f"{story} {second}"]
+    texts += [f"{words(150)} {notice} {words(9)} {first} {words(9)} {second}" for _ in range(80)]
+    texts += [words(12) for _ in range(2000 - len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    seen = Counter(s for t in texts for s in shingles(t))
+    weigh = lambda found: sum(1 + math.log(len(texts) / seen[s]) for s in found)
+    bags = [shingles(t) for t in texts[:4]]
+    (plain_a, a), (plain_b, b) = (
+        (len(x & y) / len(x | y), weigh(x & y) / weigh(x | y)) for x, y in (bags[:2], bags[2:])
+    )
+    assert plain_a > 0.8 > a + 0.05 and plain_b < 0.8 < b
+
+    for parts in (1, 7):
+        group = {r.first_id: r.class_id for r in near_copy_classes(docs.repartition(parts)).collect()}
+        assert [group[i] for i in range(4)] == [0, 1, 2, 2]
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(None, "a b c d e f", 1), (7, "a b c d e f", 2), (7, "a b c d e f", 3), (None, "q r s t u v", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, first_id int")
