@@ -2,8 +2,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
+from hourlake.llm.frames import text_key
 from hourlake.llm.graph import components
-from hourlake.llm.near_copies import keep_one_per_class, near_copy_classes
+from hourlake.llm.near_copies import keep_one_per_class, near_copy_classes, weighted_shingles
 
 
 def shingles(text):
@@ -71,6 +74,19 @@ def test_rare_shingles_weigh_more_at_any_frequency(spark):
         assert [group[i] for i in range(4)] == [0, 1, 2, 2]
 
 
+def test_weights_follow_all_documents_however_they_are_dealt(spark):
+    """A passage in a tenth of one partition's documents and in one of the other's 300."""
+    rare = lambda i: f"only{i} in this one text"
+    texts = [("a b c d e" if i % 10 == 0 else rare(i)) for i in range(300)]
+    texts += ["a b c d e"] + [rare(i) for i in range(301, 600)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(2)
+    keyed = docs.select(text_key(docs.text).alias("text_key"), "text")
+    for dealt in (keyed, keyed.repartition(5)):
+        rows = weighted_shingles(dealt, 0.8).collect()
+        assert len(rows) == 31
+        assert all(r.weights == [pytest.approx(1 + math.log(600 / 31))] for r in rows)
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(None, "a b c d e f", 1), (7, "a b c d e f", 2), (7, "a b c d e f", 3), (None, "q r s t u v", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, first_id int")
