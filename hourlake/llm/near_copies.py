@@ -16,10 +16,6 @@ Within a band's bucket all texts are first compared with the most central one, w
 shares the most bands with others, so a large group of near copies is never expanded into
 all its pairs.  Texts of buckets that still hold different classes afterwards meet on
 their rarest shingles, which loses no pair that is alike.
-
-The share of equal draws estimates the similarity.  Pairs with fewer than ``AGREEING``
-equal draws are not compared exactly; of pairs at the similarity of 0.8, one in some
-thousands is missed by that, as by the bands.
 """
 
 from __future__ import annotations
@@ -39,9 +35,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 10
 ROWS = 3
-AGREEING = 16
-#: 64-bit numbers that hold one byte of every draw.
-DRAW_WORDS = -(-BANDS * ROWS // 8)
+#: Groups of shingles whose weights limit what two texts can have in common.
+GROUPS = 32
 #: Allowance for rounding when weights are compared.
 SLACK = 1e-6
 #: Bytes of text whose shingles are counted together.
@@ -70,8 +65,7 @@ def near_copy_classes(
     shares = members.groupBy("text_key").agg(F.sum("n").alias("shares"))
     members = materialize(
         members.join(shares, "text_key")
-        .join(bags.select("text_key", "draws"), "text_key")
-        .select("band", "text_key", F.struct("shares", "text_key", "draws").alias("place"))
+        .select("band", "text_key", F.struct("shares", "text_key").alias("place"))
     )
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -81,21 +75,24 @@ def near_copy_classes(
         return both.where(_alike(*[c + x for x in "ab" for c in bag]) >= similarity).select("a", "b")
 
     leaders = members.groupBy("band").agg(F.max("place").alias("leader"))
-    central = members.join(leaders, "band").where(
-        (F.col("place") != F.col("leader")) & _agree(F.col("place.draws"), F.col("leader.draws"))
-    )
+    central = members.join(leaders, "band").where(F.col("place") != F.col("leader"))
     found = components(links(central.select(F.col("text_key").alias("a"), F.col("leader.text_key").alias("b")).distinct()))
     members = _still_apart(members, found.toDF("text_key", "component"))
-    rest = materialize(members.select("text_key", "component", "place.draws").dropDuplicates(["text_key"]))
-    parts = materialize(_rare_parts(bags.join(rest.select("text_key"), "text_key"), similarity).join(rest, "text_key"))
-    # Two texts have at most that in common which is left from the first shingle they share.
-    common = similarity / (1 + similarity) * (1 - SLACK)
+    rest = materialize(members.select("text_key", "component").dropDuplicates(["text_key"]))
+    parts = materialize(
+        _rare_parts(bags.join(rest.select("text_key"), "text_key"), similarity)
+        .join(rest, "text_key")
+        .join(bags.select("text_key", "groups"), "text_key")
+    )
+    # Two texts have at most that in common which is left from the first shingle they share,
+    # and in each group of shingles at most the lesser weight.
+    common = (F.col("one.whole") + F.col("other.whole")) * (similarity / (1 + similarity) * (1 - SLACK))
     one, other = parts.where("fewer").alias("one"), parts.alias("other")
     across = one.join(other, "shingle").where(
         (F.col("one.component") != F.col("other.component"))
         & (F.col("one.whole") <= F.col("other.whole"))
-        & (F.least("one.left", "other.left") >= (F.col("one.whole") + F.col("other.whole")) * common)
-        & _agree(F.col("one.draws"), F.col("other.draws"))
+        & (F.least("one.left", "other.left") >= common)
+        & (_most_in_common(F.col("one.groups"), F.col("other.groups")) >= common)
     )
     a, b = F.col("one.text_key"), F.col("other.text_key")
     pairs = across.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
@@ -110,18 +107,9 @@ def near_copy_classes(
     )
 
 
-def _agree(one: Column, other: Column) -> Column:
-    """Whether two signatures hold at least ``AGREEING`` equal draws.
-
-    Each draw is one byte of a signature's numbers, so different draws seem equal once in 256 times.
-    """
-    different = F.lit(0)
-    for at in range(DRAW_WORDS):
-        bits = one[at].bitwiseXOR(other[at])
-        for step in (4, 2, 1):  # gathers each byte's set bits in its lowest one
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
-        different += F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
-    return different <= BANDS * ROWS - AGREEING
+def _most_in_common(one: Column, other: Column) -> Column:
+    """An upper bound of the weight that two texts share, from their weights by group of shingles."""
+    return sum((F.least(one[at], other[at]).cast("double") for at in range(GROUPS)), F.lit(0.0))
 
 
 def _rare_parts(bags: DataFrame, similarity: float) -> DataFrame:
@@ -172,9 +160,10 @@ PACKED = "to bigint, block bigint, shingles binary, texts binary, counts binary,
 
 
 def weighted_shingles(texts: DataFrame, similarity: float) -> DataFrame:
-    """The weighted shingles of each text that may have near copies, its ``bands`` and its ``draws``.
+    """The weighted shingles of each text that may have near copies, its ``bands`` and its ``groups``.
 
-    ``shingles`` are those of several documents, in order, and ``whole`` is the weight of all.
+    ``shingles`` are those of several documents, in order, and ``whole`` is the weight of all;
+    ``groups`` has the weight of ``shingles`` in each of ``GROUPS`` groups by hash.
     Texts with too little of their weight in ``shingles`` to be alike to any other are left out.
     A text that several rows hold is returned for each.
     """
@@ -183,7 +172,7 @@ def weighted_shingles(texts: DataFrame, similarity: float) -> DataFrame:
     counted = packed.groupBy("to").applyInArrow(_count_documents, PACKED)
     return counted.groupBy("block").applyInArrow(
         _weigh(total, similarity),
-        "text_key binary, shingles array<bigint>, weights array<double>, whole double, bands array<bigint>, draws array<bigint>",
+        "text_key binary, shingles array<bigint>, weights array<double>, whole double, bands array<bigint>, groups array<float>",
     )
 
 
@@ -250,7 +239,7 @@ def _count_documents(table: pa.Table) -> pa.Table:
 
 
 def _weigh(total: int, similarity: float):
-    """Group function: the texts of one block with their weighted shingles and signatures."""
+    """Group function: the texts of one block with their weighted shingles and bands."""
 
     def weigh(table: pa.Table) -> pa.Table:
         own = np.asarray(table["to"]) < 0
@@ -270,7 +259,8 @@ def _weigh(total: int, similarity: float):
         order = np.lexsort((shingles, text))
         shingles, text, weight = shingles[order], text[order], weight[order]
         keys, texts = keys[chosen], int(chosen.sum())
-        bands, draws = _signatures(shingles, weight, text, keys, alone[chosen])
+        bands = _bands(shingles, weight, text, keys, alone[chosen])
+        groups = np.bincount(text * GROUPS + shingles % GROUPS, weight, minlength=texts * GROUPS).astype(np.float32)
         each = np.arange(texts)
         return pa.table({
             "text_key": pa.array([k.tobytes() for k in keys], pa.binary()),
@@ -278,7 +268,7 @@ def _weigh(total: int, similarity: float):
             "weights": lists(pa.array(weight), text, texts),
             "whole": pa.array(whole[chosen]),
             "bands": lists(pa.array(bands.view(np.int64).ravel()), np.repeat(each, BANDS), texts),
-            "draws": lists(pa.array(draws.view(np.int64).ravel()), np.repeat(each, DRAW_WORDS), texts),
+            "groups": lists(pa.array(groups), np.repeat(each, GROUPS), texts),
         })
 
     return weigh
@@ -328,18 +318,15 @@ def _draw(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray, owner:
     return mix(hashes[at] + t[at].astype(np.int64).view(np.uint64) * np.uint64(0xA24BAED4963EE407)), least
 
 
-def _signatures(
-    shingles: np.ndarray, weight: np.ndarray, text: np.ndarray, keys: np.ndarray, alone: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the bands of each text, and one byte of each of its draws.
+def _bands(shingles: np.ndarray, weight: np.ndarray, text: np.ndarray, keys: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Keys of the bands of each text.
 
     The least cost among shingles follows an exponential distribution with their weight as
     its rate.  So one draw stands for all shingles that no other text has, of weight ``alone``.
     """
     bands = np.empty((len(keys), BANDS), np.uint64)
-    draws = np.zeros((len(keys), 8 * DRAW_WORDS), np.uint8)
     if not len(keys):
-        return bands, draws
+        return bands
     starts = np.flatnonzero(np.diff(text, prepend=-1))
     hashes, log_weight = shingles.view(np.uint64), np.log(weight).astype(np.float32)
     seeds = np.frombuffer(keys.tobytes(), np.uint64)[::2]
@@ -352,10 +339,9 @@ def _signatures(
             # The largest number is 1, whose logarithm is 0.
             other_cost = np.log(np.maximum(-np.log(_uniform(other >> np.uint64(32))), 1e-30)) - log_alone
             drawn = np.where(other_cost < cost, other, drawn)
-            draws[:, k] = drawn.astype(np.uint8)
             key = mix(key * np.uint64(31) + drawn)
         bands[:, band] = key
-    return bands, draws
+    return bands
 
 
 @F.arrow_udf(DoubleType())

@@ -74,6 +74,20 @@ def test_rare_shingles_weigh_more_at_any_frequency(spark):
         assert [group[i] for i in range(4)] == [0, 1, 2, 2]
 
 
+def test_pairs_that_share_a_band_are_compared_at_any_similarity(spark):
+    """At a similarity of 0.45, 6 in 10 pairs share a band, though few agree in half their draws."""
+    rng = random.Random(3)
+    words = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    texts = []
+    for _ in range(100):
+        same = words(66)
+        texts += [f"{same} {words(34)}", f"{same} {words(34)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_copy_classes(docs, similarity=0.4).where("first_id != class_id").collect()
+    assert all(r.first_id == r.class_id + 1 for r in found)
+    assert len(found) > 45
+
+
 def test_weights_follow_all_documents_however_they_are_dealt(spark):
     """A passage in a tenth of one partition's documents and in one of the other's 300."""
     rare = lambda i: f"only{i} in this one text"
