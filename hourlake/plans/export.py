@@ -47,6 +47,8 @@ log = logging.getLogger(__name__)
 # Write jobs that run at the same time while failing slices are isolated.
 WRITERS = 4
 
+FAILED_SCHEMA = f"{S.LOG_DATE} date, {S.LOG_HOUR} int, error string"
+
 RowCheck = Callable[[DataFrame], DataFrame]
 
 
@@ -118,6 +120,11 @@ def find_started_log(spark: SparkSession, log_root: str, run_id: str) -> str | N
     return _attempts(spark, log_version_path(log_root, run_id) + ".started")[0]
 
 
+def find_failed_hours(spark: SparkSession, log_root: str, run_id: str) -> str | None:
+    """Folder of the hours that failed in a run, with their errors, or None if the run didn't record them."""
+    return _attempts(spark, log_version_path(log_root, run_id) + ".failed")[0]
+
+
 def write_log_version(log_df: DataFrame, log_root: str, run_id: str) -> str:
     """Write a run's closing log version; a complete one is never overwritten."""
     complete, folder = _attempts(log_df.sparkSession, log_version_path(log_root, run_id))
@@ -264,6 +271,7 @@ def export_pending(
     capture: CaptureWindow | None = None,
     stage_file_bytes: int = STAGED_FILE_BYTES,
     balance: bool = True,
+    record_failed: bool = False,
 ) -> ExportOutcome:
     """Export every waiting slice and return the new job log.
 
@@ -278,6 +286,8 @@ def export_pending(
     ``capture`` copies the raw extract of exported slices in a window aside;
     a failed capture is logged and never fails the export.  ``balance=False``
     saves the shuffle by slice where ``events`` are already stored by hour.
+    ``record_failed`` writes the failed slices and their errors beside the log
+    version, before it (see ``find_failed_hours``).
 
     The claim is written before the first event row, so a run that dies leaves
     its slices marked as running (see ``find_started_log``).
@@ -334,6 +344,11 @@ def export_pending(
         empty += [s for s in written if s not in left]
         written = [s for s in written if s in left]
 
+    if record_failed:
+        rows = [(*s, errors[s]) for s in sorted(failed)]
+        path = _attempts(spark, log_version_path(log_root, run_id) + ".failed")[1]
+        spark.createDataFrame(rows, FAILED_SCHEMA).coalesce(1).write.parquet(path)
+
     released = sorted(set(mine) - set(written))
     # Claim, start, complete and release in one projection over the input log.
     new_log = L.close_run(job_log, run_id, now, runnable, written, released, min_rows, resume)

@@ -7,6 +7,9 @@ export run is made over it; the run's log version becomes the current one.
 Exactly once: the run id is derived from the micro-batch id, and a batch
 whose complete log version exists (a batch replayed after a failure) is
 skipped, so no slice is exported twice for the same notices.
+
+Every run's failed hours and their errors stay beside its log version
+(``find_failed_hours``), however long the stream runs.
 """
 
 from __future__ import annotations
@@ -47,7 +50,7 @@ class NoticeExporter:
         self.stream_name = stream_name
         self.now = now
         self.min_rows = min_rows
-        # The most recent runs only: a long-running stream must not keep all.
+        # The most recent runs only: what failed in earlier ones is stored beside their log versions.
         self.outcomes: deque[ExportOutcome] = deque(maxlen=keep_outcomes)
 
     def current_log(self, batch_id: int) -> DataFrame:
@@ -69,7 +72,8 @@ class NoticeExporter:
             events = self.events() if callable(self.events) else self.events
             self.outcomes.append(
                 export_pending(self.spark, events, merged, output_root=self.output_root,
-                               log_root=self.log_root, run_id=run_id, now=self.now, min_rows=self.min_rows)
+                               log_root=self.log_root, run_id=run_id, now=self.now, min_rows=self.min_rows,
+                               record_failed=True)
             )
         finally:
             batch.unpersist()

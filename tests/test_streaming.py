@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from hourlake.operators import joblog as L
 from hourlake.operators.conform import conform
+from hourlake.plans.export import find_failed_hours
 from hourlake.sources.staging import write_staging_area
 from hourlake.sources.tables import load_table
-from hourlake.streaming.load_notices import NoticeExporter, stream_export_notices
+from hourlake.streaming.load_notices import NoticeExporter, batch_run_id, stream_export_notices
 from hourlake.streaming.staged_files import stream_conform_staged
 
 NOW = dt.datetime(2024, 4, 16, 9, 0)
@@ -65,3 +66,20 @@ def test_notice_exporter_lists_events_afresh_for_each_batch(spark, sf001, scratc
     notice = spark.createDataFrame([(hour[0], hour[1], 50, None, None, None, None)], L.LOG_SCHEMA)
     exporter(notice, 0)
     assert exporter.outcomes[-1].exported == [hour]
+
+
+def test_failed_hours_of_every_batch_stay_readable(spark, sf001, scratch):
+    events = load_table(spark, sf001, "adlog").where("data_date = '2024-04-12' AND data_hour IN (19, 20)")
+    # The error is made up for the test.
+    broken = events.withColumn("KEYPART", F.when(F.col("data_hour") == 19, F.raise_error(F.lit("unreadable row")))
+                               .otherwise(F.col("KEYPART")).cast(events.schema["KEYPART"].dataType))
+    exporter = NoticeExporter(spark, broken, spark.createDataFrame([], L.LOG_SCHEMA), output_root=f"{scratch}/t",
+                              log_root=f"{scratch}/l", stream_name="failing", now=NOW, keep_outcomes=1)
+    for batch, (hour, rows) in enumerate([(19, broken), (20, events)]):
+        notice = [(dt.date(2024, 4, 12), hour, 50, None, None, None, None)]
+        exporter.events = rows
+        exporter(spark.createDataFrame(notice, L.LOG_SCHEMA), batch)
+    stored = [spark.read.parquet(find_failed_hours(spark, f"{scratch}/l", batch_run_id("failing", b))) for b in (0, 1)]
+    first = stored[0].collect()
+    assert [(r.data_date, r.data_hour) for r in first] == [(dt.date(2024, 4, 12), 19)] and first[0].error
+    assert stored[1].count() == 0
