@@ -5,8 +5,9 @@ piece are merged by rank.  Candidate merges wait in a priority queue over a doub
 linked list of symbols; a queue entry whose symbols have changed since is skipped.
 Decoding joins the byte strings of the vocabulary entries.
 
-Words repeat, so each Python worker remembers the ids of the pieces it has met, up to
-``REMEMBERED`` of them; then it starts afresh.
+Words repeat, so each Python worker remembers the ids of the stretches of text it has met
+last, between ``REMEMBERED`` and twice as many.  Texts pass through a worker a few at a
+time, as Arrow buffers, so its memory depends on neither the batch nor the table.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -23,9 +25,11 @@ import regex
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-REMEMBERED = 1_500_000
+REMEMBERED = 400_000
 #: Longer pieces are not remembered.
 LONG = 64
+#: Texts that are encoded or decoded together.
+TOGETHER = 128
 
 #: How byte-level vocabularies split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -50,7 +54,7 @@ class BytePairs:
         model = spec["model"]
         byte_of = {c: b for b, c in enumerate(byte_alphabet())}
         ids = model["vocab"]
-        self.strings: dict[int, bytes] = {i: bytes(map(byte_of.__getitem__, s)) for s, i in ids.items()}
+        strings = {i: bytes(map(byte_of.__getitem__, s)) for s, i in ids.items()}
         self.byte_ids = [ids[c] for c in byte_alphabet()]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         none: dict[int, int] = {}
@@ -61,13 +65,14 @@ class BytePairs:
             self.ranks[ids[left]][ids[right]] = rank
         self.merged = [ids[left + right] for left, right in pairs]
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.strings.update({i: s.encode() for s, i in self.added.items()})
+        strings.update({i: s.encode() for s, i in self.added.items()})
+        self.strings = pa.array([strings.get(i) for i in range(max(strings) + 1)], pa.large_binary())
         longest_first = sorted(self.added, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.added else None
         self.split = regex.compile(SPLIT)
         self.joined_spaces = re.compile(r" (?=\s|$)")
-        self.pieces: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, piece: str) -> bytes:
         """Ids of one piece, as 32-bit integers: always merge the pair of lowest rank, the leftmost first."""
@@ -100,20 +105,17 @@ class BytePairs:
 
     def _ids(self, chunk: str) -> bytes:
         """Ids of a stretch of text that the split pattern never joins to its neighbours."""
-        found = []
-        for piece in self.split.findall(chunk):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = self.merge(piece)
-                if len(piece) <= LONG:
-                    self.pieces[piece] = ids
-            found.append(ids)
-        ids = b"".join(found)
+        ids = self.older.get(chunk)
+        if ids is None:
+            pieces = self.split.findall(chunk)
+            if len(pieces) == 1:
+                ids = self.merge(chunk)
+            else:
+                ids = b"".join([self.chunks.get(piece) or self._ids(piece) for piece in pieces])
         if len(chunk) <= LONG:
+            if len(self.chunks) >= REMEMBERED:
+                self.older, self.chunks = self.chunks, {}
             self.chunks[chunk] = ids
-        if len(self.chunks) + len(self.pieces) >= REMEMBERED:
-            self.chunks.clear()
-            self.pieces.clear()
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -130,19 +132,51 @@ class BytePairs:
         else:
             first, *others = text.split(" ")
             chunks = [first, *[" " + word for word in others]]
-        get = self.chunks.get
-        return b"".join([get(chunk) or self._ids(chunk) for chunk in chunks if chunk])
+        ids = [self.chunks.get(chunk) or self._ids(chunk) for chunk in chunks if chunk]
+        return b"".join(ids)
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of several texts one after the other, and where each text begins and the last one ends."""
+        ids = [self.encode(t or "") for t in texts.to_pylist()]
+        edges = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
+        return np.frombuffer(b"".join(ids), np.int32), edges
+
+    def decode_all(self, ids: np.ndarray, edges: np.ndarray) -> pa.Array:
+        """Texts of the ids between neighbouring ``edges``; bytes that are not UTF-8 become replacement characters."""
+        # The strings of all ids lie in one buffer, in order: a text is a stretch of it.
+        joined = self.strings.take(pa.array(ids))
+        at = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset :][edges]
+        size = len(edges) - 1
+        found = pa.Array.from_buffers(pa.large_binary(), size, [None, pa.py_buffer(at.tobytes()), joined.buffers()[2]])
+        try:
+            return found.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode("utf-8", "replace") for text in found.to_pylist()], pa.string())
 
     def decode(self, ids: list[int]) -> str:
-        """Text of a list of ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join([self.strings[i] for i in ids]).decode("utf-8", "replace")
+        """Text of a list of ids."""
+        return self.decode_all(np.array(ids, np.int32), np.array([0, len(ids)]))[0].as_py()
 
 
 @lru_cache(maxsize=4)
-def _loaded(vocabulary: str) -> BytePairs:
+def loaded(vocabulary: str) -> BytePairs:
+    """The encoder of a vocabulary, built once in each Python worker."""
     return BytePairs(vocabulary)
 
 
+def few_at_a_time(values: pa.Array) -> Iterator[pa.Array]:
+    """The array in slices of ``TOGETHER`` values; one empty slice for an empty array."""
+    for first in range(0, max(len(values), 1), TOGETHER):
+        yield values.slice(first, TOGETHER)
+
+
+def _lists(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """One array of id lists from the parts' ids and edges."""
+    ids, edges = zip(*parts)
+    sizes = np.concatenate([np.diff(e) for e in edges])
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(np.concatenate(ids)))
+
+
 class Tokenizer:
     """Column functions that encode and decode with the vocabulary file at ``path``.
 
@@ -151,22 +185,32 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
-            vocabulary = spark.sparkContext.broadcast(file.read())
+            self.vocabulary = vocabulary = spark.sparkContext.broadcast(file.read())
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            pairs = _loaded(vocabulary.value)
-            ids = [pairs.encode(t or "") for t in texts.to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
-            flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), flat)
+            pairs = loaded(vocabulary.value)
+            return _lists([pairs.encode_all(few) for few in few_at_a_time(texts)])
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            pairs = _loaded(vocabulary.value)
-            return pa.array([pairs.decode(i or []) for i in ids.to_pylist()], pa.string())
+            pairs = loaded(vocabulary.value)
+            lengths = (few.value_lengths().fill_null(0).to_numpy(zero_copy_only=False) for few in few_at_a_time(ids))
+            parts = zip(few_at_a_time(ids), lengths)
+            return pa.concat_arrays([
+                pairs.decode_all(few.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(n))) for few, n in parts
+            ])
+
+        @F.arrow_udf("struct<ids:array<int>,text:string>")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            pairs = loaded(vocabulary.value)
+            parts = [pairs.encode_all(few) for few in few_at_a_time(texts)]
+            back = pa.concat_arrays([pairs.decode_all(*part) for part in parts])
+            return pa.StructArray.from_arrays([_lists(parts), back], ["ids", "text"])
 
         #: Token ids of a text column; a null or empty text has none.
         self.encode = encode
         #: Text of a column of id arrays; null or empty arrays give the empty text.
         self.decode = decode
+        #: The ``ids`` of a text column and the ``text`` that they decode to, from one encoding.
+        self.round_trip = round_trip

@@ -84,12 +84,12 @@ def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokens = bpe.Tokenizer(spark, path)
-    docs = load_table(spark, folder, "documents").select("doc_id", tokens.encode("text").alias("ids"))
+    docs = load_table(spark, folder, "documents").select("doc_id", tokens.round_trip("text").alias("coded"))
     return docs.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(tokens.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 
