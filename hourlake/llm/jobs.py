@@ -98,10 +98,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def learned_quality(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
-    """The quality model fitted on all labelled documents that are not held out."""
+def learned_quality(described: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The quality model fitted on all labelled documents that are not held out, from their ``statistics``."""
     labels = labels.where(~held_out()).groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("label"))
-    return quality.fit_quality(docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("labelled")))
+    return quality.fit_quality(described.select("doc_id", "statistics").join(labels, F.col("doc_id") == F.col("labelled")))
 
 
 #: Documents that are at least this likely to be good are kept.
@@ -110,9 +110,10 @@ GOOD = 0.3
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Scores the quality of every document with a model learned from the labelled ones."""
-    docs = load_table(spark, folder, "documents").select("doc_id", "text")
-    score = learned_quality(docs, load_table(spark, folder, "labels")).column()
-    scored = docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
+    docs = load_table(spark, folder, "documents").select("doc_id", quality.describe("text").alias("statistics"))
+    described = materialize(docs)
+    score = learned_quality(described, load_table(spark, folder, "labels")).column()
+    scored = described.select("doc_id", held_out().alias("held_out"), score("statistics").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
@@ -129,7 +130,9 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = load_table(spark, folder, "documents").select("doc_id", "text")
     labels = load_table(spark, folder, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = toxicity.bounded(labels.where("toxic IS NOT NULL"))
-    labelled = toxicity.grade_by_hits(materialize(docs.join(chosen, "doc_id")))
+    # The sample is bounded, so its ids go to the documents rather than the texts to their labels.
+    bags = docs.join(F.broadcast(chosen), "doc_id").select("toxic", toxicity.word_bag("text").alias("bag"))
+    labelled = toxicity.grade_by_hits(materialize(bags))
     severity = toxicity.fit_severity(labelled).column()
     return docs.select("doc_id", held_out().alias("held_out"), severity("text").alias("s")).select(
         "doc_id", "held_out", "s.severity", F.col("s.toxic").alias("chance"), (F.col("s.toxic") >= TOXIC).cast("int").alias("toxic")

@@ -5,6 +5,9 @@ Ridge regression on them needs only the sums X'X and X'y, which every partition
 for its rows.  The sums are kept for several folds, so models that leave a fold out
 come for free: their errors choose the ridge penalty, and their scores on the fold left
 out feed the isotonic calibration.
+
+Statistics are computed once per text (``describe``); fitting and scoring need nothing
+else, so labels meet a few numbers per document and never its text.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import materialize
@@ -108,16 +111,27 @@ class QualityModel:
     levels: np.ndarray
 
     def column(self):
-        """Column function: the calibrated score of a text, from 0 to 1; null counts as empty."""
+        """Column function: the calibrated score, from 0 to 1, of a text's statistics."""
 
         @F.arrow_udf("double")
-        def score(texts: pa.Array) -> pa.Array:
-            raw = features((statistics(texts) - self.centre) / self.spread) @ self.weights
-            return pa.array(np.interp(raw, self.steps, self.levels))
+        def score(described: pa.Array) -> pa.Array:
+            return pa.array(np.interp(features(_standard(described, self.centre, self.spread)) @ self.weights, self.steps, self.levels))
 
         return score
 
 
+def describe(text: str = "text") -> Column:
+    """The statistics of a text column as an array of numbers; null counts as empty."""
+
+    @F.arrow_udf("array<double>")
+    def described(texts: pa.Array) -> pa.Array:
+        found = statistics(texts)
+        ends = np.arange(len(found) + 1, dtype=np.int32) * len(STATISTICS)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))
+
+    return described(text)
+
+
 def features(standard: np.ndarray) -> np.ndarray:
     """Random Fourier features of standardised statistics, with a constant; the same in every process."""
     rng = np.random.default_rng(7)
@@ -128,18 +142,17 @@ def features(standard: np.ndarray) -> np.ndarray:
     return np.hstack([waves, np.ones((len(standard), 1))])
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label") -> QualityModel:
-    """Fit on all rows with a text and a label of 0 or 1; other rows take no part.
+def fit_quality(labelled: DataFrame, described: str = "statistics", label: str = "label") -> QualityModel:
+    """Fit on all rows with a label of 0 or 1, from their statistics; other rows take no part.
 
     Without rows, or with rows of one label only, every score is the share of label 1
     (0.5 without rows).
     """
-    describe = F.arrow_udf(lambda texts: pa.array(list(statistics(texts)), pa.list_(pa.float64())), "array<double>")
     rows = materialize(
         labelled.where(F.col(label).isin(0, 1)).select(
-            describe(text).alias("statistics"),
+            F.col(described).alias("statistics"),
             F.col(label).cast("double").alias("label"),
-            F.pmod(F.xxhash64(text), F.lit(FOLDS)).alias("fold"),
+            F.pmod(F.xxhash64(described), F.lit(FOLDS)).alias("fold"),  # equal texts share a fold
         )
     )
     places = range(len(STATISTICS))
@@ -214,7 +227,11 @@ def _calibrate(rows: DataFrame, centre, spread, left_out: dict[int, np.ndarray])
         return pa.array(out)
 
     scored = rows.select(F.round((score("statistics", "fold") + 0.5) * (BINS / 2)).alias("bin"), "label")
-    found = scored.groupBy("bin").agg(F.avg("label"), F.count("*")).orderBy("bin").collect()
+    return isotonic(scored.groupBy("bin").agg(F.avg("label"), F.count("*")).orderBy("bin").collect())
+
+
+def isotonic(found: list[tuple[float, float, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest rising levels to (bin, average label, rows), as points to interpolate between."""
     pools: list[list[float]] = []
     for at, label, n in found:
         pools.append([at, at, label, n])

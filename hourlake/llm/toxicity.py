@@ -8,6 +8,8 @@ Words are runs of letters in lower ASCII case.  The features are the words that
 clearly more often in toxic texts than in others; an L1 penalty drops those among them that add
 nothing.  The model is fitted on at most about ``LABELLED`` labelled texts, whose
 features (a few numbers each) are gathered where the session runs.
+
+A text enters as its *bag*, the hashes and counts of its words (``word_bag``).
 """
 
 from __future__ import annotations
@@ -16,14 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import materialize
 from hourlake.llm.words import blocks, byte_codes, lists
 
 LABELLED = 50_000
-WORDS = 1000
 #: Least log-likelihood ratio of a telling word.
 EVIDENCE = 15.0
 PENALTY = 2e-4
@@ -51,41 +52,41 @@ def _bags(texts: pa.Array, chosen: np.ndarray | None = None) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], BAG)
 
 
+def word_bag(text: str = "text") -> Column:
+    """The different words of a text column with their counts; null counts as empty."""
+    return F.arrow_udf(lambda texts: _bags(texts), BAG_SQL)(text)
+
+
 BAG = pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))
 BAG_SQL = "array<struct<word:bigint,n:bigint>>"
 
 
-def telling_words(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> np.ndarray:
-    """Hashes of up to ``WORDS`` words that set toxic texts (1) apart from others (0)."""
-    bag = F.arrow_udf(lambda texts: _bags(texts), BAG_SQL)
+def telling_words(labelled: DataFrame, bag: str = "bag", toxic: str = "toxic") -> np.ndarray:
+    """Hashes of the words that clearly set toxic texts (above 0) apart from others (0)."""
     flag = F.when(F.col(toxic) > 0, 1).otherwise(0)
     total = labelled.agg(F.sum(flag), F.count("*")).first()
     bad, every = total[0] or 0, total[1]
-    counts = labelled.select(F.explode(bag(text)).alias("w"), flag.alias("bad")).groupBy("w.word").agg(
+    counts = labelled.select(F.explode(bag).alias("w"), flag.alias("bad")).groupBy("w.word").agg(
         F.sum("bad").alias("a"), F.count("*").alias("n")
     )
     expected = F.col("n") * (bad / max(every, 1))
     rest, left = F.col("n") - F.col("a"), F.col("n") - expected
     ratio = 2 * (F.col("a") * F.log(F.col("a") / expected) + F.when(rest > 0, rest * F.log(rest / left)).otherwise(0))
-    found = counts.where("a > 0").where(F.col("a") > expected).withColumn("evidence", ratio)
-    best = found.where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "word").limit(WORDS).collect()
-    return np.sort(np.array([r.word for r in best], np.int64))
+    found = counts.where("a > 0").where((F.col("a") > expected) & (ratio >= EVIDENCE)).select("word").toArrow()
+    return np.sort(found["word"].to_numpy().astype(np.int64))
 
 
-def grade_by_hits(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> DataFrame:
+def grade_by_hits(labelled: DataFrame, bag: str = "bag", toxic: str = "toxic") -> DataFrame:
     """Add ``grade`` to texts labelled toxic or not: 0 if not, else 1 to 3 by thirds of how many telling words they hold."""
-    words = telling_words(labelled, text, toxic)
+    words = telling_words(labelled, bag, toxic)
 
     @F.arrow_udf("double")
-    def hits(texts: pa.Array) -> pa.Array:
-        found = []
-        for block in blocks(texts, _CODES):
-            hit = np.isin(block.hashes.view(np.int64), words)
-            found.append(np.bincount(block.text, hit, block.texts))
-        return pa.array(np.concatenate(found or [np.zeros(0)]))
-
-    thirds = labelled.where(F.col(toxic) > 0).agg(F.percentile_approx(hits(text), [1 / 3, 2 / 3])).first()[0] or []
-    steps = sum(((hits(text) > third).cast("int") for third in thirds), F.lit(1))
+    def hits(bags: pa.Array) -> pa.Array:
+        row, word, n = _entries(bags)
+        return pa.array(np.bincount(row, np.isin(word, words) * n, len(bags)))
+
+    thirds = labelled.where(F.col(toxic) > 0).agg(F.percentile_approx(hits(bag), [1 / 3, 2 / 3])).first()[0] or []
+    steps = sum(((hits(bag) > third).cast("int") for third in thirds), F.lit(1))
     return labelled.withColumn("grade", F.when(F.col(toxic) > 0, steps).otherwise(0))
 
 
@@ -116,21 +117,36 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def _matrix(bags: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, word number and value (1 + ln count) of each entry."""
+def _entries(bags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, word and count of each entry."""
     flat = bags.flatten()
     row = np.repeat(np.arange(len(bags)), bags.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    return row, np.searchsorted(words, flat.field("word").to_numpy()), 1 + np.log(np.maximum(flat.field("n").to_numpy(), 1))
+    return row, flat.field("word").to_numpy(), flat.field("n").to_numpy()
 
 
-def fit_severity(labelled: DataFrame, text: str = "text", grade: str = "grade") -> SeverityModel:
+def _matrix(bags: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, word number and value (1 + ln count) of the entries whose word is in ``words`` (sorted)."""
+    row, word, n = _entries(bags)
+    known = np.isin(word, words)
+    return row[known], np.searchsorted(words, word[known]), 1 + np.log(n[known])
+
+
+def fit_severity(labelled: DataFrame, bag: str = "bag", grade: str = "grade") -> SeverityModel:
     """Fit on texts with an integer grade from 0 (not toxic) up; rows without a grade take no part.
 
     Without toxic rows every text gets a severity near 0.
     """
-    words = telling_words(labelled.where(F.col(grade).isNotNull()), text, grade)
-    bag = F.arrow_udf(lambda texts: _bags(texts, words), BAG_SQL)
-    table = labelled.where(F.col(grade).isNotNull()).select(bag(text).alias("bag"), F.col(grade).cast("int").alias("grade")).toArrow()
+    graded = labelled.where(F.col(grade).isNotNull())
+    words = telling_words(graded, bag, grade)
+
+    @F.arrow_udf(BAG_SQL)
+    def telling(bags: pa.Array) -> pa.Array:
+        row, word, n = _entries(bags)
+        known = np.isin(word, words)
+        kept = pa.StructArray.from_arrays([pa.array(word[known]), pa.array(n[known])], ["word", "n"])
+        return lists(kept, row[known], len(bags))
+
+    table = graded.select(telling(bag).alias("bag"), F.col(grade).cast("int").alias("grade")).toArrow()
     y = table["grade"].to_numpy()
     row, word, value = _matrix(table["bag"].combine_chunks(), words)
     steps = max(int(y.max(initial=0)), 1)
