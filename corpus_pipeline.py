@@ -12,16 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import bpe, jobs, mixing, near_copies, repeats
+from hourlake.llm import bpe, jobs, mixing, near_copies, quality, repeats
 from hourlake.llm.frames import free_name, text_key
 from hourlake.sources.tables import load_table
 from hourlake.sources.workspace import new_work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects; it learns from the labelled ones."""
-    score = jobs.learned_quality(docs, load_table(spark, folder, "labels")).column()
-    return docs.where(score("text") >= jobs.GOOD)
+    """Drops documents that the quality classifier rejects; it learns from the labelled ones.
+
+    Null and empty texts are scored like any other text without words.
+    """
+    described = docs.select("doc_id", quality.describe("text").alias("statistics"))
+    score = jobs.learned_quality(described, load_table(spark, folder, "labels")).column()
+    return docs.where(score(quality.describe("text")) >= jobs.GOOD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,13 +64,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives back its text.
 
-    Returns doc_id, source, n_tokens, token_ids and exact.  The vocabulary is
+    Returns doc_id, source, n_tokens, token_ids and exact.  Null and empty texts have no tokens.  The vocabulary is
     ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names.
     """
     tokens = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), tokens.encode("text").alias("token_ids"))
+    coded = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), tokens.round_trip("text").alias("coded"))
     return coded.select(
-        "doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids", (tokens.decode("token_ids") == F.col("text")).alias("exact")
+        "doc_id", "source", F.size("coded.ids").alias("n_tokens"), F.col("coded.ids").alias("token_ids"), (F.col("coded.text") == F.col("text")).alias("exact")
     )
 
 
