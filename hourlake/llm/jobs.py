@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import archive, bpe, lattice, mixing, near_copies, nearest, quality, repeats, sharding, toxicity
+from hourlake.llm import archive, bpe, lattice, mixing, near_copies, nearest, packing, quality, repeats, sharding, toxicity
 from hourlake.llm.frames import materialize, text_key
 from hourlake.sources.tables import load_table
 from hourlake.sources.workspace import new_work_dir
@@ -76,14 +76,14 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Encodes every document with a byte-level BPE vocabulary and decodes it again; digests of both.
+def tokenizer(spark: SparkSession, vocabulary: str | None = None) -> bpe.Tokenizer:
+    """The tokenizer of a vocabulary file, by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    return bpe.Tokenizer(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
-    ``vocabulary`` is the path of a tokenizer file, by default ``byte_bpe_50k.json``
-    in the folder that the environment variable TOKENIZER_DIR names.
-    """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = bpe.Tokenizer(spark, path)
+
+def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Encodes every document with a byte-level BPE vocabulary and decodes it again; digests of both."""
+    tokens = tokenizer(spark, vocabulary)
     docs = load_table(spark, folder, "documents").select("doc_id", tokens.round_trip("text").alias("coded"))
     return docs.select(
         "doc_id",
@@ -93,6 +93,15 @@ def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None
     )
 
 
+def pack_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Splits every document's tokens into training sequences of 1 to 2,048 tokens that need no padding."""
+    packed = packing.pack(load_table(spark, folder, "documents"), tokenizer(spark, vocabulary))
+    return packed.select(
+        "doc_id", "start", "length", packing.ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+        F.lit(0).cast("bigint").alias("offset"),
+    )
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Documents whose labels are never learned from: a fifth, by a checksum of the id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
