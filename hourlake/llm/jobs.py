@@ -76,14 +76,14 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def tokenizer(spark: SparkSession, vocabulary: str | None = None) -> bpe.Tokenizer:
-    """The tokenizer of a vocabulary file, by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
-    return bpe.Tokenizer(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+def own_vocabulary() -> str:
+    """Path of ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Encodes every document with a byte-level BPE vocabulary and decodes it again; digests of both."""
-    tokens = tokenizer(spark, vocabulary)
+    tokens = bpe.Tokenizer(spark, vocabulary or own_vocabulary())
     docs = load_table(spark, folder, "documents").select("doc_id", tokens.round_trip("text").alias("coded"))
     return docs.select(
         "doc_id",
@@ -95,7 +95,7 @@ def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None
 
 def pack_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Splits every document's tokens into training sequences of 1 to 2,048 tokens that need no padding."""
-    packed = packing.pack(load_table(spark, folder, "documents"), tokenizer(spark, vocabulary))
+    packed = packing.pack(load_table(spark, folder, "documents"), vocabulary or own_vocabulary())
     return packed.select(
         "doc_id", "start", "length", packing.ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         F.lit(0).cast("bigint").alias("offset"),

@@ -6,17 +6,16 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer as Reference
 
-from hourlake.llm.bpe import Tokenizer
 from hourlake.llm.packing import ids_crc32, pack, write_buckets
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def test_pieces_are_powers_of_two_and_join_to_the_documents(spark, scratch):
-    texts = [None, "", "a", "a b c", "one two three four five six " * 800, "x" * 100_000] + [f"word {i} " * i for i in range(300)]
+    texts = [None, "", "a", "a b c", "one two three four five six " * 800, "x" * 100_000, " " * 100_000, "a<|endoftext|>b"] + [f"word {i} " * i for i in range(300)]
     rows = [(i, t, "own") for i, t in enumerate(texts)] + [(2, "a", "again")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, length string").repartition(3)
-    packed = pack(docs, Tokenizer(spark, VOCABULARY), longest=256)
+    packed = pack(docs, VOCABULARY, longest=256)
     pieces = defaultdict(list)
     for r in packed.select("*", ids_crc32("ids").alias("crc")).collect():
         assert r.length == len(r.ids) <= 256 and r.length & (r.length - 1) == 0
@@ -40,6 +39,6 @@ def test_pieces_are_powers_of_two_and_join_to_the_documents(spark, scratch):
 
 def test_no_documents_and_wrong_lengths(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert pack(docs, Tokenizer(spark, VOCABULARY)).count() == 0
+    assert pack(docs, VOCABULARY).count() == 0
     with pytest.raises(ValueError):
-        pack(docs, Tokenizer(spark, VOCABULARY), longest=100)
+        pack(docs, VOCABULARY, longest=100)
