@@ -13,13 +13,11 @@ each word to the blocks it may have near words in.  Each pair meets once.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +25,16 @@ from hourlake.llm.frames import materialize
 
 #: Letters that are counted together: the commoner ones alone, first; other letters are the last group.
 GROUPS = ("e", "n", "i", "t", "h", "a", "r", "o", "s", "l", "du", "bg", "cm", "fkp", "")
-#: Runs of these letters are words.
-LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-SMALL = str.maketrans(ascii_uppercase, ascii_lowercase)
+#: Runs of these letters are words; A to Z count as small letters.
+LETTERS = "A-Za-zÀ-ÿ"
 
 LENGTH, TIMES, RATIO = 5, 3, 2
 #: Words that a task searches, at least; more in larger vocabularies, so that there are at most so many branches.
 BLOCK, BRANCHES = 20_000, 20_000
 #: A branch with no more words than this is searched as one leaf.
 LEAF = 64
-#: Words counted together before they are sent on.
-COUNTED = 200_000
+#: Texts whose words are counted together before they are sent on.
+COUNTED = 2000
 #: Words and leaf words compared at once.
 PAIRS = 1 << 20
 
@@ -75,20 +72,13 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every word of all texts and how often it occurs (``n``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-
-        def table() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-
         for batch in batches:
-            for value in batch.column(0):
-                if value.is_valid:
-                    seen.update(LETTERS.findall(value.as_py().translate(SMALL)))
-                if len(seen) >= COUNTED:
-                    yield table()
-                    seen.clear()
-            yield table()
-            seen.clear()
+            for first in range(0, batch.num_rows, COUNTED):
+                texts = pc.ascii_lower(batch.column(0).slice(first, COUNTED))  # leaves other letters alone
+                seen = pc.value_counts(pc.split_pattern_regex(texts, f"[^{LETTERS}]+").flatten())
+                words, n = seen.flatten()
+                real = pc.not_equal(words, "")  # what a text begins or ends with, if it isn't a word
+                yield pa.record_batch([words.filter(real), n.filter(real)], ["word", "n"])
 
     return docs.select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
