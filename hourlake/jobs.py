@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hourlake import functions as HF
 from hourlake import spec as S
+from hourlake.operators import delivery as D
 from hourlake.operators import joblog as L
 from hourlake.operators import log_reports as R
 from hourlake.operators import quality as Q
@@ -34,14 +35,19 @@ from hourlake.operators.conform import (
 from hourlake.operators.hours import filter_hour, filter_time_window, select_hours, slice_start_times
 from hourlake.plans.export import (
     export_pending,
+    export_after_recovery,
     export_until_idle,
+    find_claimed_log,
+    find_started_log,
     pending_typed_rows,
     run_work_rows,
     write_conformed,
 )
+from hourlake.operators.staged_runs import rerun_diff, whole_slices
+from hourlake.plans import upkeep
 from hourlake.plans.replay import capture_and_replay, replay
-from hourlake.sources.lake import capture_raw, file_manifest, partition_manifest, write_sized
-from hourlake.sources.staging import read_staged_slice, stage_extract, staged_manifest, write_staging_area
+from hourlake.sources.lake import capture_raw, file_manifest, partition_manifest, read_written, write_sized
+from hourlake.sources.staging import StagingArea, read_staged_slice, stage_extract, staged_manifest, write_staging_area
 from hourlake.sources.tables import EVENTS, JOB_LOG, STAGED, load_table
 from hourlake.sources.warehouse import ParquetWarehouse, sql_over_view
 from hourlake.sources.workspace import new_work_dir
@@ -54,6 +60,9 @@ RUN_STOPPED = "jr_f4266f0cd23bd8de71efbdfd160e73d00cee13d79a49f065c61dc944cc782f
 RUN_CLOCK = dt.datetime(2024, 4, 16, 9, 0, 0)
 MIN_ROWS = L.DEFAULT_MIN_ROWS
 
+# No export run lasts longer.
+LONGEST_RUN_MINUTES = 2880
+
 # The capture window: a Friday evening that the staging area always holds.
 CAPTURE_DATE = dt.date(2024, 4, 12)
 CAPTURE_FROM_HOUR, CAPTURE_TO_HOUR = 19, 22
@@ -91,9 +100,7 @@ def conform_staged_raw_ctmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_warehouse_log(spark: SparkSession, folder: str) -> DataFrame:
     """Full rebuild: every hour of the warehouse log conformed into a new output table."""
-    root = new_work_dir(spark, "rebuild")
-    write_conformed(_events(spark, folder), root)
-    return spark.read.parquet(root)
+    return write_conformed(_events(spark, folder), new_work_dir(spark, "rebuild"))
 
 
 def project_extract_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,6 +342,25 @@ def export_pending_hours(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out.output_root)
 
 
+def export_log_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The log as the export run claims, starts and finishes its hours, one version each."""
+    out = _export(spark, folder, "export-versions")
+    log_root = out.log_path.rsplit("/", 1)[0]
+    # A run that finds nothing to claim leaves the log as it is.
+    steps = [find(spark, log_root, out.run_id) or out.log_path for find in (find_claimed_log, find_started_log)]
+    versions = [spark.read.parquet(path).select(F.lit(n).alias("version"), *L.LOG_COLUMNS) for n, path in enumerate([*steps, out.log_path], 1)]
+    return versions[0].unionByName(versions[1]).unionByName(versions[2])
+
+
+def recover_dead_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Free the hours of runs that began more than two days ago and export them with the waiting ones; the log afterwards."""
+    work = new_work_dir(spark, "recover")
+    return export_after_recovery(
+        spark, _events(spark, folder), _log(spark, folder), output_root=f"{work}/table", log_root=f"{work}/log",
+        run_id=NEW_RUN, now=RUN_CLOCK, min_rows=MIN_ROWS, max_minutes=LONGEST_RUN_MINUTES,
+    ).log
+
+
 def export_run_job_log(spark: SparkSession, folder: str) -> DataFrame:
     """The job log as the export run leaves it (a new version; the input is untouched)."""
     return _export(spark, folder, "export-log").log
@@ -403,7 +429,7 @@ def capture_raw_window(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the raw staged slices of the capture window aside; the copy."""
     root = new_work_dir(spark, "capture")
     capture_raw(_staged(spark, folder), root, CAPTURE_DATE, CAPTURE_FROM_HOUR, CAPTURE_TO_HOUR)
-    return spark.read.parquet(root)
+    return read_written(_staged(spark, folder), root)
 
 
 def _capture_replay(spark: SparkSession, folder: str, variant: str) -> DataFrame:
@@ -427,15 +453,15 @@ def replay_capture_raw_ctmap(spark: SparkSession, folder: str) -> DataFrame:
 def capture_and_replay_window(spark: SparkSession, folder: str) -> DataFrame:
     """The schema experiment: capture four hours and replay them with both variants.
 
-    Returns the raw-ctmap replay with the parsed map alongside, per row.
+    Returns the rows of both replays with their ``variant``; the one that keeps the
+    targeting map's text has it in ``ctmap_text``.
     """
-    work = new_work_dir(spark, "experiment")
-    staged = _staged(spark, folder)
+    work, staged = new_work_dir(spark, "experiment"), _staged(spark, folder)
     capture_raw(staged, f"{work}/capture", CAPTURE_DATE, CAPTURE_FROM_HOUR, CAPTURE_TO_HOUR)
-    replay(spark, f"{work}/capture", f"{work}/parsed", PARSED)
-    replay(spark, f"{work}/capture", f"{work}/raw", RAW_CTMAP)
-    raw = spark.read.parquet(f"{work}/raw")
-    return raw.withColumn("ctmap_parsed", HF.parse_json_multimap(F.col("ctmap")))
+    captured = read_written(staged, f"{work}/capture")
+    parsed, raw = (replay(spark, f"{work}/capture", f"{work}/{v}", v, captured=captured) for v in (PARSED, RAW_CTMAP))
+    raw = raw.withColumnRenamed("ctmap", "ctmap_text").withColumn("variant", F.lit(RAW_CTMAP))
+    return parsed.withColumn("variant", F.lit(PARSED)).unionByName(raw, allowMissingColumns=True)
 
 
 def read_one_staged_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,6 +475,8 @@ def read_one_staged_slice(spark: SparkSession, folder: str) -> DataFrame:
         staged.select(*_PART_KEYS, F.coalesce(in_window, F.lit(False)).alias("w")).distinct()
         .orderBy(F.col("w").desc(), *_PART_KEYS).first()
     )
+    if pick is None:
+        return staged.drop(*_PART_KEYS)
     for key, value in zip(_PART_KEYS, pick):
         staged = staged.where(F.col(key) == F.lit(value))
     write_staging_area(staged, root)
@@ -521,6 +549,65 @@ def overwrite_hours_job(spark: SparkSession, folder: str) -> DataFrame:
         S.PART_DATE, S.PART_HOUR, "path", "rows", F.coalesce("source", F.lit("warehouse")).alias("source"))
 
 
+def staged_rerun_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours staged by several runs: each run's rows, and how many it lacks of what the runs have together."""
+    return rerun_diff(_staged(spark, folder))
+
+
+def restore_hours_from_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild output hours from everything that runs staged of them; a few columns of every restored row."""
+    rows = whole_slices(_staged(spark, folder)).withColumnsRenamed({S.PART_DATE: S.LOG_DATE, S.PART_HOUR: S.LOG_HOUR})
+    restored = write_conformed(rows, new_work_dir(spark, "restored"))
+    return restored.select(S.PART_DATE, S.PART_HOUR, "Time", "KeyPart", "LineItemId", "impressions", "revenue")
+
+
+def clean_staging_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay the staged extracts out as a staging area and delete those that no unfinished export needs."""
+    area = StagingArea(spark)
+    area.write(_staged(spark, folder))
+    return area.clean(_log(spark, folder))
+
+
+# --- delivery ------------------------------------------------------------------
+
+
+def hourly_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery per hour and ad unit, written as a table whose hours can be replaced one by one."""
+    return upkeep.refresh_delivery(_events(spark, folder), new_work_dir(spark, "delivery"))
+
+
+def reader_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per reader session, with its pages, entry page, times and revenue."""
+    return D.reader_sessions(_events(spark, folder))
+
+
+def line_item_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users saw each line item once, twice and so on."""
+    return D.line_item_frequency(_events(spark, folder))
+
+
+def targeting_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each targeting key and value brings."""
+    return D.targeting_values(_events(spark, folder))
+
+
+def page_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """What each article earns, however its address was written."""
+    return D.page_revenue(_events(spark, folder))
+
+
+def ab_test_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per session of each group of a site experiment, with standard errors."""
+    return D.ab_test(_events(spark, folder))
+
+
+def erase_readers(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the whole log, then erase every reader who restricted the use of their data; rows erased and kept per hour."""
+    events, root = _events(spark, folder), new_work_dir(spark, "erasure")
+    asked = events.where("SERVINGRESTRICTION = 'Restricted data processing'").select("USERID")
+    return upkeep.erase_readers(write_conformed(events, root), root, asked)
+
+
 # --- streaming -----------------------------------------------------------------
 
 
@@ -532,7 +619,7 @@ def stream_conform_staged_files(spark: SparkSession, folder: str) -> DataFrame:
     q = stream_conform_staged(spark, folder, schema, f"{work}/table", f"{work}/checkpoint",
                               file_glob=f"{STAGED}.parquet")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/table")
+    return read_written(conform_staged(spark, folder), f"{work}/table")
 
 
 def stream_export_new_loads(spark: SparkSession, folder: str) -> DataFrame:

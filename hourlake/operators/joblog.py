@@ -284,6 +284,22 @@ def close_run(
     return log.select(*[(values[c] if c in values else _c(c)).alias(c) for c in LOG_COLUMNS])
 
 
+def expire_runs(log: DataFrame, now: dt.datetime | Column, max_minutes: int) -> DataFrame:
+    """Release the unfinished rows of runs that can't be alive any more.
+
+    A run is dead when the earliest start of all its rows lies more than
+    ``max_minutes`` before ``now``, or when it has none.  Rows without an owner are
+    judged by their own start.  Done rows and completion times stay.
+    """
+    before = _ts(now) - F.make_interval(mins=F.lit(max_minutes))
+    runs = log.where(_c(OWNER).isNotNull()).groupBy(_c(OWNER).alias("run")).agg(F.min(STARTED_AT).alias("began"))
+    dead = runs.where(_c("began").isNull() | (_c("began") < before)).withColumn(_HIT, F.lit(True))
+    marked = log.join(dead.select("run", _HIT), _c(OWNER) == _c("run"), "left")
+    left_over = _c(OWNER).isNull() & _true(_c(STARTED_AT) < before)
+    gone = (_true(_c(_HIT)) | left_over) & ~_true(_c(STATUS) == F.lit(DONE))
+    return _assign(marked, gone, {c: F.lit(None).cast(LOG_SCHEMA[c].dataType) for c in (OWNER, STARTED_AT, STATUS)})
+
+
 TRANSITIONS = ("claim", "start", "complete", "release")
 
 

@@ -10,6 +10,10 @@ text, number formatting) are checked against a brute-force parser instead.
 from __future__ import annotations
 
 from hourlake import spec as S
+from hourlake.operators.delivery import HOURLY_DELIVERY_SQL, LINE_ITEM_FREQUENCY_SQL, PAGE_REVENUE_SQL, READER_SESSIONS_SQL
+from hourlake.operators.staged_runs import RERUN_DIFF_SQL, WHOLE_SLICES_SQL
+from hourlake.plans.upkeep import ERASED_READERS_SQL
+from hourlake.sources.staging import CLEANED_EXTRACTS_SQL
 
 _NEW = "'jr_0000000000000000000000000000000000000000000000000000000000000001'"
 _IN_PROGRESS = "'jr_9c360bb9ac72d24dbd1b903a315a85a29e3b5db454ee0115ff6c953b786b22cd'"
@@ -277,6 +281,34 @@ FROM plan p LEFT JOIN counts c ON c.data_date = p.data_date AND c.data_hour = p.
 """
 
 
+_BEGAN = "TIMESTAMP '2024-04-14 09:00:00'"
+RECOVER_DEAD_RUNS_SQL = f"""
+WITH began AS (SELECT processor_job_id AS run, min(process_started_at) AS first FROM main.export_job_log
+               WHERE processor_job_id IS NOT NULL GROUP BY ALL),
+marked AS (SELECT l.*, l.status IS DISTINCT FROM 'Done' AND coalesce(
+             CASE WHEN run IS NULL THEN l.process_started_at < {_BEGAN} ELSE first IS NULL OR first < {_BEGAN} END, false) AS dead
+           FROM main.export_job_log l LEFT JOIN began ON run = l.processor_job_id),
+export_job_log AS (
+  SELECT data_date, data_hour, row_count, CASE WHEN NOT dead THEN process_started_at END AS process_started_at,
+    process_completed_at, CASE WHEN NOT dead THEN processor_job_id END AS processor_job_id,
+    CASE WHEN NOT dead THEN status END AS status FROM marked),
+""" + export_run_sql().strip().removeprefix("WITH") + EXPORT_LOG_SELECT
+
+EXPORT_LOG_VERSIONS_SQL = f"""
+WITH blocked AS (SELECT DISTINCT data_date, data_hour FROM export_job_log WHERE {_BLOCKING}),
+c AS (SELECT l.*, {_CLAIMABLE} AS c, b.data_date IS NOT NULL AS b
+      FROM export_job_log l LEFT JOIN blocked b ON b.data_date = l.data_date AND b.data_hour = l.data_hour),
+final AS ({EXPORT_RUN_JOB_LOG_SQL})
+SELECT 1 AS version, data_date, data_hour, row_count, CASE WHEN c THEN {_NOW} ELSE process_started_at END AS process_started_at,
+  process_completed_at, CASE WHEN c THEN {_NEW} ELSE processor_job_id END AS processor_job_id,
+  CASE WHEN c THEN 'Started' ELSE status END AS status FROM c
+UNION ALL SELECT 2, data_date, data_hour, row_count, CASE WHEN c AND b THEN NULL WHEN c THEN {_NOW} ELSE process_started_at END,
+  process_completed_at, CASE WHEN c AND b THEN NULL WHEN c THEN {_NEW} ELSE processor_job_id END,
+  CASE WHEN c AND b THEN NULL WHEN c THEN 'Running' ELSE status END FROM c
+UNION ALL SELECT 3, * FROM final
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to its SQL statement."""
     return {
@@ -314,4 +346,14 @@ def oracle_queries() -> dict[str, str]:
         "export_lag_report": EXPORT_LAG_REPORT_SQL,
         "check_extract_columns": CHECK_EXTRACT_COLUMNS_SQL,
         "export_dry_run": EXPORT_DRY_RUN_SQL,
+        "recover_dead_runs": RECOVER_DEAD_RUNS_SQL,
+        "export_log_versions": EXPORT_LOG_VERSIONS_SQL,
+        "staged_rerun_diff": RERUN_DIFF_SQL,
+        "restore_hours_from_staging": WHOLE_SLICES_SQL,
+        "clean_staging_area": CLEANED_EXTRACTS_SQL,
+        "hourly_delivery_summary": HOURLY_DELIVERY_SQL,
+        "reader_sessions": READER_SESSIONS_SQL,
+        "line_item_frequency": LINE_ITEM_FREQUENCY_SQL,
+        "page_revenue": PAGE_REVENUE_SQL,
+        "erase_readers": ERASED_READERS_SQL,
     }

@@ -39,6 +39,7 @@ from hourlake.sources.lake import (
     capture_raw,
     overwrite_partitions,
     partition_manifest,
+    read_written,
 )
 from hourlake.sources.staging import read_staging_area, stage_extract
 
@@ -115,6 +116,11 @@ def find_log_version(spark: SparkSession, log_root: str, run_id: str) -> str | N
     return _attempts(spark, log_version_path(log_root, run_id))[0]
 
 
+def find_claimed_log(spark: SparkSession, log_root: str, run_id: str) -> str | None:
+    """Folder of the log as a run claimed its slices, or None if it found none."""
+    return _attempts(spark, log_version_path(log_root, run_id) + ".claimed")[0]
+
+
 def find_started_log(spark: SparkSession, log_root: str, run_id: str) -> str | None:
     """Folder of the log as a run wrote it before its first event row, or None; a stopped run resumes from it."""
     return _attempts(spark, log_version_path(log_root, run_id) + ".started")[0]
@@ -175,8 +181,8 @@ def write_conformed(
     variant: str = PARSED,
     row_check: RowCheck | None = None,
     balance: bool = True,
-) -> None:
-    """Conform event rows and replace their hours in the output table.
+) -> DataFrame:
+    """Conform event rows, replace their hours in the output table and return that table.
 
     With ``balance`` the raw rows are rebalanced by slice first: adaptive
     execution sizes each hour's files and splits a hot hour over several
@@ -189,7 +195,9 @@ def write_conformed(
         rows = events.hint("rebalance", S.LOG_DATE, S.LOG_HOUR)
     else:
         rows = events.sortWithinPartitions(S.LOG_DATE, S.LOG_HOUR)
-    overwrite_partitions(_output_rows(rows, layout, variant, row_check), output_root, balance=False)
+    out = _output_rows(rows, layout, variant, row_check)
+    overwrite_partitions(out, output_root, balance=False)
+    return read_written(out, output_root)
 
 
 def _output_rows(events: DataFrame, layout: S.LayoutSpec, variant: str, row_check: RowCheck | None) -> DataFrame:
@@ -289,8 +297,9 @@ def export_pending(
     ``record_failed`` writes the failed slices and their errors beside the log
     version, before it (see ``find_failed_hours``).
 
-    The claim is written before the first event row, so a run that dies leaves
-    its slices marked as running (see ``find_started_log``).
+    The log is written as it is claimed and again as it is started, before the first event
+    row, so other runs see the slices taken and a run that dies leaves them
+    marked as running (see ``find_claimed_log`` and ``find_started_log``).
     """
     now = now or dt.datetime.now().replace(microsecond=0)
     # A wrong variant or an extract lacking declared columns fails the run at
@@ -299,15 +308,16 @@ def export_pending(
     claimed = job_log if resume else L.claim(job_log, run_id, now, min_rows)
     mine, blocked = plan_run(claimed, run_id, resume)
     runnable = [s for s in mine if s not in set(blocked)]
+    if mine:
+        versions = {} if resume else {"claimed": ([], [])}
+        for name, (running, back) in (versions | {"started": (runnable, blocked)}).items():
+            version = L.close_run(job_log, run_id, now, running, [], back, min_rows, resume)
+            version.write.parquet(_attempts(spark, f"{log_version_path(log_root, run_id)}.{name}")[1])
+
     counts = count_slice_rows(events, runnable)
     empty = [s for s in runnable if counts.get(s, 0) == 0]
     to_write = [s for s in runnable if counts.get(s, 0) > 0]
 
-    if to_write:
-        idle = sorted(set(mine) - set(to_write))
-        started = L.close_run(job_log, run_id, now, to_write, [], idle, min_rows, resume)
-        started.write.parquet(_attempts(spark, log_version_path(log_root, run_id) + ".started")[1])
-
     source = events
     if stage_root is not None and to_write:
         stage_extract(select_hours(events, to_write), stage_root, run_id, layout, stage_file_bytes)
@@ -370,6 +380,20 @@ def export_pending(
     )
 
 
+def export_after_recovery(
+    spark: SparkSession, events: DataFrame, job_log: DataFrame, *, log_root: str, run_id: str, now: dt.datetime,
+    max_minutes: int, **kwargs,
+) -> ExportOutcome:
+    """Free the hours that dead runs hold, then export them with the other waiting hours.
+
+    The log without dead runs is a version of its own, which the export continues.
+    """
+    alive = L.expire_runs(job_log, now, max_minutes)
+    path = _attempts(spark, log_version_path(log_root, run_id) + ".recovered")[1]
+    alive.write.parquet(path)
+    return export_pending(spark, events, spark.read.parquet(path), log_root=log_root, run_id=run_id, now=now, **kwargs)
+
+
 def next_run_id(run_id: str) -> str:
     """A new run id derived from the previous one (``jr_`` and 64 hex digits)."""
     return "jr_" + hashlib.sha256(run_id.encode()).hexdigest()

@@ -138,6 +138,21 @@ def write_sized(
     return cap
 
 
+def read_written(df: DataFrame, root: str) -> DataFrame:
+    """The table that ``df`` was written to, also if ``df`` had no rows and so left no file."""
+    return df.sparkSession.read.schema(df.schema).parquet(root)
+
+
+def clear_hours(table: DataFrame, root: str, slices: Sequence[tuple[dt.date, int]]) -> None:
+    """Leave the listed hours of a ``date=/hour=`` table without rows; ``table`` gives its columns.
+
+    Overwriting by partition can't do that, since it replaces only hours with new rows.
+    """
+    none = table.drop(S.PART_DATE, S.PART_HOUR).where(F.lit(False)).coalesce(1)
+    for date, hour in slices:
+        none.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{partition_path(date, hour)}")
+
+
 def read_partitions(spark: SparkSession, root: str, relative_paths: Sequence[str]) -> DataFrame:
     """Read only the named partition folders of a table (partition columns kept).
 
@@ -157,7 +172,7 @@ def partition_manifest(
     those partition folders.
     """
     if slices is None:
-        table = spark.read.parquet(root)
+        table = spark.read.schema(f"{S.PART_DATE} date, {S.PART_HOUR} int").parquet(root)
     else:
         table = read_partitions(spark, root, [partition_path(d, h) for d, h in slices])
         table = table.where(in_slices(slices, S.PART_DATE, S.PART_HOUR))
@@ -170,7 +185,7 @@ def partition_manifest(
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Written files with their size and row count (from the file metadata column)."""
-    table = spark.read.parquet(root)
+    table = spark.read.schema(f"{S.PART_DATE} date").parquet(root)  # also of a table without rows
     return table.groupBy(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")
     ).agg(F.count(F.lit(1)).alias("rows"))
