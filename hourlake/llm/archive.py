@@ -31,6 +31,8 @@ from hourlake.llm.frames import materialize
 SHARED_BYTES = 1000
 LEVEL = 3
 PIECE = 1 << 20
+#: Compressed size from which on an archive takes no more records.
+ARCHIVE_BYTES = 1 << 30
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -51,23 +53,34 @@ def plan_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     return rows.join(shared, "digest", "left").select("page_id", "url", "payload", "digest", refers.alias("refers_to"))
 
 
-def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
-    """Write one archive per partition under ``folder``; returns their paths.  ``date`` is the crawl's time."""
+def write_archives(
+    records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES
+) -> DataFrame:
+    """Write the archives of each partition under ``folder``; returns their paths, in as many partitions.
+
+    A new archive begins where one has reached ``ARCHIVE_BYTES``.  ``date`` is the crawl's
+    time.  Without rows nothing is written.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
-        path, out = f"{root}/{uuid.uuid4().hex}.warc.gz", None
+        paths, out = [], None
         for batch in batches:
             for i in range(batch.num_rows):
                 if out is None:
-                    out, pack = store.open_output_stream(path, compression=None), zlib.compressobj(LEVEL, wbits=31)
+                    paths.append(f"{root}/{uuid.uuid4().hex}.warc.gz")
+                    out, pack = store.open_output_stream(paths[-1], compression=None), zlib.compressobj(LEVEL, wbits=31)
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 for part in _record(row, date):
                     out.write(pack.compress(part))
+                if out.tell() >= archive_bytes:
+                    out.write(pack.flush())
+                    out.close()
+                    out = None
         if out is not None:
             out.write(pack.flush())
             out.close()
-            yield pa.record_batch([pa.array([path])], ["path"])
+        yield pa.record_batch([pa.array(paths, pa.string())], ["path"])
 
     return materialize(records.mapInArrow(write, "path string"))
 
@@ -75,7 +88,8 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite archives with one gzip member per record; returns path, index (its path) and records.
 
-    ``archives`` names gzipped archives, of one member or many, in its column ``path``.
+    ``archives`` names gzipped archives, of one member or many, in its column ``path``; a
+    task rewrites those of one partition.
     An index line holds a record's offset, its compressed length and its id.
     """
 
@@ -107,8 +121,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                         offset, count = end, count + 1
                 yield pa.record_batch([pa.array([path]), pa.array([path + ".index"]), pa.array([count])], ["path", "index", "records"])
 
-    spread = archives.repartition(F.col("path"))
-    return materialize(spread.mapInArrow(rewrite, "path string, index string, records bigint"))
+    return materialize(archives.mapInArrow(rewrite, "path string, index string, records bigint"))
 
 
 def read_records(archives: DataFrame, folder: str) -> DataFrame:
@@ -134,7 +147,7 @@ def read_records(archives: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, RECORD)
 
     kind = "page_id bigint, record_type string, url string, refers_to bigint, payload binary, payload_bytes bigint, payload_digest string"
-    return archives.repartition(F.col("path")).mapInArrow(read, kind)
+    return archives.mapInArrow(read, kind)
 
 
 RECORD = pa.schema([

@@ -43,6 +43,9 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     least = around.groupBy("node").agg(F.min("near").alias("least")).select(
         "node", F.least("node", "least").alias("least")
     )
+    if larger:
+        # Written first, so that Spark can split the join at a node with very many neighbours.
+        least = materialize(least)
     moved = around.join(least, "node")
     if larger:
         # One row per edge at most; the next step removes what is repeated.

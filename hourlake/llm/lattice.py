@@ -6,8 +6,8 @@ two shifted copies of D8; a vector is filed under the nearest point of either co
 own cell and a neighbouring one.  Vectors that share a cell are compared by cosine.
 
 Equal vectors are compared once and count as often as they occur.  A cell with many
-vectors is split into blocks that meet pairwise in tasks of their own.  Tasks return one
-row per vector, never the pairs.
+vectors is split into blocks that meet pairwise.  Cells are dealt over groups of a fixed size,
+each compared by one task.  Tasks return one row per vector and cell, never the pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ TABLES = 6
 #: Length of the lattice's unit, against unit vectors projected to eight dimensions.
 CELL = 1.1
 BLOCK = 1024
+#: Rows that one task compares at a time, about.
+TOGETHER = 16_384
 
 
 def linked_vectors(df: DataFrame, row_id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -50,7 +52,8 @@ def linked_vectors(df: DataFrame, row_id: str = "vec_id", vector: str = "embeddi
     )
     filed = materialize(once.select("key", "label", "copies", "vector", _cells()("vector").alias("cells")))
     places = filed.select("key", "label", F.explode("cells").alias("cell"))
-    busy = places.groupBy("label", "cell").agg(F.count("*").alias("n")).where("n > 1")
+    # Written first, so that Spark can split the join where a cell is very full.
+    busy = materialize(places.groupBy("label", "cell").agg(F.count("*").alias("n")).where("n > 1"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     members = (
         places.join(busy, ["label", "cell"])
@@ -58,9 +61,12 @@ def linked_vectors(df: DataFrame, row_id: str = "vec_id", vector: str = "embeddi
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("key", "cell", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
     )
+    # A vector of a cell with b blocks is in b of its groups.
+    rows_in_all = busy.agg(F.sum(F.col("n") * F.ceil(F.col("n") / BLOCK))).first()[0] or 0
+    group = F.pmod(F.xxhash64("label", "cell", "one", "two"), F.lit(int(rows_in_all) // TOGETHER + 1))
     found = materialize(
         members.join(filed, "key")
-        .groupBy("label", "cell", "one", "two")
+        .groupBy(group.alias("group"))
         .applyInArrow(_compare, "key binary, links bigint, root binary")
         .groupBy("key", "root").agg(F.sum("links").alias("links"))
     )
@@ -117,36 +123,50 @@ def _cells():
 
 
 def _compare(group: pa.Table) -> pa.Table:
-    """Links within one cell, or between two blocks of it: per vector their number and a linked root."""
-    names = ["key", "links", "root"]
-    kinds = pa.schema([("key", pa.binary()), ("links", pa.int64()), ("root", pa.binary())])
-    lengths = group["vector"].combine_chunks().value_lengths().to_numpy()
-    if len(set(lengths)) > 1:
-        return pa.concat_tables([_compare(group.filter(pa.array(lengths == n))) for n in set(lengths)])
-    group = group.sort_by("key")
+    """Links within cells, or between two blocks of a cell: per vector and cell their number and a linked root."""
+    sizes = group["vector"].combine_chunks().value_lengths().to_numpy()
+    found = [_links(group.filter(pa.array(sizes == size))) for size in np.unique(sizes)]  # vectors of one label may differ in length
+    keys = pa.concat_tables([table.select(["key"]) for table, *_ in found])["key"]
+    first = np.cumsum([0, *[len(table) for table, *_ in found]])
+    row = np.concatenate([at + rows for at, (_, rows, _, _) in zip(first, found)])
+    root = np.concatenate([at + roots for at, (_, _, _, roots) in zip(first, found)])
+    links = np.concatenate([links for _, _, links, _ in found])
+    return pa.table([keys.take(pa.array(row)), pa.array(links), keys.take(pa.array(root))], ["key", "links", "root"])
+
+
+def _links(group: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """The group in order of cells, and of each vector with links: its row, their number and the row of a linked root."""
+    group = group.sort_by([(name, "ascending") for name in ("label", "cell", "one", "two", "key")])
     x = matrix(group["vector"])
     x /= np.linalg.norm(x, axis=1)[:, None]
-    part, cell = group["part"].to_numpy(), group["cell"][0].as_py()
-    near = x @ x.T >= COSINE
-    if group["one"][0].as_py() != group["two"][0].as_py():
-        near &= part[:, None] != part
-    np.fill_diagonal(near, False)
-    a, b = np.nonzero(near)
-    cells = np.stack(group["cells"].to_numpy())
-    # Two vectors may share several cells; the link counts in the smallest of them.
-    shared = np.where(cells[a] == cells[b], cells[a], np.iinfo(np.int64).max).min(axis=1)
-    counted = shared == cell
-    a, b = a[counted], b[counted]
-    if not len(a):
-        return kinds.empty_table()
-    links = np.bincount(a, group["copies"].to_numpy()[b], len(x)).astype(np.int64)
-    root = np.arange(len(x))
-    while True:
-        new = root.copy()
-        np.minimum.at(new, a, root[b])
-        new = new[new]
-        if (new == root).all():
-            break
-        root = new
-    some, keys = np.flatnonzero(links), group["key"].combine_chunks()
-    return pa.table([keys.take(pa.array(some)), pa.array(links[some]), keys.take(pa.array(root[some]))], names)
+    label, cell, one, two, part = (group[name].to_numpy() for name in ("label", "cell", "one", "two", "part"))
+    cells, copies = np.stack(group["cells"].to_numpy()), group["copies"].to_numpy()
+    new = np.ones(len(x) + 1, bool)
+    new[1:-1] = (np.diff(cell) != 0) | (label[1:] != label[:-1]) | (np.diff(one) != 0) | (np.diff(two) != 0)
+    edges = np.flatnonzero(new)
+    rows, links, roots = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        own = slice(begin, end)
+        near = np.triu(x[own] @ x[own].T >= COSINE, 1)
+        if one[begin] != two[begin]:
+            near &= part[own][:, None] != part[own]
+        a, b = np.nonzero(near)
+        if not len(a):
+            continue
+        a, b = a + begin, b + begin
+        # Two vectors may share several cells; the link counts in the smallest of them.
+        shared = np.where(cells[a] == cells[b], cells[a], np.iinfo(np.int64).max).min(axis=1)
+        a, b = a[shared == cell[begin]] - begin, b[shared == cell[begin]] - begin
+        a, b = np.append(a, b), np.append(b, a)
+        count = np.bincount(a, copies[own][b], end - begin).astype(np.int64)
+        root = np.arange(end - begin)
+        while True:
+            least = root.copy()
+            np.minimum.at(least, a, root[b])
+            least = least[least]
+            if (least == root).all():
+                break
+            root = least
+        some = np.flatnonzero(count)
+        rows.append(some + begin), links.append(count[some]), roots.append(root[some] + begin)
+    return group, np.concatenate(rows), np.concatenate(links), np.concatenate(roots)

@@ -74,7 +74,8 @@ def near_copy_classes(
         both = pairs.join(left, "a").join(right, "b")
         return both.where(_alike(*[c + x for x in "ab" for c in bag]) >= similarity).select("a", "b")
 
-    leaders = members.groupBy("band").agg(F.max("place").alias("leader"))
+    # Written first, so that Spark can split the join at a band with very many texts.
+    leaders = materialize(members.groupBy("band").agg(F.max("place").alias("leader")))
     central = members.join(leaders, "band").where(F.col("place") != F.col("leader"))
     found = components(links(central.select(F.col("text_key").alias("a"), F.col("leader.text_key").alias("b")).distinct()))
     members = _still_apart(members, found.toDF("text_key", "component"))

@@ -64,7 +64,8 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH, seed: int = SEED)
     reach, windows, cut = _functions(length, seed)
     keyed = texts.select(text_key(F.col("text")).alias("text_key"), "text")
     anchors = keyed.select("text_key", F.explode(reach("text")).alias("a")).select("text_key", "a.*")
-    shared = (
+    # Written first, so that Spark can split the join at an anchor that very many texts share.
+    shared = materialize(
         anchors.groupBy("anchor")
         .agg(F.count("*").alias("seen"), (F.min("reach") != F.max("reach")).alias("differ"))
         .where("seen > 1")

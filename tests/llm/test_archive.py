@@ -33,6 +33,17 @@ def test_round_trip(spark, scratch):
             assert record.startswith(b"WARC/1.1\r\n") and name.strip().encode() in record and record.endswith(b"\r\n\r\n")
 
 
+def test_archives_are_cut_at_a_size_and_handled_by_a_task_each(spark, scratch):
+    pages = spark.range(0, 60, 1, 6).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(cast(id AS string), 512), 200) AS html")
+    records = plan_records(pages).repartition(6)
+    made = normalise_archives(write_archives(records, scratch), scratch)
+    assert made.count() == made.rdd.getNumPartitions() == 6
+    busy = made.rdd.mapPartitions(lambda rows: [len(list(rows))]).collect()
+    assert busy == [1] * 6 and sum(r.records for r in made.collect()) == 60
+    small = write_archives(records.coalesce(1), scratch, archive_bytes=1)
+    assert small.count() > 1 and read_records(normalise_archives(small, scratch), scratch).count() == 60
+
+
 def test_no_pages(spark, scratch):
     none = spark.createDataFrame([], KIND)
     made = normalise_archives(write_archives(plan_records(none), scratch), scratch)

@@ -1,5 +1,6 @@
 import numpy as np
 
+from hourlake.llm import nearest as nearest_module
 from hourlake.llm.lattice import decode, linked_vectors
 from hourlake.llm.nearest import nearest
 
@@ -36,6 +37,37 @@ def test_nearest_finds_what_brute_force_finds(spark):
     assert found / (20 * len(asked)) >= 0.9
 
 
+def clustered(rng, n, size=32, clusters=40):
+    """Vectors of one length around common centres."""
+    centre = rng.normal(size=(clusters, size))
+    x = centre[rng.integers(0, clusters, n)] + rng.normal(size=(n, size)) * 0.12
+    return x / np.linalg.norm(x, axis=1)[:, None]
+
+
+def test_larger_tables_of_clusters_are_searched_in_part(spark, monkeypatch):
+    """Queries skip most regions of clustered vectors, and still find nine in ten neighbours."""
+    monkeypatch.setattr(nearest_module, "ROWS_PER_TASK", 500)
+    x = clustered(np.random.default_rng(3), 16_000)
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(4)
+    asked = np.arange(0, len(x), 80)
+    got = {}
+    for r in nearest(data, data.where("vec_id % 80 = 0"), k=10).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    score = x[asked] @ x.T
+    score[np.arange(len(asked)), asked] = -np.inf
+    want = np.argsort(-score, axis=1)[:, :10]
+    assert sum(len(got[i] & set(w.tolist())) for i, w in zip(asked.tolist(), want)) >= 0.9 * want.size
+
+    longest = (x**2).sum(axis=1).max()
+    points = nearest_module._project(x, longest)
+    space = nearest_module.Space(longest, nearest_module._fit(data.toDF("id", "vector"), len(x), longest))
+    region = space.region(points)
+    space.boxes = {int(r): np.stack([points[region == r].min(axis=0), points[region == r].max(axis=0)]) for r in np.unique(region)}
+    regions, gap = space.gaps(x[asked] @ nearest_module._directions(32)[:-1])
+    reach = nearest_module._reach(x[asked], np.sort(score, axis=1)[:, -10], longest)
+    assert len(regions) == 32 and (gap <= reach[:, None]).mean() < 0.5
+
+
 def test_few_rows_and_none(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 1), (1, [2.0, 0.0], 1), (None, [1.0, 1.0], 1)], KIND)
     assert [tuple(r) for r in nearest(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1, 2.0)]
@@ -59,6 +91,20 @@ def test_links_and_components(spark):
     assert got[2999].component_id == min(np.flatnonzero(near[2999])) and got[2999].n_links >= 99
 
 
+def test_near_but_unequal_vectors_are_linked(spark):
+    """Pairs at a cosine of 0.98 to 0.99, each linked to nothing else."""
+    rng = np.random.default_rng(12)
+    x, side = (v / np.linalg.norm(v, axis=1)[:, None] for v in rng.normal(size=(2, 3000, 64)))
+    side -= (side * x).sum(axis=1)[:, None] * x
+    cosine = rng.uniform(0.9802, 0.99, (3000, 1))
+    other = cosine * x + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side, axis=1)[:, None]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([x, other]))]
+    got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    linked = [r for r in got if r.n_links]
+    assert all(r.n_links == 1 and r.component_id == r.vec_id % 3000 for r in linked)
+    assert len(linked) >= 0.98 * len(rows)
+
+
 def test_decoded_points_are_nearest_in_the_lattice():
     points = np.random.default_rng(1).normal(size=(50, 8)) * 2
     whole, half = decode(points) / 2
