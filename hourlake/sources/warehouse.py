@@ -16,8 +16,12 @@ from hourlake.sources.tables import table_path
 
 
 def scan_query(spark: SparkSession, url: str, query: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Result of ``query`` run by the database at JDBC ``url``."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    """Result of ``query`` run by the database at JDBC ``url``.
+
+    One task reads it all, unless ``options`` split it: ``partitionColumn``, ``lowerBound``,
+    ``upperBound`` and ``numPartitions`` make the database answer once for each range of that column.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"({query}) scanned")
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
