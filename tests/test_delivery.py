@@ -1,4 +1,3 @@
-import datetime as dt
 import glob
 import os
 import statistics
@@ -9,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourlake import jobs
-from hourlake import spec as S
 from hourlake.functions import parse_json_list
 from hourlake.operators.delivery import hourly_delivery, targeting_values
 from hourlake.operators.hours import in_slices
