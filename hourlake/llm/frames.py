@@ -21,6 +21,15 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def grouped(df: DataFrame, keys: list[str], *values: Column) -> DataFrame:
+    """One row per combination of ``keys``, to be joined to the rows of ``df`` again.
+
+    Spark can't split a join at a hot key where one side comes straight from a grouping by the same
+    keys.  Grouping by one struct makes it shuffle the few groups once more, and then it can.
+    """
+    return df.groupBy(F.struct(*keys).alias("key")).agg(*values).select("key.*", "*").drop("key")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's shared checkpoint folder and continue from there."""
     shared_dir(df.sparkSession)

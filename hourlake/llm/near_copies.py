@@ -7,6 +7,8 @@ with frequencies counted over all documents.
 Counting takes the shingles, packed in arrays, to where all documents with the same one
 meet, and the frequencies back to the texts.  Only shingles of several documents
 return: the others are in no other text, so their weight is all that matters of them.
+A shingle common in a block of texts travels as one entry with its number of texts, so
+a shingle of every document is counted from a few entries a block.
 
 Improved consistent weighted sampling draws ``BANDS * ROWS`` shingles from each text
 so that two texts draw the same one with a probability equal to their weighted
@@ -22,12 +24,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from hourlake.llm.frames import free_name, materialize, text_key
+from hourlake.llm.frames import free_name, grouped, materialize, text_key
 from hourlake.llm.graph import components
 from hourlake.llm.words import Words, blocks, byte_codes, lists, mix
 
@@ -42,7 +45,11 @@ SLACK = 1e-6
 #: Bytes of text whose shingles are counted together.
 COUNTED_BYTES = 8 << 20
 #: Texts are numbered with 16 bits within the block that their frequencies return to.
-BLOCK_TEXTS = 1 << 16
+BLOCK_TEXTS = (1 << 16) - 1
+#: In place of a text's number: the entry stands for all texts of its block with the shingle, and its count is theirs.
+SEVERAL = BLOCK_TEXTS
+#: Texts of a block that share a shingle before they are counted as one entry.
+FOLDED_TEXTS = 8
 
 
 def near_copy_classes(
@@ -60,7 +67,7 @@ def near_copy_classes(
     texts = materialize(keyed.groupBy("text_key").agg(F.min("id").alias("first_id")))
     bags = materialize(weighted_shingles(keyed, similarity).dropDuplicates(["text_key"]))
     members = bags.select("text_key", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = grouped(members, ["band"], F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(shared, "band"))
     shares = members.groupBy("text_key").agg(F.sum("n").alias("shares"))
     members = materialize(
@@ -124,7 +131,7 @@ def _rare_parts(bags: DataFrame, similarity: float) -> DataFrame:
     found = bags.select("text_key", "whole", F.explode(F.arrays_zip("shingles", "weights")).alias("one")).select(
         "text_key", "whole", F.col("one.shingles").alias("shingle"), F.col("one.weights").alias("weight")
     )
-    frequency = found.groupBy("shingle").agg(F.count("*").alias("texts"))
+    frequency = grouped(found, ["shingle"], F.count("*").alias("texts"))
     order = Window.partitionBy("text_key").orderBy("texts", "shingle").rowsBetween(0, Window.unboundedFollowing)
     placed = found.join(frequency, "shingle").withColumn("left", F.sum("weight").over(order) + F.col("whole") * SLACK)
     before = 1 - F.col("left") / F.col("whole")
@@ -180,7 +187,8 @@ def weighted_shingles(texts: DataFrame, similarity: float) -> DataFrame:
 def _pack(parts: int):
     """Batch function: the shingles of a block of texts, dealt over ``parts`` by their hash.
 
-    One more row, with a negative ``to``, holds the keys of the texts and their numbers of shingles.
+    Rows with a negative ``to`` stay with the block: one holds the keys of the texts and their numbers
+    of shingles, and one the occurrences of shingles that are common in the block.
     """
 
     def pack(batches):
@@ -196,6 +204,14 @@ def _pack(parts: int):
                 shingles, text, count = (np.concatenate(x) for x in zip(*found))
                 sizes = np.bincount(text, count, minlength=done).astype(np.uint32)
                 yield _rows([-1 - block], [block], [0, done], np.frombuffer(b"".join(keys.to_pylist()), "V16"), counts=sizes)
+                different, at, texts_with = np.unique(shingles, return_inverse=True, return_counts=True)
+                common = texts_with >= FOLDED_TEXTS
+                if common.any():
+                    stay = common[at]
+                    yield _rows([-1 - block], [block], [0, stay.sum()], shingles[stay], text[stay], count[stay])
+                    shingles = np.append(shingles[~stay], different[common])
+                    text = np.append(text[~stay], np.full(common.sum(), SEVERAL, np.uint16))
+                    count = np.append(count[~stay], texts_with[common].astype(np.uint32))
                 to = (shingles.view(np.uint64) >> np.uint64(20)) % np.uint64(parts)
                 order = np.argsort(to, kind="stable")
                 used, edges = np.unique(to[order], return_index=True)
@@ -228,14 +244,14 @@ def _count_documents(table: pa.Table) -> pa.Table:
     if table["to"][0].as_py() < 0:
         return table
     shingles, texts = _joined(table["shingles"], np.int64), _joined(table["texts"], np.uint16)
-    _, at, documents = np.unique(shingles, return_inverse=True, return_counts=True)
-    documents = documents[at]
+    counts = _joined(table["counts"], np.uint32)
+    _, at = np.unique(shingles, return_inverse=True)
+    documents = np.bincount(at, np.where(texts == SEVERAL, counts, 1)).astype(np.int64)[at]
     shared = documents > 1
     ends = np.cumsum([len(x) // 8 for x in table["shingles"].to_pylist()])
     edges = np.append(0, np.cumsum(shared)[ends - 1])
     return pa.Table.from_batches([
-        _rows(table["to"], table["block"], edges, shingles[shared], texts[shared],
-              _joined(table["counts"], np.uint32)[shared], documents[shared])
+        _rows(table["to"], table["block"], edges, shingles[shared], texts[shared], counts[shared], documents[shared])
     ])
 
 
@@ -244,10 +260,20 @@ def _weigh(total: int, similarity: float):
 
     def weigh(table: pa.Table) -> pa.Table:
         own = np.asarray(table["to"]) < 0
-        about, table = table.filter(pa.array(own)), table.filter(pa.array(~own))
+        stayed, table = table.filter(pa.array(own)), table.filter(pa.array(~own))
+        named = pc.equal(pc.binary_length(stayed["texts"]), 0)
+        about, common = stayed.filter(named), stayed.filter(pc.invert(named))
         keys, sizes = _joined(about["shingles"], "V16"), _joined(about["counts"], np.uint32)
         shingles, text = _joined(table["shingles"], np.int64), _joined(table["texts"], np.uint16)
         count, documents = _joined(table["counts"], np.uint32), _joined(table["documents"], np.int64)
+        several = text == SEVERAL
+        order = np.argsort(shingles[several])
+        frequent, frequency = shingles[several][order], documents[several][order]
+        occurring = _joined(common["shingles"], np.int64)
+        shingles = np.append(shingles[~several], occurring)
+        text = np.append(text[~several], _joined(common["texts"], np.uint16))
+        count = np.append(count[~several], _joined(common["counts"], np.uint32))
+        documents = np.append(documents[~several], frequency[np.searchsorted(frequent, occurring)])
         weight = count * (1 + np.log(total / documents))
         # Shingles of one document only.
         alone = (sizes - np.bincount(text, count, minlength=len(keys))) * (1 + np.log(total))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.llm.frames import free_name, materialize, text_key
+from hourlake.llm.frames import free_name, grouped, materialize, text_key
 from hourlake.llm.words import Words, blocks, byte_codes, lists
 
 LENGTH = 35
@@ -88,7 +88,7 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH, seed: int = SEED)
         .select("text_key", F.explode(windows("text", "partly", "copies")).alias("w"))
         .select("text_key", "w.*")
     )
-    again = unsure.groupBy("anchor", "words").agg(F.sum("copies").alias("seen")).where("seen > 1").drop("seen")
+    again = grouped(unsure, ["anchor", "words"], F.sum("copies").alias("seen")).where("seen > 1").drop("seen")
     starts = unsure.join(again, ["anchor", "words"]).groupBy("text_key").agg(F.collect_list("start").alias("starts"))
     return (
         once.join(seeds.select("text_key", "whole"), "text_key", "left")
