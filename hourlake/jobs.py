@@ -601,6 +601,11 @@ def ab_test_report(spark: SparkSession, folder: str) -> DataFrame:
     return D.ab_test(_events(spark, folder))
 
 
+def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many readers any two audience segments share."""
+    return D.segment_overlap(_events(spark, folder))
+
+
 def erase_readers(spark: SparkSession, folder: str) -> DataFrame:
     """Export the whole log, then erase every reader who restricted the use of their data; rows erased and kept per hour."""
     events, root = _events(spark, folder), new_work_dir(spark, "erasure")

@@ -154,6 +154,31 @@ FROM p WHERE page <> '' GROUP BY page
 """
 
 
+def segment_overlap(events: DataFrame) -> DataFrame:
+    """Readers of every two audience segments that share any, how many they share, and that as a part of all readers of either.
+
+    Readers with the same segments are counted together first.  A reader's list is no longer than the
+    number of segments there are, and its pairs are formed one by one, never held together.
+    """
+    seen = events.where("USERID IS NOT NULL").select(
+        "USERID", F.explode(F.array_distinct(parse_json_list(F.col("AUDIENCESEGMENTIDS")))).alias("segment")
+    )
+    readers = seen.groupBy("USERID").agg(F.sort_array(F.collect_set("segment")).alias("segments"))
+    alike = readers.groupBy("segments").agg(F.count("*").alias("readers"))
+    # A segment paired with itself counts all its readers.
+    pairs = alike.select("segments", "readers", F.posexplode("segments").alias("at", "segment_a")).select(
+        "segment_a", F.explode(F.slice("segments", F.col("at") + 1, F.size("segments"))).alias("segment_b"), "readers"
+    )
+    shared = pairs.groupBy("segment_a", "segment_b").agg(F.sum("readers").alias("shared"))
+    own = shared.where("segment_a = segment_b")
+    a = own.select("segment_a", F.col("shared").alias("readers_a"))
+    b = own.select("segment_b", F.col("shared").alias("readers_b"))
+    return shared.where("segment_a != segment_b").join(a, "segment_a").join(b, "segment_b").select(
+        "segment_a", "segment_b", "readers_a", "readers_b", "shared",
+        (F.col("shared") / (F.col("readers_a") + F.col("readers_b") - F.col("shared"))).alias("overlap"),
+    )
+
+
 def ab_test(events: DataFrame) -> DataFrame:
     """Sessions, average revenue and its standard error per experiment group; sessions that saw several groups are one more row.
 

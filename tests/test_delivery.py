@@ -86,6 +86,20 @@ def test_experiment_groups(spark, odd, events):
         assert got[group].standard_error == (None if error is None else pytest.approx(error))
 
 
+def test_segment_overlap(spark, odd, events):
+    readers = defaultdict(set)
+    for user, segments in events.where("USERID IS NOT NULL").select("USERID", parse_json_list(F.col("AUDIENCESEGMENTIDS"))).collect():
+        for segment in segments or []:
+            if segment is not None:
+                readers[segment].add(user)
+    want = {
+        (a, b, len(readers[a]), len(readers[b]), len(readers[a] & readers[b]), len(readers[a] & readers[b]) / len(readers[a] | readers[b]))
+        for a in readers for b in readers if a < b and readers[a] & readers[b]
+    }
+    got = [tuple(r) for r in jobs.segment_overlap(spark, odd).collect()]
+    assert len(got) == len(want) > 20 and set(got) == want
+
+
 def test_cleaning_leaves_needed_extracts_alone_and_can_be_repeated(spark, odd):
     staged, log = load_table(spark, odd, "adlog_staged"), load_table(spark, odd, "export_job_log")
     # One staged extract is made the work of an unfinished run.
