@@ -22,6 +22,8 @@ their rarest shingles, which loses no pair that is alike.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,7 +44,7 @@ ROWS = 3
 GROUPS = 32
 #: Allowance for rounding when weights are compared.
 SLACK = 1e-6
-#: Bytes of text whose shingles are counted together.
+#: Bytes of text whose shingles are packed, and counted, together.
 COUNTED_BYTES = 8 << 20
 #: Texts are numbered with 16 bits within the block that their frequencies return to.
 BLOCK_TEXTS = (1 << 16) - 1
@@ -194,16 +196,10 @@ def _pack(parts: int):
     def pack(batches):
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_TEXTS):
-                keys, texts = batch.slice(first, BLOCK_TEXTS).columns
-                found, done = [], 0
-                for words in blocks(texts, CODES):
-                    shingles, text, count = _shingles(words)
-                    found.append((shingles, (text + done).astype(np.uint16), count.astype(np.uint32)))
-                    done += words.texts
-                shingles, text, count = (np.concatenate(x) for x in zip(*found))
-                sizes = np.bincount(text, count, minlength=done).astype(np.uint32)
-                yield _rows([-1 - block], [block], [0, done], np.frombuffer(b"".join(keys.to_pylist()), "V16"), counts=sizes)
+            slices = (batch.slice(first, BLOCK_TEXTS) for first in range(0, batch.num_rows, BLOCK_TEXTS))
+            for keys, shingles, text, count in chain.from_iterable(_counted_blocks(*x.columns) for x in slices):
+                sizes = np.bincount(text, count, minlength=len(keys)).astype(np.uint32)
+                yield _rows([-1 - block], [block], [0, len(keys)], np.frombuffer(b"".join(keys.to_pylist()), "V16"), counts=sizes)
                 different, at, texts_with = np.unique(shingles, return_inverse=True, return_counts=True)
                 common = texts_with >= FOLDED_TEXTS
                 if common.any():
@@ -222,6 +218,20 @@ def _pack(parts: int):
     return pack
 
 
+def _counted_blocks(keys: pa.Array, texts: pa.Array):
+    """Blocks of whole texts, of about ``COUNTED_BYTES`` at most: their keys, and the shingles with text number and count."""
+    found, begin, done, size = [], 0, 0, 0
+    for words in blocks(texts, CODES):
+        if found and size + len(words.data) > COUNTED_BYTES:
+            yield keys.slice(begin, done), *(np.concatenate(x) for x in zip(*found))
+            found, begin, done, size = [], begin + done, 0, 0
+        shingles, text, count = _shingles(words)
+        found.append((shingles, (text + done).astype(np.uint16), count.astype(np.uint32)))
+        done, size = done + words.texts, size + len(words.data)
+    if found:
+        yield keys.slice(begin, done), *(np.concatenate(x) for x in zip(*found))
+
+
 def _rows(to, block, edges, shingles, texts=None, counts=None, documents=None) -> pa.RecordBatch:
     """Rows of ``PACKED``; each holds the values between two ``edges``."""
 
