@@ -74,6 +74,25 @@ def test_rare_shingles_weigh_more_at_any_frequency(spark):
         assert [group[i] for i in range(4)] == [0, 1, 2, 2]
 
 
+def test_copies_of_a_large_group_are_found(spark):
+    """Edited copies that make up half of all documents; their own number must not make them look less alike."""
+    rng = random.Random(7)
+    fresh = iter(range(10**6))
+    base = [f"w{next(fresh)}" for _ in range(130)]
+    texts = [" ".join(base)]
+    for _ in range(300):
+        copy = list(base)
+        for at in (rng.randrange(5, 60), rng.randrange(70, 125)):
+            copy[at] = f"w{next(fresh)}"
+        texts.append(" ".join(copy))
+    group = len(texts)
+    texts += [" ".join(f"w{next(fresh)}" for _ in range(40)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r.first_id: r.class_id for r in near_copy_classes(docs).collect()}
+    assert sum(classes[i] == 0 for i in range(group)) > 0.95 * group
+    assert all(classes[i] == i for i in range(group, len(texts)))
+
+
 def test_pairs_that_share_a_band_are_compared_at_any_similarity(spark):
     """At a similarity of 0.45, 6 in 10 pairs share a band, though few agree in half their draws."""
     rng = random.Random(3)
