@@ -27,6 +27,8 @@ from hourlake.operators.conform import conform_column, require_columns
 
 _c = F.col
 _KEYS = [S.LOG_DATE, S.LOG_HOUR]
+# Types of which two values are equal exactly if their texts are.
+_EXACT_TEXT = {"string", "binary", "boolean", "tinyint", "smallint", "int", "bigint", "decimal", "date", "timestamp_ntz"}
 
 
 def _per_slice_losses(events: DataFrame, flags: dict[str, object]) -> DataFrame:
@@ -103,31 +105,19 @@ def duplicate_rows(
 ) -> DataFrame:
     """Rows occurring more than once, equal in every column (nulls equal), with their count.
 
-    First a 128-bit fingerprint of each row is counted per slice: a few bytes
-    per row cross the network and a group of copies, however large, collapses
-    map-side.  Only rows with a repeated fingerprint are then compared column
-    by column, so the result is exact whatever the fingerprint collisions.
+    A row is counted by the SHA-256 digest of its values, each written with its length, so that
+    different rows never have the same text.  Only the digest and the reported columns cross the
+    network, not the wide rows, and a group of copies, however large, collapses before that.
+    Values whose text doesn't tell exactly which of them are equal (floats, zoned times, nested ones) are compared themselves.
     """
-    cols = events.columns
-    # Two 64-bit hashes chained in opposite column orders.  Spark's row hash
-    # skips nulls, so rows differing only in where their nulls sit can share a
-    # fingerprint; they only become candidates, which the exact pass sorts out.
-    fp = [
-        F.xxhash64(*[_c(c) for c in cols]).alias("__fp1"),
-        F.xxhash64(*[_c(c) for c in reversed(cols)]).alias("__fp2"),
-    ]
-    keyed = events.select("*", *fp)
-    repeated = (
-        keyed.groupBy(*_KEYS, "__fp1", "__fp2")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(_c("__n") > 1)
-        .select(*[_c(c).alias(f"__same_{c}") for c in (*_KEYS, "__fp1", "__fp2")])
-    )
-    # Null-safe on the slice keys: rows equal in every column, nulls included.
-    on = [_c(k).eqNullSafe(_c(f"__same_{k}")) for k in _KEYS] + [_c(k) == _c(f"__same_{k}") for k in ("__fp1", "__fp2")]
-    candidates = keyed.join(repeated, on, "left_semi").select(*cols)
-    exact = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(_c("copies") > 1)
-    return exact.select(*report_cols, "copies")
+    kinds = {f.name: f.dataType.simpleString().split("(")[0] for f in events.schema.fields}
+    written = [_c(f"`{c}`").cast("string") for c, kind in kinds.items() if kind in _EXACT_TEXT]
+    values = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in written]
+    digest = F.unhex(F.sha2(F.concat(F.lit(""), *values), 256))
+    others = [_c(f"`{c}`").alias(f"__{n}") for n, (c, kind) in enumerate(kinds.items()) if kind not in _EXACT_TEXT]
+    rows = events.select(*report_cols, digest.alias("__digest"), *others)
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(_c("copies") > 1).select(*report_cols, "copies")
 
 
 def ctmap_key_inventory(events: DataFrame, text_col: str = "CTMAP") -> DataFrame:

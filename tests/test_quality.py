@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -40,6 +41,23 @@ def test_duplicates_treat_nulls_as_equal_and_positions_apart(spark):
     assert sorted(r["copies"] for r in Q.duplicate_rows(nulls).collect()) == [2, 2]
 
 
+def test_duplicates_are_found_without_shuffling_whole_rows(spark, odd, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        Q.duplicate_rows(load_table(spark, odd, "adlog")).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert shuffled and max(map(int, shuffled)) < 10
+
+
+def test_duplicates_compare_floats_and_lists_by_value(spark):
+    rows = [("k", 0.0, ["a, b"]), ("k", -0.0, ["a, b"]), ("k", 0.0, ["a", "b"]), ("k", float("nan"), None), ("k", float("nan"), None)]
+    df = spark.createDataFrame(rows, "KEYPART string, x double, y array<string>")
+    assert [r["copies"] for r in Q.duplicate_rows(df, ("KEYPART",)).collect()] == [2, 2]
+
+
 def test_ctmap_inventory_matches_python_count(spark, odd):
     ev = load_table(spark, odd, "adlog")
     maps = ev.select(F.map_entries(parse_json_multimap(F.col("CTMAP"))).alias("e")).collect()
