@@ -1,11 +1,12 @@
 import datetime as dt
 import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from hourlake.sources.lake import capture_raw, file_manifest, overwrite_hours, partition_manifest, stored_row_bytes, write_sized
+from hourlake.sources.lake import _dealt_over_files, capture_raw, file_manifest, overwrite_hours, partition_manifest, stored_row_bytes, write_sized
 from hourlake.sources.staging import read_staged_slice, stage_extract, staged_manifest
 from hourlake.sources.tables import load_table
 from hourlake.sources.warehouse import ParquetWarehouse, sql_over_view
@@ -53,6 +54,18 @@ def test_write_sized_caps_files_without_changing_rows(spark, sf001, scratch):
     assert staged.select(*j).exceptAll(back.select(*j)).count() == 0
 
 
+def test_sized_files_shuffle_the_rows_once(spark, sf001, capsys):
+    staged = load_table(spark, sf001, "adlog_staged")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _dealt_over_files(staged, ("date", "hour", "job_run_id"), 100).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)]
+    assert sum(n > 100 for n in shuffled) == 1
+
+
 def test_large_slice_is_written_in_nearly_full_files(spark, large, scratch):
     path = f"{large}/adlog_staged.parquet"
     rows = spark.read.parquet(path).withColumns({"date": F.lit("2024-04-12").cast("date"), "hour": F.lit(20), "job_run_id": F.lit("jr_a")})
