@@ -1,4 +1,4 @@
-from hourlake.session import MAX_FIELDS_CONF, prepare
+from hourlake.session import MAX_FIELDS_CONF, OPEN_FILES_CONF, prepare
 from hourlake.sources.workspace import CHECKPOINT_DIR_CONF, new_work_dir, shared_dir
 
 
@@ -17,3 +17,13 @@ def test_prepare_only_raises_the_field_limit(spark):
     spark.conf.set(MAX_FIELDS_CONF, "100")
     prepare(spark)
     assert int(spark.conf.get(MAX_FIELDS_CONF)) >= 103
+
+
+def test_tables_by_hour_are_written_without_sorting(spark):
+    """Sorting wide rows before they are written would spill them."""
+    spark.conf.set(OPEN_FILES_CONF, "0")
+    prepare(spark)
+    assert int(spark.conf.get(OPEN_FILES_CONF)) > 24
+    spark.conf.set(OPEN_FILES_CONF, "500")
+    prepare(spark)
+    assert spark.conf.get(OPEN_FILES_CONF) == "500"
