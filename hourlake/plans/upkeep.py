@@ -11,7 +11,19 @@ from hourlake import spec as S
 from hourlake.operators.delivery import hourly_delivery
 from hourlake.operators.hours import Slice, in_slices, select_hours
 from hourlake.plans.export import count_slice_rows
-from hourlake.sources.lake import clear_hours, overwrite_hours, partition_manifest, partition_path, read_partitions, read_written
+from hourlake.sources.lake import (
+    clear_hours,
+    overwrite_hours,
+    overwrite_partitions,
+    partition_manifest,
+    partition_path,
+    read_partitions,
+    read_written,
+)
+from hourlake.sources.workspace import shared_dir
+
+# Rows to erase in one write; their readers are sent to all tasks.
+ERASED_AT_ONCE = 1_000_000
 
 
 def refresh_delivery(events: DataFrame, root: str, hours: Sequence[Slice] | None = None) -> DataFrame:
@@ -31,21 +43,40 @@ def refresh_delivery(events: DataFrame, root: str, hours: Sequence[Slice] | None
     )
 
 
+def _batches(rows: dict[Slice, int], most: int) -> list[list[Slice]]:
+    """The hours in order, cut into lists of at most ``most`` rows; an hour with more has its own."""
+    batches, size = [], most
+    for hour in sorted(rows):
+        if size + rows[hour] > most:
+            batches, size = [*batches, []], 0
+        batches[-1].append(hour)
+        size += rows[hour]
+    return batches
+
+
 def erase_readers(table: DataFrame, root: str, readers: DataFrame, reader: str = "USERID") -> DataFrame:
     """Erase all rows of the listed ``readers`` from an exported table; erased and kept rows per hour.
 
     ``table`` is the table at ``root``.  Only hours that hold such rows are rewritten, and the new
     rows are complete before the old ones go.  Rows without a reader stay.  Erasing again changes nothing.
+
+    The table lies by hour already, so its rows aren't shuffled: the readers to erase are sent to
+    them, for as many hours at a time as hold ``ERASED_AT_ONCE`` rows of theirs.
     """
     spark, asked = table.sparkSession, readers.select(F.col(reader).alias("asked")).where("asked IS NOT NULL").distinct()
+    shared_dir(spark)
+    asked = asked.checkpoint()  # the list may come from the table that is about to change
     same, keys = F.col(reader) == F.col("asked"), [S.PART_DATE, S.PART_HOUR]
     hits = table.join(asked, same, "left_semi").groupBy(*keys).agg(F.count("*").alias("erased_rows")).collect()
     before = {(r[0], r[1]): r["rows"] for r in partition_manifest(spark, root).collect()} if hits else {}
     emptied = [(r[0], r[1]) for r in hits if before[r[0], r[1]] == r.erased_rows]
-    partly = sorted({(r[0], r[1]) for r in hits} - set(emptied))
-    if partly:
-        old = read_partitions(spark, root, [partition_path(*s) for s in partly]).where(in_slices(partly, *keys))
-        overwrite_hours(old.join(asked, same, "left_anti"), root)
+    partly = {(r[0], r[1]): r.erased_rows for r in hits if before[r[0], r[1]] > r.erased_rows}
+    for hours in _batches(partly, ERASED_AT_ONCE):
+        old = read_partitions(spark, root, [partition_path(*s) for s in hours]).where(in_slices(hours, *keys))
+        found = asked.join(old.select(reader), same, "left_semi")
+        if sum(partly[s] for s in hours) <= ERASED_AT_ONCE:
+            found = F.broadcast(found)
+        overwrite_partitions(old.join(found, same, "left_anti"), root, balance=False)
     clear_hours(table, root, emptied)
     erased = spark.createDataFrame([tuple(r) for r in hits], f"{S.PART_DATE} date, {S.PART_HOUR} int, erased_rows bigint")
     kept = spark.read.schema(table.schema).parquet(root).groupBy(*keys).agg(F.count("*").alias("kept_rows"))

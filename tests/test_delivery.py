@@ -12,6 +12,7 @@ from hourlake.functions import parse_json_list
 from hourlake.operators.delivery import hourly_delivery, targeting_values
 from hourlake.operators.hours import in_slices
 from hourlake.plans.export import write_conformed
+from hourlake.plans import upkeep
 from hourlake.plans.upkeep import erase_readers, refresh_delivery
 from hourlake.sources.staging import StagingArea
 from hourlake.sources.tables import load_table
@@ -135,3 +136,25 @@ def test_erasing_rewrites_only_hours_with_the_readers(spark, events, scratch):
     left = spark.read.schema(table.schema).parquet(scratch)
     assert left.join(asked, "USERID").count() == 0 and left.where(in_hour).count() == 0
     assert all(r.erased_rows == 0 for r in erase_readers(left, scratch, asked).collect()) and files(scratch) == after
+
+
+def test_readers_are_erased_a_few_hours_at_a_time_without_shuffling_the_table(spark, events, scratch, monkeypatch):
+    table = write_conformed(events, scratch)
+    # The list comes from the table that changes, and holds the readers of every third hour.
+    asked = table.where("hour % 3 = 0").select("USERID")
+    gone = {r[0] for r in asked.collect()} - {None}
+    want = sorted(str(r) for r in table.select("date", "hour", "KeyPart", "UserId").collect() if r.UserId not in gone)
+    plans, write = [], upkeep.overwrite_partitions
+
+    def watched(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        assert kwargs == {"balance": False}
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(upkeep, "overwrite_partitions", watched)
+    monkeypatch.setattr(upkeep, "ERASED_AT_ONCE", 20)
+    erased = erase_readers(table, scratch, asked)
+    left = spark.read.schema(table.schema).parquet(scratch).select("date", "hour", "KeyPart", "UserId")
+    assert sorted(str(r) for r in left.collect()) == want
+    assert erased.agg(F.sum("erased_rows")).first()[0] == events.count() - len(want) > 0
+    assert len(plans) > 1 and any("BroadcastHashJoin" in p and "LeftAnti" in p for p in plans)
