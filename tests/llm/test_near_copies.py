@@ -2,10 +2,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hourlake.llm.frames import text_key
 from hourlake.llm.graph import components
+from hourlake.llm import near_copies
 from hourlake.llm.near_copies import keep_one_per_class, near_copy_classes, weighted_shingles
 
 
@@ -147,3 +150,25 @@ def test_components_of_chains_stars_and_loops(spark):
     alone = {n for n in near if near[n] == {n}}
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {n: c for n, c in want.items() if n not in alone}
+
+
+def test_shuffled_shingles_take_less_than_their_hashes():
+    rng = np.random.default_rng(3)
+    n, parts = 20_000, near_copies.LEAST_PARTS
+    hashes = rng.integers(0, 2**64, n, np.uint64)
+    hashes[:2] = 0, 2**64 - 1
+    texts, counts = np.sort(rng.integers(0, 8000, n)).astype(np.uint16), np.ones(n, np.uint32)
+    texts[-5:] = near_copies.SEVERAL
+    documents = rng.integers(1, 2**40, n)
+    to, rest = near_copies._dealt(hashes, parts)
+    edges = np.array([0, 7, 7, 9000, n])
+    for known in (None, documents):
+        rows = near_copies._short_rows(range(4), [5] * 4, edges, rest, texts, counts, known)
+        sizes, *found = near_copies._read_short(pa.Table.from_batches([rows]))
+        assert (sizes == np.diff(edges)).all()
+        for value, was in zip(found, (rest, texts, counts, [] if known is None else known)):
+            assert np.array_equal(value, was)
+        assert (near_copies._whole_hashes(to, found[0], parts) == hashes).all()
+        if known is None:
+            sent = b"".join(x for c in ("shingles", "texts", "counts") for x in rows[c].to_pylist())
+            assert len(pa.compress(sent, "lz4_raw", asbytes=True)) < 8 * n
