@@ -1,5 +1,6 @@
 import os
 import random
+import sys
 
 import pytest
 from tokenizers import Tokenizer as Reference
@@ -46,3 +47,14 @@ def test_columns_round_trip(spark):
     assert coded.where("back != coalesce(text, '')").count() == 0
     assert coded.where("size(ids) = 0").count() == 2
     assert docs.limit(0).select(tokens.encode("text")).count() == 0
+
+
+def test_many_different_words_take_little_memory():
+    """An executor runs several workers, and each of them remembers words of its own."""
+    with open(VOCABULARY, encoding="utf-8") as file:
+        pairs = BytePairs(file.read())
+    for first in range(0, 210_000, 1000):
+        pairs.encode(" ".join(map(str, range(10**9 + first, 10**9 + first + 1000))))
+    kept = (pairs.chunks, pairs.older)
+    size = sum(map(sys.getsizeof, kept)) + sum(sys.getsizeof(x) for some in kept for entry in some.items() for x in entry)
+    assert size < 25_000_000
